@@ -1,0 +1,30 @@
+"""Small dimension tables and the guard used before broadcasting them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) the jobs broadcast. The coin list holds a few
+# hundred rows and the exchange listing a few thousand symbols.
+MAX_BROADCAST_ROWS = 100_000
+
+
+class DimensionTooLarge(ValueError):
+    """A table meant to be broadcast is larger than the bound."""
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast after proving it has at most ``max_rows`` rows.
+
+    The count runs on the (small) dimension only. Callers that have another
+    plan for large dimensions catch ``DimensionTooLarge``.
+    """
+    n = df.limit(max_rows + 1).count()
+    if n > max_rows:
+        raise DimensionTooLarge(f"dimension has more than {max_rows} rows")
+    return F.broadcast(df)
+
+
+def size_is_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    return df.limit(max_rows + 1).count() <= max_rows
