@@ -34,10 +34,10 @@ def _src(tables_dir: str, name: str) -> str:
 def tweet_scoring_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the tweet topic with the saved model into the scored-tweet store."""
     use_utc(spark)
-    model, _ = trained_model(spark, tables_dir)
+    _, model_path = trained_model(spark, tables_dir)
     base = run_dir(spark, "tweet_scoring_stream")
     scored, rejected = os.path.join(base, "scored"), os.path.join(base, "rejected")
-    run(tweets.start_scoring(message_stream(spark, _src(tables_dir, "tweet_stream")), model,
+    run(tweets.start_scoring(message_stream(spark, _src(tables_dir, "tweet_stream")), model_path,
                              scored, rejected, os.path.join(base, "checkpoints")))
     return spark.read.parquet(scored).select(*tweets.SCORED_COLUMNS)
 

@@ -83,7 +83,12 @@ def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trained_model(spark: SparkSession, tables_dir: str, path: str | None = None) -> tuple[PipelineModel, str]:
-    """Fit on the training part and save; reuses the model fitted earlier in this session."""
+    """Fit on the training part, save, and return the saved model as loaded back.
+
+    The loaded model carries no training summary, so nothing of the training
+    data travels with it into tasks. A model fitted earlier in this session
+    for the same tables is reused.
+    """
     key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir) if "://" not in tables_dir else tables_dir)
     with _lock:
         if path is None and key in _models:
@@ -94,7 +99,7 @@ def trained_model(spark: SparkSession, tables_dir: str, path: str | None = None)
         sentiment.save_model(model, target)
         if path is None:
             _models[key] = target
-        return model, target
+        return sentiment.load_model(target), target
 
 
 def train_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:

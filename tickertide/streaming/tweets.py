@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,13 +29,15 @@ COUNTS_SCHEMA = T.StructType([
 ])
 
 
-def start_scoring(messages: DataFrame, model: PipelineModel, scored_path: str, rejected_path: str,
+def start_scoring(messages: DataFrame, model_path: str, scored_path: str, rejected_path: str,
                   checkpoint_dir: str, available_now: bool = True) -> list:
     """Score tweets with text into an append-only table; set the others aside.
 
-    Two file-sink queries share the decoding: scored rows and rejected rows
-    (with the reason). Each has its own checkpoint, so both are exactly once.
+    The saved model is loaded from ``model_path``. Two file-sink queries share
+    the decoding: scored rows and rejected rows (with the reason). Each has its
+    own checkpoint, so both are exactly once.
     """
+    model = sentiment.load_model(model_path)
     decoded = decode_tweets(distinct_stream_messages(messages))
     scoreable = (decoded.where(F.col("tweet_text").isNotNull())
                  .select("partition", "offset", "tweet_id", "time", F.col("tweet_text").alias("text")))
