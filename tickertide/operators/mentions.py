@@ -10,7 +10,7 @@ partial counts cross the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertide.functions.text import hashtags, lower_all
@@ -37,11 +37,26 @@ def coin_aliases(coins: DataFrame) -> DataFrame:
 
 
 def mention_targets(coins: DataFrame) -> DataFrame:
-    """One row per display name with the tag and name aliases it owns."""
+    """One row per display name with the tag aliases it owns and its name alias.
+
+    A name alias is the lower-case name itself, so a display name owns at
+    most one (none when a later coin with the same lower-case name owns it).
+    """
     aliases = coin_aliases(coins)
     return (aliases.groupBy("coin")
             .agg(F.collect_set(F.when(F.col("kind") == "tag", F.col("alias"))).alias("tag_aliases"),
-                 F.collect_set(F.when(F.col("kind") == "name", F.col("alias"))).alias("name_aliases")))
+                 F.max(F.when(F.col("kind") == "name", F.col("alias"))).alias("name_alias")))
+
+
+def lower_tags(text: Column) -> Column:
+    """The hashtags of ``text``, each in lower case.
+
+    Tags hold no spaces, so joining, lower-casing once and splitting again
+    equals lower-casing each tag, without a per-element lambda.
+    """
+    tags = hashtags(text)
+    return F.when(F.size(tags) > 0, F.split(F.lower(F.array_join(tags, " ")), " ")) \
+        .otherwise(F.array().cast("array<string>"))
 
 
 def with_match_columns(tweets: DataFrame, text_col: str = "text") -> DataFrame:
@@ -49,18 +64,22 @@ def with_match_columns(tweets: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.col(text_col)
     return (tweets.where(text.isNotNull())
             .withColumn("_text_lc", F.lower(text))
-            .withColumn("_tags_lc", lower_all(hashtags(text))))
+            .withColumn("_tags_lc", lower_tags(text)))
 
 
 def _mention_join(tweets: DataFrame, targets: DataFrame, use_tags: bool, use_names: bool,
                   text_col: str) -> DataFrame:
+    """Join tweets with the (broadcast, size-checked) coin targets on a tag or name match.
+
+    The condition is built from codegen-able expressions only, evaluated for
+    each (tweet, coin) pair inside the tweet's task; no tweet is shuffled.
+    """
     prepared = with_match_columns(tweets, text_col)
     t = checked_broadcast(targets)
-    tag_hit = F.arrays_overlap(F.col("_tags_lc"), F.col("tag_aliases"))
-    name_hit = F.exists(F.col("name_aliases"), lambda a: F.col("_text_lc").contains(a))
-    cond = (F.coalesce(tag_hit, F.lit(False)) if use_tags else F.lit(False)) | \
-           (name_hit if use_names else F.lit(False))
-    return prepared.join(t, cond, "inner").drop("_text_lc", "_tags_lc", "tag_aliases", "name_aliases")
+    tag_hit = F.coalesce(F.arrays_overlap(F.col("_tags_lc"), F.col("tag_aliases")), F.lit(False))
+    name_hit = F.coalesce(F.col("_text_lc").contains(F.col("name_alias")), F.lit(False))
+    cond = (tag_hit if use_tags else F.lit(False)) | (name_hit if use_names else F.lit(False))
+    return prepared.join(t, cond, "inner").drop("_text_lc", "_tags_lc", "tag_aliases", "name_alias")
 
 
 def coin_mentions(tweets: DataFrame, coins: DataFrame, text_col: str = "text") -> DataFrame:

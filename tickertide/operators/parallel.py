@@ -1,0 +1,21 @@
+"""Spreading small inputs over all cores."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``partitions`` (default: the cluster's parallelism) when it has fewer.
+
+    A landed table stored as one small file scans as a single split, which
+    would put all of the per-row work (JSON decoding, mention matching) in
+    one task. Large inputs already scan as many splits and pass unchanged,
+    so they are never shuffled here. Streams pass unchanged too.
+    """
+    if df.isStreaming:
+        return df
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
