@@ -17,13 +17,18 @@ class DimensionTooLarge(ValueError):
 def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast after proving it has at most ``max_rows`` rows.
 
-    The count runs on the (small) dimension only. Callers that have another
-    plan for large dimensions catch ``DimensionTooLarge``.
+    The dimension is cached, so the count and the broadcast compute it once.
+    Callers that have another plan for large dimensions catch
+    ``DimensionTooLarge``.
     """
-    n = df.limit(max_rows + 1).count()
+    if df.isStreaming:
+        raise ValueError("only a static dimension can be broadcast")
+    cached = df.persist()
+    n = cached.limit(max_rows + 1).count()
     if n > max_rows:
+        cached.unpersist()
         raise DimensionTooLarge(f"dimension has more than {max_rows} rows")
-    return F.broadcast(df)
+    return F.broadcast(cached)
 
 
 def size_is_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:

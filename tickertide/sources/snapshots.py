@@ -37,19 +37,25 @@ class VersionedTable:
                     done.append(full)
         return sorted(done)[0] if done else None
 
+    def _version_names(self) -> list[tuple[int, str]]:
+        """All version folders (complete or not), newest first, from one listing."""
+        out = [(int(name[2:]), full) for name, full, is_dir in self._fs_list(self.path)
+               if is_dir and name.startswith("v=")]
+        return sorted(out, reverse=True)
+
     def versions(self) -> dict[int, str]:
         """Complete versions and the folder holding each."""
         out = {}
-        for name, full, is_dir in self._fs_list(self.path):
-            if is_dir and name.startswith("v="):
-                attempt = self._complete_attempt(full)
-                if attempt:
-                    out[int(name[2:])] = attempt
+        for v, full in self._version_names():
+            attempt = self._complete_attempt(full)
+            if attempt:
+                out[v] = attempt
         return out
 
     def has(self, version: int) -> bool:
         return self._complete_attempt(f"{self.path}/v={version:012d}") is not None
 
+
     def write(self, df: DataFrame, version: int) -> bool:
         """Write ``df`` as ``version`` unless that version is already complete."""
         if self.has(version):
@@ -62,10 +68,13 @@ class VersionedTable:
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The newest complete version (older than ``before`` if given), or an empty table."""
-        vs = {v: p for v, p in self.versions().items() if before is None or v < before}
-        if not vs:
-            return self._empty()
-        return self.spark.read.schema(self.schema).parquet(vs[max(vs)])
+        for v, full in self._version_names():
+            if before is not None and v >= before:
+                continue
+            attempt = self._complete_attempt(full)
+            if attempt:
+                return self.spark.read.schema(self.schema).parquet(attempt)
+        return self._empty()
 
     def all_versions(self, upto: int | None = None) -> DataFrame:
         """Every complete version (up to ``upto`` inclusive), unioned."""
