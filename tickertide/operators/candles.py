@@ -28,9 +28,19 @@ def _field(candle: Column, i: int) -> Column:
 
 
 def parse_candles(responses: DataFrame) -> DataFrame:
-    """One typed row per candle: pair, fetched_at, seq, open_time, its text, OHLC."""
+    """One typed row per candle of each distinct response: pair, fetched_at, seq, open_time, its text, OHLC."""
     resp = responses.select("pair", "fetched_at", "body").dropDuplicates(["pair", "fetched_at"])
-    exploded = decode_klines(resp).select(
+    return explode_candles(resp)
+
+
+def explode_candles(responses: DataFrame) -> DataFrame:
+    """Typed candles of every response row, copies included.
+
+    Jobs that keep the newest response per (pair, open_time) use this
+    directly: their aggregate collapses copies, so no response is shuffled
+    just to remove them.
+    """
+    exploded = decode_klines(responses.select("pair", "fetched_at", "body")).select(
         "pair", "fetched_at", F.posexplode("klines").alias("seq", "k"))
     open_ms = _field(F.col("k"), OPEN_TIME).try_cast("bigint")
     open_time = F.timestamp_millis(open_ms)

@@ -20,9 +20,14 @@ def decode_prices(responses: DataFrame) -> DataFrame:
 
 
 def parse_price_chart(responses: DataFrame) -> DataFrame:
-    """One row per price sample: id, fetched_at, seq, ts and price."""
+    """One row per price sample of each distinct response: id, fetched_at, seq, ts and price."""
     resp = responses.select("id", "fetched_at", "body").dropDuplicates(["id", "fetched_at"])
-    exploded = decode_prices(resp).select("id", "fetched_at", F.posexplode("prices").alias("seq", "p"))
+    return explode_price_chart(resp)
+
+
+def explode_price_chart(responses: DataFrame) -> DataFrame:
+    """Price samples of every response row, copies included (merging per (id, ts) collapses them)."""
+    exploded = decode_prices(responses.select("id", "fetched_at", "body")).select("id", "fetched_at", F.posexplode("prices").alias("seq", "p"))
     ms = F.get(F.col("p"), 0).try_cast("double").try_cast("bigint")
     return exploded.select("id", "fetched_at", F.col("seq").cast("int").alias("seq"),
                            F.timestamp_millis(ms).alias("ts"),

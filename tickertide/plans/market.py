@@ -42,9 +42,13 @@ def watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     return universe.watchlist(load(spark, tables_dir, "coins"))
 
 
+def _all_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return candles.explode_candles(load(spark, tables_dir, "kline_responses"))
+
+
 def last_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty most recent candles per pair, values from the newest response."""
-    return candles.last_candles(parse_candles(spark, tables_dir), 20)
+    return candles.last_candles(_all_candles(spark, tables_dir), 20)
 
 
 def fetch_candle_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +69,7 @@ def price_history(spark: SparkSession, tables_dir: str, as_of=None, duration: st
     scalar subquery over the same table.
     """
     responses = load(spark, tables_dir, "chart_responses")
-    samples = charts.parse_price_chart(responses)
+    samples = charts.explode_price_chart(responses)
     end = as_of if as_of is not None else responses.agg(F.max("fetched_at")).scalar()
     return charts.price_history(samples, end, duration, ids)
 
@@ -75,22 +79,22 @@ def lookback_candles(spark: SparkSession, tables_dir: str, as_of=None, interval_
     """Candles from n intervals before ``as_of`` (default: newest candle fetch) up to it."""
     responses = load(spark, tables_dir, "kline_responses")
     end = as_of if as_of is not None else responses.agg(F.max("fetched_at")).scalar()
-    return candles.lookback_candles(candles.parse_candles(responses), end, interval_s, n, pairs)
+    return candles.lookback_candles(candles.explode_candles(responses), end, interval_s, n, pairs)
 
 
 def hourly_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly OHLC per pair."""
-    return candles.hourly_candles(parse_candles(spark, tables_dir))
+    return candles.hourly_candles(_all_candles(spark, tables_dir))
 
 
 def daily_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily standard deviation of one-minute log returns per pair."""
-    return candles.daily_volatility(parse_candles(spark, tables_dir))
+    return candles.daily_volatility(_all_candles(spark, tables_dir))
 
 
 def candle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing one-minute candles between consecutive known candles."""
-    return candles.candle_gaps(parse_candles(spark, tables_dir))
+    return candles.candle_gaps(_all_candles(spark, tables_dir))
 
 
 def fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
