@@ -110,10 +110,14 @@ def test_archive_round_trip(spark, tmp_path):
 
 def test_live_leaderboard_counts_every_row(spark, tmp_path):
     src = os.path.join(tables(SCALE), "scored_tweets.parquet")
-    live, add_rest = _staged(src, tmp_path, 3, 3)
+    live, add_rest = _staged(src, tmp_path, 5, 2)
     coins = spark.read.parquet(os.path.join(tables(SCALE), "coins.parquet"))
     counts, board, ck = str(tmp_path / "counts"), str(tmp_path / "board"), str(tmp_path / "ck")
-    run([leaderboard.start_live_leaderboard(table_stream(spark, live, "scored_tweets", 1), coins, counts, board, ck)])
+    run([leaderboard.start_live_leaderboard(table_stream(spark, live, "scored_tweets", 1), coins, counts, board, ck,
+                                            compact_every=2)])
+    add_rest()
+    run([leaderboard.start_live_leaderboard(table_stream(spark, live, "scored_tweets", 1), coins, counts, board, ck,
+                                            compact_every=2)])
     got = leaderboard.final_leaderboard(spark, counts)
     batch = leaderboard.rank_windows(
         leaderboard.window_counts(spark.read.parquet(src), coins, "60 seconds", "20 seconds"))

@@ -56,21 +56,62 @@ def rank_windows(counts: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("window_start", "window_end", "rank", "coin", "positive", "negative")
 
 
+class WindowCounts:
+    """Per-batch count deltas plus periodic compactions, so a read touches few versions.
+
+    ``deltas/v=N`` holds batch N's counts; ``compacted/v=N`` the sum of all
+    counts up to batch N. Reading up to N takes the newest compaction at or
+    before N and the deltas after it.
+    """
+
+    def __init__(self, spark, path: str, compact_every: int = 50):
+        self.deltas = VersionedTable(spark, f"{path}/deltas", COUNTS)
+        self.compacted = VersionedTable(spark, f"{path}/compacted", COUNTS)
+        self.compact_every = compact_every
+
+    def add(self, counts: DataFrame, batch_id: int) -> None:
+        self.deltas.write(counts.coalesce(1), batch_id)
+        if batch_id > 0 and batch_id % self.compact_every == 0 and not self.compacted.has(batch_id):
+            summed = _sum_counts(self.upto(batch_id))
+            self.compacted.write(summed.coalesce(1), batch_id)
+
+    def upto(self, batch_id: int) -> DataFrame:
+        base_versions = [v for v in self.compacted.versions() if v <= batch_id]
+        base = max(base_versions) if base_versions else -1
+        deltas = self.deltas.versions()
+        paths = [p for v, p in sorted(deltas.items()) if base < v <= batch_id]
+        parts = [self.compacted.latest(before=base + 1)] if base >= 0 else []
+        if paths:
+            parts.append(self.deltas.spark.read.schema(COUNTS).parquet(*paths))
+        if not parts:
+            return self.deltas._empty()
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+
+def _sum_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_start", "window_end", "coin").agg(
+        F.sum("positive").alias("positive"), F.sum("negative").alias("negative"),
+        F.max("max_event_time").alias("max_event_time"))
+
+
 def start_live_leaderboard(scored: DataFrame, coins: DataFrame, counts_path: str, board_path: str,
                            checkpoint: str, size: str = "60 seconds", slide: str = "20 seconds",
-                           delay_s: int = 60, k: int = 5, available_now: bool = True):
+                           delay_s: int = 60, k: int = 5, available_now: bool = True,
+                           compact_every: int = 50):
     spark = scored.sparkSession
-    counts_table = VersionedTable(spark, counts_path, COUNTS)
+    counts_table = WindowCounts(spark, counts_path, compact_every)
     board_table = VersionedTable(spark, board_path, BOARD)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        if not counts_table.has(batch_id):
-            counts = window_counts(batch, coins, size, slide)
-            counts_table.write(counts.coalesce(1), batch_id)
+        if not counts_table.deltas.has(batch_id):
+            counts_table.add(window_counts(batch, coins, size, slide), batch_id)
         if board_table.has(batch_id):
             return
-        everything = counts_table.all_versions(upto=batch_id)
-        before = counts_table.all_versions(upto=batch_id - 1)
+        everything = counts_table.upto(batch_id)
+        before = counts_table.upto(batch_id - 1)
         wm_now = everything.agg(F.max("max_event_time")).scalar() - F.expr(f"INTERVAL {delay_s} SECONDS")
         wm_before = before.agg(F.max("max_event_time")).scalar() - F.expr(f"INTERVAL {delay_s} SECONDS")
         final_now = everything.where(F.col("window_end") <= wm_now)
@@ -83,7 +124,9 @@ def start_live_leaderboard(scored: DataFrame, coins: DataFrame, counts_path: str
 
 def final_leaderboard(spark: SparkSession, counts_path: str, k: int = 5) -> DataFrame:
     """The ranking over every counted row, late ones included."""
-    return rank_windows(VersionedTable(spark, counts_path, COUNTS).all_versions(), k)
+    deltas = VersionedTable(spark, f"{counts_path}/deltas", COUNTS).versions()
+    last = max(deltas) if deltas else -1
+    return rank_windows(WindowCounts(spark, counts_path).upto(last), k)
 
 
 def emitted_windows(spark: SparkSession, board_path: str) -> DataFrame:
