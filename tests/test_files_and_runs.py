@@ -57,3 +57,33 @@ def test_producer_runs_match_brute_force(spark):
         got = {(r.partition, r.run): (r.first_offset, r.last_offset, r.messages, r.max_tweet_id)
                for r in producer_runs(df, block).collect()}
         assert got == _brute_runs(rows), block
+
+
+def test_latin1_corpus_keeps_well_formed_lines(spark, tmp_path):
+    from pyspark.sql import types as T
+    path = tmp_path / "corpus.csv"
+    # Made-up corpus lines: a Latin-1 accent, an over-long line and a short one.
+    path.write_bytes("cleanText,sentiment\ncaf\xe9 moon,1\ntoo,many,fields\nshort\n".encode("latin-1"))
+    schema = T.StructType([T.StructField("cleanText", T.StringType()), T.StructField("sentiment", T.IntegerType())])
+    rows = sorted(map(tuple, csv_files.read_latin1_csv(spark, str(path), schema).collect()), key=str)
+    assert rows == [("café moon", 1), ("short", None)]
+
+
+def test_coin_csv_without_pos(spark, tmp_path):
+    from tickertide.sources.coins import load_coins
+    path = tmp_path / "coins.csv"
+    path.write_text("id,symbol,name,market_cap_rank\nbitcoin,btc,Bitcoin,1\nethereum,eth,Ethereum,2\n")
+    rows = [(r.pos, r.id) for r in load_coins(spark, str(path)).orderBy("pos").collect()]
+    assert rows == [(0, "bitcoin"), (1, "ethereum")]
+
+
+def test_replay_from_csv(spark, tmp_path):
+    import json
+    from tickertide.sources.publish import replay_csv
+    from tickertide.streaming.tweets import ARCHIVE_SCHEMA
+    rows = [(0, 1, "7", "2024-01-01T00:00:00", "gm\nall"), (0, 2, None, None, None), (0, 3, "8", None, None)]
+    csv_files.write_csv(spark.createDataFrame(rows, ARCHIVE_SCHEMA), str(tmp_path / "archive"))
+    sent = replay_csv(spark, str(tmp_path / "archive"), str(tmp_path / "topic"))
+    got = {bytes(r.key).decode(): json.loads(r.value) for r in spark.read.parquet(str(tmp_path / "topic")).collect()}
+    assert got == {"7": {"tweet_id": "7", "tweet_text": "gm\nall"}, "8": {"tweet_id": "8", "tweet_text": None}}
+    assert sent.count() == 2

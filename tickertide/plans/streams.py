@@ -17,6 +17,7 @@ from tickertide.operators import universe
 from tickertide.plans.common import load
 from tickertide.plans.training import trained_model
 from tickertide.session import run_dir, use_utc
+from tickertide.sources import publish
 from tickertide.sources.tables import table_path
 from tickertide.streaming import changes, leaderboard, tweets
 from tickertide.streaming.runner import message_stream, run, table_stream
@@ -57,6 +58,9 @@ def tweet_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tweets.read_archive(spark, archive_tweets(spark, tables_dir))
 
 
+
+
+
 def latest_archived_tweets(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The n archived tweets with the highest numeric tweet ids."""
     archived = tweet_archive_stream(spark, tables_dir)
@@ -72,13 +76,9 @@ def latest_archived_tweets(spark: SparkSession, tables_dir: str, n: int = 10) ->
 
 def replay_tweets_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill a topic folder from the archive: one JSON message per tweet, keyed by id."""
-    archived = tweet_archive_stream(spark, tables_dir).where(F.col("tweet_id").isNotNull())
-    body = F.to_json(F.struct("tweet_id", "tweet_text"), {"ignoreNullFields": "false"})
-    msgs = archived.select(F.col("partition").alias("source_partition"),
-                           F.col("offset").alias("source_offset"),
-                           F.col("tweet_id").cast("binary").alias("key"), body.alias("value"))
+    archive = archive_tweets(spark, tables_dir)
     dest = os.path.join(run_dir(spark, "replay_tweets_to_topic"), "topic")
-    msgs.write.mode("errorifexists").parquet(dest)
+    publish.replay_csv(spark, archive, dest)
     return spark.read.parquet(dest)
 
 

@@ -30,3 +30,28 @@ def publish_json(df: DataFrame, body: Column, destination: str, key: Column | No
 def read_published(spark, destination: str, fmt: str = "parquet") -> DataFrame:
     """Read messages written by ``publish_json`` to a folder."""
     return spark.read.format(fmt).schema("key binary, value string").load(destination)
+
+
+def tweet_messages(archived: DataFrame) -> DataFrame:
+    """One message per archived tweet with an id: key = id bytes, value = {tweet_id, tweet_text}.
+
+    Null text is written as JSON null, so the value always holds both fields.
+    """
+    body = F.to_json(F.struct("tweet_id", "tweet_text"), {"ignoreNullFields": "false"})
+    return (archived.where(F.col("tweet_id").isNotNull())
+            .select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+                    F.col("tweet_id").cast("binary").alias("key"), body.alias("value")))
+
+
+def replay_csv(spark, csv_path: str, destination: str, fmt: str = "parquet",
+               options: dict[str, str] | None = None) -> DataFrame:
+    """Backfill a topic (or a folder) from a tweet archive written as CSV; returns the messages sent."""
+    from tickertide.sources import csv_files
+    from tickertide.streaming.tweets import ARCHIVE_SCHEMA
+    msgs = tweet_messages(csv_files.read_csv(spark, csv_path, ARCHIVE_SCHEMA))
+    if fmt == "kafka":
+        (msgs.select("key", "value").write.format("kafka").options(**(options or {}))
+         .option("topic", destination).save())
+    else:
+        msgs.write.mode("errorifexists").format(fmt).options(**(options or {})).save(destination)
+    return msgs
