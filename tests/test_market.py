@@ -99,3 +99,13 @@ def test_tiles_and_payload(spark):
     assert p.labels == ["0.50%", "-2.00%", "0.00%", "1.01%", "-0.03%"]
     empty = to_payload(labels.where("false"), [F.col("coin")], {"coins": "coin"}).first()
     assert empty.coins == []
+
+
+def test_gap_across_midnight(spark):
+    # Made-up candles at 23:58 and, after a gap, 00:03 the next day.
+    late = _klines(spark, [1]).withColumn("body", F.regexp_replace("body", "1704067200999", "1704153480000"))
+    early = (_klines(spark, [2]).withColumn("body", F.regexp_replace("body", "1704067200999", "1704153780000"))
+             .withColumn("fetched_at", F.col("fetched_at") + F.expr("INTERVAL 5 MINUTES")))
+    gaps = candles.candle_gaps(candles.parse_candles(late.unionByName(early))).collect()
+    assert [(str(g.gap_start), str(g.gap_end), g.missing) for g in gaps] == \
+        [("2024-01-01 23:59:00", "2024-01-02 00:03:00", 4)]

@@ -122,10 +122,21 @@ def daily_volatility(candles: DataFrame) -> DataFrame:
 
 
 def candle_gaps(candles: DataFrame) -> DataFrame:
-    """Missing minutes between consecutive known candles of each pair."""
-    latest = latest_candles(candles).select("pair", "open_time")
-    w = Window.partitionBy("pair").orderBy("open_time")
-    nxt = latest.withColumn("next_time", F.lead("open_time").over(w))
+    """Missing minutes between consecutive known candles of each pair.
+
+    The next candle is found inside (pair, UTC day) blocks; the last candle
+    of a block takes the first candle of the pair's next non-empty day from a
+    small per-block table. No window ever spans a pair's whole history.
+    """
+    latest = latest_candles(candles).select("pair", "open_time").withColumn("day", F.to_date("open_time"))
+    in_day = Window.partitionBy("pair", "day").orderBy("open_time")
+    by_day = Window.partitionBy("pair").orderBy("day")
+    firsts = (latest.groupBy("pair", "day").agg(F.min("open_time").alias("first_time"))
+              .withColumn("carry_time", F.lead("first_time").over(by_day))
+              .select("pair", "day", "carry_time"))
+    nxt = (latest.withColumn("next_in_day", F.lead("open_time").over(in_day))
+           .join(firsts, ["pair", "day"], "inner")
+           .withColumn("next_time", F.coalesce(F.col("next_in_day"), F.col("carry_time"))))
     diff_s = F.unix_micros(F.col("next_time")) - F.unix_micros(F.col("open_time"))
     return (nxt.where(diff_s > 60_000_000)
             .select("pair",
