@@ -58,3 +58,15 @@ def test_stop_words_ignore_case(spark):
     df = spark.createDataFrame([(1, "The moon is NOT down")], "line_no long, text string")
     out = corpus.remove_stop_words(corpus.tokenize(df)).select(F.col("filtered")).first()[0]
     assert out == ["moon"]
+
+
+def test_saving_never_replaces_unless_asked(spark, tmp_path):
+    import pytest
+    rows = [(i, "good" if i % 2 else "bad", i % 2) for i in range(20)]
+    model = sentiment.fit_sentiment(spark.createDataFrame(rows, "line_no long, text string, sentiment int"))
+    path = str(tmp_path / "model")
+    sentiment.save_model(model, path)
+    with pytest.raises(Exception):
+        sentiment.save_model(model, path)
+    sentiment.save_model(model, path, replace=True)
+    assert sentiment.load_model(path) is not None

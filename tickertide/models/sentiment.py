@@ -64,9 +64,16 @@ def vocabulary_size(model: PipelineModel) -> int:
     return len(model.stages[2].vocabulary)
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Save the fitted pipeline, replacing an earlier one at ``path``."""
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str, replace: bool = False) -> None:
+    """Save the fitted pipeline at ``path``.
+
+    An earlier model there is replaced only with ``replace=True``; by default
+    an existing path is an error, so nothing the caller keeps is removed.
+    """
+    writer = model.write()
+    if replace:
+        writer = writer.overwrite()
+    writer.save(path)
 
 
 def load_model(path: str) -> PipelineModel:

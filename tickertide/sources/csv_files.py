@@ -36,8 +36,12 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as CSV files with a header under ``path``."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as CSV files with a header under ``path``.
+
+    By default an existing ``path`` is an error; pass ``mode='overwrite'``
+    only for a folder the caller owns and means to replace.
+    """
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
