@@ -1,6 +1,5 @@
 """Approximate jobs stay within their stated error against exact counts."""
 
-import math
 from collections import Counter, defaultdict
 
 import pytest

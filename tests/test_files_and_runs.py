@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from tickertide.operators.ordered import producer_runs
 from tickertide.operators.retention import expire, expired_flag

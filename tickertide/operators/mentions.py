@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertide.functions.text import hashtags, lower_all
+from tickertide.functions.text import hashtags
 from tickertide.operators.dimensions import checked_broadcast
 
 

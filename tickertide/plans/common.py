@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +10,6 @@ from tickertide.operators.parallel import spread
 from tickertide.session import use_utc
 from tickertide.sources.tables import read_table
 
-log = logging.getLogger("tickertide")
-
-
 # Fact tables whose rows carry per-row decoding or matching work.
 FACT_TABLES = {"tweet_stream", "change_stream", "kline_responses", "chart_responses", "scored_tweets",
                "labelled_posts"}

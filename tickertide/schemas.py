@@ -89,3 +89,12 @@ CHART_RESPONSE = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
     T.StructField("body", T.StringType()),
 ])
+
+# A tweet message as the CSV archive stores it.
+ARCHIVED_TWEET = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("tweet_id", T.StringType()),
+    T.StructField("time", T.StringType()),
+    T.StructField("tweet_text", T.StringType()),
+])

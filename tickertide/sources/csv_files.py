@@ -8,7 +8,8 @@ and multi-line records on read so embedded newlines survive.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 NULL_TOKEN = "\\N"
 
@@ -58,8 +59,6 @@ def read_latin1_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
     A spare trailing column is added to the schema: over-long lines fill it
     and are dropped; short lines are padded with nulls and kept.
     """
-    from pyspark.sql import functions as F
-    from pyspark.sql.types import StringType, StructField
     spare = StructType(list(schema.fields) + [StructField("_spare", StringType())])
     df = (spark.read.option("header", "true").option("encoding", "ISO-8859-1")
           .option("multiLine", "false").option("mode", "PERMISSIVE").schema(spare).csv(path))

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertide import schemas
+from tickertide.sources import csv_files
+
 
 def as_messages(df: DataFrame, body: Column, key: Column | None = None) -> DataFrame:
     """key BINARY (UTF-8, or null) and value STRING (one JSON object) per row."""
@@ -46,9 +49,7 @@ def tweet_messages(archived: DataFrame) -> DataFrame:
 def replay_csv(spark, csv_path: str, destination: str, fmt: str = "parquet",
                options: dict[str, str] | None = None) -> DataFrame:
     """Backfill a topic (or a folder) from a tweet archive written as CSV; returns the messages sent."""
-    from tickertide.sources import csv_files
-    from tickertide.streaming.tweets import ARCHIVE_SCHEMA
-    msgs = tweet_messages(csv_files.read_csv(spark, csv_path, ARCHIVE_SCHEMA))
+    msgs = tweet_messages(csv_files.read_csv(spark, csv_path, schemas.ARCHIVED_TWEET))
     if fmt == "kafka":
         (msgs.select("key", "value").write.format("kafka").options(**(options or {}))
          .option("topic", destination).save())

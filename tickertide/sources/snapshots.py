@@ -63,7 +63,7 @@ class VersionedTable:
         df.write.mode("errorifexists").parquet(f"{self.path}/v={version:012d}/a={uuid.uuid4().hex}")
         return True
 
-    def _empty(self) -> DataFrame:
+    def empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
 
     def latest(self, before: int | None = None) -> DataFrame:
@@ -74,11 +74,11 @@ class VersionedTable:
             attempt = self._complete_attempt(full)
             if attempt:
                 return self.spark.read.schema(self.schema).parquet(attempt)
-        return self._empty()
+        return self.empty()
 
     def all_versions(self, upto: int | None = None) -> DataFrame:
         """Every complete version (up to ``upto`` inclusive), unioned."""
         paths = [p for v, p in sorted(self.versions().items()) if upto is None or v <= upto]
         if not paths:
-            return self._empty()
+            return self.empty()
         return self.spark.read.schema(self.schema).parquet(*paths)

@@ -84,7 +84,7 @@ class WindowCounts:
         if paths:
             parts.append(self.deltas.spark.read.schema(COUNTS).parquet(*paths))
         if not parts:
-            return self.deltas._empty()
+            return self.deltas.empty()
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickertide import schemas
 from tickertide.models import sentiment
 from tickertide.operators import mentions
 from tickertide.operators.messages import decode_tweets, quarantine_reason
@@ -16,13 +17,7 @@ from tickertide.sources.snapshots import VersionedTable
 from tickertide.streaming.runner import distinct_stream_messages, start
 
 SCORED_COLUMNS = ["partition", "offset", "tweet_id", "time", "text", "prediction"]
-ARCHIVE_SCHEMA = T.StructType([
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("tweet_id", T.StringType()),
-    T.StructField("time", T.StringType()),
-    T.StructField("tweet_text", T.StringType()),
-])
+ARCHIVE_SCHEMA = schemas.ARCHIVED_TWEET
 COUNTS_SCHEMA = T.StructType([
     T.StructField("coin", T.StringType()),
     T.StructField("tweets", T.LongType()),
