@@ -59,6 +59,8 @@ def test_flat_upsert_survives_restart(spark, tmp_path):
     batch = latest_by_key(messages.valid_flat_changes(messages.parse_flat_changes(spark.read.parquet(src))),
                           "id", ARRIVAL_ORDER, ["change"]).select("id", "change", "offset", "partition")
     assert diff(spark_rows(got)[1], spark_rows(batch)[1]) == []
+    tiles = changes.current_tiles(spark, table)
+    assert tiles.count() == batch.where("id <> ''").count()
 
 
 def test_running_counts_dedup_across_batches(spark, tmp_path):

@@ -15,6 +15,7 @@ from tickertide import schemas
 from tickertide.operators import candles, charts, messages
 from tickertide.operators.dimensions import checked_broadcast
 from tickertide.operators.latest import ARRIVAL_ORDER, latest_by_key
+from tickertide.operators.tiles import market_tiles
 from tickertide.sources import publish
 from tickertide.sources.snapshots import VersionedTable
 from tickertide.streaming.runner import start
@@ -138,3 +139,14 @@ def start_live_horizon_changes(responses: DataFrame, watch: DataFrame, table_pat
 
 def read_table(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
     return VersionedTable(spark, table_path, schema).latest()
+
+
+def current_tiles(spark: SparkSession, table_path: str, nested: bool = False) -> DataFrame:
+    """Market tiles from the newest complete snapshot of a latest-change table.
+
+    Recomputed from the keyed table on every call, so coins added since the
+    last refresh appear too.
+    """
+    if nested:
+        return market_tiles(read_table(spark, table_path, NESTED_TABLE), "change_percent_five_min")
+    return market_tiles(read_table(spark, table_path, FLAT_TABLE))
