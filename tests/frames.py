@@ -1,4 +1,4 @@
-"""Comparison of Spark results with reference results, order-insensitive."""
+"""Order-insensitive comparison of Spark results with the results of the SQL statements."""
 
 from __future__ import annotations
 

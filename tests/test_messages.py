@@ -65,3 +65,16 @@ def test_duplicates_collapse(spark):
     twice = df.unionByName(df)
     assert messages.distinct_messages(twice).count() == 2
     assert twice.select(F.count("*")).first()[0] == 4
+
+
+def test_nan_object_is_json_but_arrays_are_not(spark):
+    # Made-up payloads: a bare NaN inside an object, an array and a JSON scalar.
+    df = messages_df(spark, ['{"id": "A", "change": NaN}', '[1, 2]', '"x"', '{"id": "B", "change": "n/a"}',
+                             '{"id": "C"}', '{"id": null, "change": 1}', '{"id": "D", "change": 2}',
+                             '{"id": "E", "change": {"token": "e"}}'])
+    got = {r.offset: r.reason for r in messages.change_reasons(df).collect()}
+    assert got == {0: "not_numeric", 1: "bad_json", 2: "bad_json", 3: "not_numeric", 4: "no_change",
+                   5: "no_id", 6: "flat", 7: "nested"}
+    tweets = messages_df(spark, ['[{"tweet_text": "x"}]', '{"tweet_id": 1, "tweet_text": "a", "x": NaN}'])
+    q = {r.offset: r.reason for r in messages.tweet_quarantine(tweets).collect()}
+    assert q == {0: "bad_json"}

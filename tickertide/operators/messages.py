@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickertide import schemas
 from tickertide.functions.numbers import decimal_or_null, finite_or_null
@@ -37,9 +38,21 @@ def _utf8(value: Column) -> Column:
     return value.cast("string")
 
 
-def _is_json_object(text: Column) -> Column:
-    """True when ``text`` is one well-formed JSON object (not cut short, not another type)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+CORRUPT = "_corrupt"
+
+
+def parse_object(text: Column, schema: T.StructType) -> tuple[Column, Column]:
+    """Decode JSON text with ``schema``; also say whether it was one JSON object.
+
+    The parser puts text that is not a well-formed object (cut short, not
+    JSON, an array or a scalar) into a corrupt-record field, so a single
+    parse yields both the fields and the test. Non-finite numbers written
+    as NaN or Infinity are accepted, as most JSON producers emit them.
+    """
+    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
+    parsed = F.from_json(text, with_corrupt, {"columnNameOfCorruptRecord": CORRUPT})
+    is_object = F.coalesce(text.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
+    return parsed, is_object
 
 
 def decode_tweets(messages: DataFrame) -> DataFrame:
@@ -50,10 +63,10 @@ def decode_tweets(messages: DataFrame) -> DataFrame:
     """
     raw = _utf8(F.col("value"))
     obj = F.col("is_object")
+    parsed, is_object = parse_object(F.col("raw"), schemas.TWEET)
     return (messages
-            .select("partition", "offset", F.col("timestamp").alias("broker_time"),
-                    raw.alias("raw"), F.from_json(raw, schemas.TWEET).alias("j"),
-                    _is_json_object(raw).alias("is_object"))
+            .select("partition", "offset", F.col("timestamp").alias("broker_time"), raw.alias("raw"))
+            .select("partition", "offset", "broker_time", "raw", parsed.alias("j"), is_object.alias("is_object"))
             .select("partition", "offset", "broker_time", "raw",
                     F.when(obj, F.col("j.tweet_id")).alias("tweet_id"),
                     F.when(obj, F.col("j.time")).alias("time"),
@@ -135,6 +148,25 @@ def classify_changes(messages: DataFrame) -> DataFrame:
                     .when(F.col("n.change").isNotNull(), F.lit("nested")).alias("shape")))
 
 
+def change_reasons(messages: DataFrame) -> DataFrame:
+    """Why each change message is usable or not: one of bad_json, no_id, flat, nested,
+    no_change (missing or null) and not_numeric (any other scalar, NaN included)."""
+    raw = _utf8(F.col("value"))
+    flat, is_object = parse_object(raw, schemas.FLAT_CHANGE)
+    nested = F.from_json(raw, schemas.NESTED_CHANGE)
+    reason = (F.when(~F.col("obj"), F.lit("bad_json"))
+              .when(F.col("f.id").isNull(), F.lit("no_id"))
+              .when(decimal_or_null(F.col("f.change")).isNotNull(), F.lit("flat"))
+              .when(F.col("n.change").isNotNull(), F.lit("nested"))
+              .when(F.col("f.change").isNull(), F.lit("no_change"))
+              .otherwise(F.lit("not_numeric")))
+    return (messages
+            .select("partition", "offset", "timestamp", is_object.alias("obj"),
+                    flat.alias("f"), nested.alias("n"))
+            .select("partition", "offset", F.col("timestamp").alias("broker_time"),
+                    F.col("f.id").alias("id"), reason.alias("reason")))
+
+
 def fill_missing(df: DataFrame, columns: list[str] | tuple[str, ...], value: float = 0.0) -> DataFrame:
     """Replace null and NaN in ``columns`` with ``value``; other values are unchanged."""
     return df.fillna(value, subset=list(columns))

@@ -120,3 +120,14 @@ def latest_nested_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         messages.parse_nested_changes(load(spark, tables_dir, "change_stream")))
     return latest_by_key(valid, "id", ARRIVAL_ORDER, ["token", *schemas.HORIZONS]).select(
         "id", "token", *schemas.HORIZONS)
+
+
+def change_rejection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct change messages per outcome: usable as flat or nested, or why not.
+
+    A producer-health view: a rise in bad_json, no_change or not_numeric
+    points at the publishing side long before the tiles go stale.
+    """
+    reasons = messages.distinct_messages(
+        messages.change_reasons(load(spark, tables_dir, "change_stream")).select(*MSG, "reason"))
+    return reasons.groupBy("reason").agg(F.count("*").alias("messages"))
