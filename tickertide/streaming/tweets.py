@@ -30,16 +30,20 @@ def start_scoring(messages: DataFrame, model_path: str, scored_path: str, reject
 
     The saved model is loaded from ``model_path``. Two file-sink queries share
     the decoding: scored rows and rejected rows (with the reason). Each has its
-    own checkpoint, so both are exactly once.
+    own checkpoint, so both are exactly once. The store is partitioned by the
+    UTC day of the broker time, so retention and time-range reads skip whole
+    days.
     """
     model = sentiment.load_model(model_path)
     decoded = decode_tweets(distinct_stream_messages(messages))
     scoreable = (decoded.where(F.col("tweet_text").isNotNull())
-                 .select("partition", "offset", "tweet_id", "time", F.col("tweet_text").alias("text")))
-    scored = sentiment.score(model, scoreable).select(*SCORED_COLUMNS)
+                 .select("partition", "offset", "tweet_id", "time", F.col("tweet_text").alias("text"),
+                         F.to_date("broker_time").alias("day")))
+    scored = sentiment.score(model, scoreable).select(*SCORED_COLUMNS, "day")
     rejected = (decoded.where(~F.col("is_object") | F.col("tweet_text").isNull())
                 .select("partition", "offset", quarantine_reason(decoded).alias("reason"), "raw"))
-    q1 = start(scored.writeStream.format("parquet").option("path", scored_path).outputMode("append"),
+    q1 = start(scored.writeStream.format("parquet").option("path", scored_path).partitionBy("day")
+               .outputMode("append"),
                os.path.join(checkpoint_dir, "scored"), available_now)
     q2 = start(rejected.writeStream.format("parquet").option("path", rejected_path).outputMode("append"),
                os.path.join(checkpoint_dir, "rejected"), available_now)
