@@ -125,3 +125,48 @@ def test_live_leaderboard_counts_every_row(spark, tmp_path):
     assert diff(spark_rows(got)[1], spark_rows(batch)[1]) == []
     emitted = leaderboard.emitted_windows(spark, board)
     assert emitted.count() == emitted.select("window_start", "rank").distinct().count()
+
+
+def _forget_last_commit(checkpoint: str) -> int:
+    """Make the next start re-run the last micro-batch, as after a crash before its commit."""
+    commits = sorted(int(n) for n in os.listdir(os.path.join(checkpoint, "commits")) if n.isdigit())
+    last = commits[-1]
+    for name in (str(last), f".{last}.crc"):
+        path = os.path.join(checkpoint, "commits", name)
+        if os.path.exists(path):
+            os.remove(path)
+    return last
+
+
+def test_replayed_upsert_batch_changes_nothing(spark, tmp_path):
+    src = os.path.join(tables(SCALE), "change_stream.parquet")
+    live, _ = _staged(src, tmp_path, 3, 3)
+    table, ck = str(tmp_path / "latest"), str(tmp_path / "ck")
+    run([changes.start_flat_upsert(message_stream(spark, live, max_files_per_trigger=1), table, ck)])
+    before = spark_rows(changes.read_table(spark, table, changes.FLAT_TABLE))[1]
+    versions = changes.VersionedTable(spark, table, changes.FLAT_TABLE).versions()
+    _forget_last_commit(ck)
+    run([changes.start_flat_upsert(message_stream(spark, live, max_files_per_trigger=1), table, ck)])
+    assert changes.VersionedTable(spark, table, changes.FLAT_TABLE).versions() == versions
+    assert spark_rows(changes.read_table(spark, table, changes.FLAT_TABLE))[1] == before
+
+
+def test_live_candle_changes_equal_batch_job(spark, tmp_path):
+    from tickertide.operators import universe
+    from tickertide.plans import market
+    folder = tables("sf0.01")
+    src = os.path.join(folder, "kline_responses.parquet")
+    live, add_rest = _staged(src, tmp_path, 4, 2)
+    uni = universe.candle_universe(spark.read.parquet(os.path.join(folder, "exchange_listings.parquet")))
+    table, outbox, ck = str(tmp_path / "latest"), str(tmp_path / "outbox"), str(tmp_path / "ck")
+    run([changes.start_live_candle_changes(table_stream(spark, live, "kline_responses", 1), uni, table, outbox, ck)])
+    add_rest()
+    run([changes.start_live_candle_changes(table_stream(spark, live, "kline_responses", 1), uni, table, outbox, ck)])
+    _forget_last_commit(ck)
+    run([changes.start_live_candle_changes(table_stream(spark, live, "kline_responses", 1), uni, table, outbox, ck)])
+    got = changes.read_table(spark, table, changes.CANDLE_TABLE).select("id", "change")
+    want = market.candle_changes(spark, folder)
+    assert diff(spark_rows(got)[1], spark_rows(want)[1]) == []
+    published = changes.read_published(spark, outbox)
+    ids = {r.value for r in published.collect()}
+    assert len(ids) == published.count()
