@@ -52,6 +52,25 @@ class VersionedTable:
                 out[v] = attempt
         return out
 
+    def complete_between(self, lo: int, hi: int) -> dict[int, str]:
+        """Complete versions v with lo < v <= hi; only those versions are inspected."""
+        out = {}
+        for v, full in self._version_names():
+            if lo < v <= hi:
+                attempt = self._complete_attempt(full)
+                if attempt:
+                    out[v] = attempt
+        return out
+
+    def newest_at_or_before(self, version: int) -> tuple[int, str] | None:
+        """The newest complete version not after ``version``, checking from the newest down."""
+        for v, full in self._version_names():
+            if v <= version:
+                attempt = self._complete_attempt(full)
+                if attempt:
+                    return v, attempt
+        return None
+
     def has(self, version: int) -> bool:
         return self._complete_attempt(f"{self.path}/v={version:012d}") is not None
 

@@ -76,13 +76,13 @@ class WindowCounts:
             self.compacted.write(summed.coalesce(1), batch_id)
 
     def upto(self, batch_id: int) -> DataFrame:
-        base_versions = [v for v in self.compacted.versions() if v <= batch_id]
-        base = max(base_versions) if base_versions else -1
-        deltas = self.deltas.versions()
-        paths = [p for v, p in sorted(deltas.items()) if base < v <= batch_id]
-        parts = [self.compacted.latest(before=base + 1)] if base >= 0 else []
+        spark = self.deltas.spark
+        newest = self.compacted.newest_at_or_before(batch_id)
+        base = newest[0] if newest else -1
+        paths = [p for _, p in sorted(self.deltas.complete_between(base, batch_id).items())]
+        parts = [spark.read.schema(COUNTS).parquet(newest[1])] if newest else []
         if paths:
-            parts.append(self.deltas.spark.read.schema(COUNTS).parquet(*paths))
+            parts.append(spark.read.schema(COUNTS).parquet(*paths))
         if not parts:
             return self.deltas.empty()
         out = parts[0]
@@ -101,6 +101,12 @@ def start_live_leaderboard(scored: DataFrame, coins: DataFrame, counts_path: str
                            checkpoint: str, size: str = "60 seconds", slide: str = "20 seconds",
                            delay_s: int = 60, k: int = 5, available_now: bool = True,
                            compact_every: int = 50):
+    """Rank the top ``k`` coins per sliding window as scored tweets arrive.
+
+    Each micro-batch adds its per-(window, coin) counts; windows whose end
+    the event-time watermark (newest event time minus ``delay_s``) has just
+    passed are ranked over all counts so far and emitted once.
+    """
     spark = scored.sparkSession
     counts_table = WindowCounts(spark, counts_path, compact_every)
     board_table = VersionedTable(spark, board_path, BOARD)
