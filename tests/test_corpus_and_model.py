@@ -70,3 +70,10 @@ def test_saving_never_replaces_unless_asked(spark, tmp_path):
         sentiment.save_model(model, path)
     sentiment.save_model(model, path, replace=True)
     assert sentiment.load_model(path) is not None
+
+
+def test_one_text(spark):
+    rows = [(i, "moon pump" if i % 2 else "dump crash", i % 2) for i in range(20)]
+    model = sentiment.fit_sentiment(spark.createDataFrame(rows, "line_no long, text string, sentiment int"))
+    assert sentiment.score_text(model, "moon") == 1.0
+    assert sentiment.score_text(model, "crash") == 0.0

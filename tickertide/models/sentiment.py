@@ -12,7 +12,7 @@ import math
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, CountVectorizer, IndexToString, StopWordsRemover, StringIndexer, Tokenizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LABEL_COL = "sentiment"
@@ -85,3 +85,10 @@ def score(model: PipelineModel, df: DataFrame, text_col: str = "text") -> DataFr
     keep = df.columns
     scored = model.transform(df.where(F.col(text_col).isNotNull()))
     return scored.select(*keep, F.col("predicted_label").cast("double").alias("prediction"))
+
+
+def score_text(model: PipelineModel, text: str) -> float:
+    """Score one ad hoc text: the one-row case of ``score``."""
+    spark = SparkSession.getActiveSession()
+    row = score(model, spark.createDataFrame([(text,)], "text string")).first()
+    return row.prediction

@@ -25,14 +25,17 @@ COUNTS_SCHEMA = T.StructType([
 
 
 def start_scoring(messages: DataFrame, model_path: str, scored_path: str, rejected_path: str,
-                  checkpoint_dir: str, available_now: bool = True) -> list:
+                  checkpoint_dir: str, available_now: bool = True, sink_format: str = "parquet",
+                  sink_options: dict[str, str] | None = None) -> list:
     """Score tweets with text into an append-only table; set the others aside.
 
     The saved model is loaded from ``model_path``. Two file-sink queries share
     the decoding: scored rows and rejected rows (with the reason). Each has its
     own checkpoint, so both are exactly once. The store is partitioned by the
     UTC day of the broker time, so retention and time-range reads skip whole
-    days.
+    days. ``sink_format`` and ``sink_options`` point the scored rows at
+    another streaming sink (a document store's connector, for instance);
+    ``scored_path`` is then passed as its ``path`` option only for file formats.
     """
     model = sentiment.load_model(model_path)
     decoded = decode_tweets(distinct_stream_messages(messages))
@@ -42,9 +45,10 @@ def start_scoring(messages: DataFrame, model_path: str, scored_path: str, reject
     scored = sentiment.score(model, scoreable).select(*SCORED_COLUMNS, "day")
     rejected = (decoded.where(~F.col("is_object") | F.col("tweet_text").isNull())
                 .select("partition", "offset", quarantine_reason(decoded).alias("reason"), "raw"))
-    q1 = start(scored.writeStream.format("parquet").option("path", scored_path).partitionBy("day")
-               .outputMode("append"),
-               os.path.join(checkpoint_dir, "scored"), available_now)
+    writer = scored.writeStream.format(sink_format).options(**(sink_options or {})).outputMode("append")
+    if sink_format in ("parquet", "orc", "json", "csv"):
+        writer = writer.option("path", scored_path).partitionBy("day")
+    q1 = start(writer, os.path.join(checkpoint_dir, "scored"), available_now)
     q2 = start(rejected.writeStream.format("parquet").option("path", rejected_path).outputMode("append"),
                os.path.join(checkpoint_dir, "rejected"), available_now)
     return [q1, q2]
