@@ -161,3 +161,27 @@ def sentiment_vs_price_hourly(spark: SparkSession, tables_dir: str) -> DataFrame
             .select("hour", "id", "mentions",
                     (F.col("positive") / F.col("mentions")).alias("positive_share"),
                     "samples", "price_change"))
+
+
+def sentiment_price_lead_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per coin, how well an hour's positive share anticipates the next hour's price change.
+
+    Pairs each (coin, hour) with tweet sentiment to the same coin's price
+    change one hour later (an equi-join on id and hour + 1 h) and reports the
+    number of pairs and their Pearson correlation (null under two pairs or
+    without variation).
+    """
+    coins = load(spark, tables_dir, "coins")
+    sentiment = hourly_mention_counts(spark, tables_dir)
+    name_to_id = (coins.groupBy("name").agg(F.max_by("id", "pos").alias("id"))
+                  .withColumnRenamed("name", "coin"))
+    share = (sentiment.join(checked_broadcast(name_to_id), "coin", "inner")
+             .select("id", (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"),
+                     (F.col("positive") / F.col("mentions")).alias("positive_share")))
+    prices = charts.hourly_price_change(charts.explode_price_chart(load(spark, tables_dir, "chart_responses")))
+    pairs = share.join(prices.where(F.col("price_change").isNotNull()), ["id", "hour"], "inner")
+    return pairs.groupBy("id").agg(
+        F.count("*").alias("pairs"),
+        F.when(F.count("*") >= 2, F.try_divide(
+            F.covar_samp("positive_share", "price_change"),
+            F.stddev_samp("positive_share") * F.stddev_samp("price_change"))).alias("correlation"))
