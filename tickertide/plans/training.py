@@ -128,10 +128,11 @@ def sentiment_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     label_pos = F.col("label") == 1.0
     return h.agg(
         F.count("*").alias("test_rows"),
-        (F.count_if(F.col("prediction") == F.col("label")) / F.count("*")).alias("accuracy"),
+        F.try_divide(F.count_if(F.col("prediction") == F.col("label")), F.nullif(F.count("*"), F.lit(0)))
+        .cast("double").alias("accuracy"),
         F.try_divide(F.count_if(pred_pos & label_pos), F.nullif(F.count_if(pred_pos), F.lit(0))).cast("double").alias("precision"),
         F.try_divide(F.count_if(pred_pos & label_pos), F.nullif(F.count_if(label_pos), F.lit(0))).cast("double").alias("recall"),
-        (F.count_if(label_pos) / F.count("*")).alias("positive_share"))
+        F.try_divide(F.count_if(label_pos), F.nullif(F.count("*"), F.lit(0))).cast("double").alias("positive_share"))
 
 
 def score_corpus_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
