@@ -51,3 +51,29 @@ def test_pairs_of_coins(spark):
     pairs = {(r.coin_a, r.coin_b): r.tweets for r in mentions.coin_pairs(m, ["tweet_id"]).collect()}
     assert pairs == {("Ethereum", "Solana"): 1, ("Bitcoin", "Bitcoin Cash"): 1, ("Dai", "TRON"): 1,
                      ("Bridged WETH", "WETH"): 1}
+
+
+def test_large_coin_list_plan_matches_broadcast_plan(spark):
+    from tickertide.operators.mentions import _mention_join, mention_targets
+    tweets = scored_df(spark)
+    targets = mention_targets(coins_df(spark))
+    for tags, names in ((True, True), (True, False), (False, True)):
+        small = _mention_join(tweets, targets, tags, names, "text").select("tweet_id", "coin").collect()
+        large = _mention_join(tweets, targets, tags, names, "text", max_broadcast_rows=3) \
+            .select("tweet_id", "coin").collect()
+        assert Counter(map(tuple, small)) == Counter(map(tuple, large))
+
+
+def test_large_coin_list_plan_on_landed_tweets(spark):
+    import os
+    from tests.conftest import tables
+    from tickertide.operators.mentions import _mention_join, mention_targets
+    from tickertide.operators.messages import decode_tweets
+    folder = tables("sf0.001")
+    texts = decode_tweets(spark.read.parquet(os.path.join(folder, "tweet_stream.parquet"))) \
+        .select("partition", "offset", F.col("tweet_text").alias("text"))
+    targets = mention_targets(spark.read.parquet(os.path.join(folder, "coins.parquet")))
+    small = _mention_join(texts, targets, True, True, "text").select("partition", "offset", "coin").collect()
+    large = _mention_join(texts, targets, True, True, "text", max_broadcast_rows=10) \
+        .select("partition", "offset", "coin").collect()
+    assert Counter(map(tuple, small)) == Counter(map(tuple, large))

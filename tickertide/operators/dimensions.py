@@ -1,4 +1,4 @@
-"""Small dimension tables and the guard used before broadcasting them."""
+"""Small dimension tables and the size check before broadcasting them."""
 
 from __future__ import annotations
 
@@ -6,30 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension (in rows) the jobs broadcast. The coin list holds a few
-# hundred rows and the exchange listing a few thousand symbols.
+# hundred rows and an exchange listing a few thousand symbols.
 MAX_BROADCAST_ROWS = 100_000
 
 
-class DimensionTooLarge(ValueError):
-    """A table meant to be broadcast is larger than the bound."""
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """``(df marked for broadcast, True)`` when it has at most ``max_rows`` rows, else ``(df, False)``.
 
-
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast after proving it has at most ``max_rows`` rows.
-
-    The dimension is cached, so the count and the broadcast compute it once.
-    Callers that have another plan for large dimensions catch
-    ``DimensionTooLarge``.
+    The dimension is cached, so the count and the join compute it once.
+    Beyond the bound the caller joins without the hint (a shuffle join) or
+    uses a plan of its own for large dimensions.
     """
     if df.isStreaming:
         raise ValueError("only a static dimension can be broadcast")
     cached = df.persist()
-    n = cached.limit(max_rows + 1).count()
-    if n > max_rows:
-        cached.unpersist()
-        raise DimensionTooLarge(f"dimension has more than {max_rows} rows")
-    return F.broadcast(cached)
+    if cached.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(cached), True
+    return cached, False
 
 
-def size_is_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
+def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The dimension for an equi-join: broadcast when its size is proven small, else shuffled."""
+    return broadcast_if_small(df, max_rows)[0]
