@@ -61,6 +61,7 @@ def fit_sentiment(train: DataFrame, text_col: str = "text", label_col: str = LAB
 
 
 def vocabulary_size(model: PipelineModel) -> int:
+    """Number of terms the fitted term-count stage learned."""
     return len(model.stages[2].vocabulary)
 
 
@@ -77,6 +78,7 @@ def save_model(model: PipelineModel, path: str, replace: bool = False) -> None:
 
 
 def load_model(path: str) -> PipelineModel:
+    """Load a saved pipeline (local or distributed file system path)."""
     return PipelineModel.load(path)
 
 

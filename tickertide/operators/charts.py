@@ -61,6 +61,7 @@ def horizon_changes(prices: Column) -> list[Column]:
     last = F.try_element_at(prices, F.lit(-1))
 
     def at(i: int) -> Column:
+        """The i-th price (1-based; negative counts from the end), null when absent."""
         return F.try_element_at(prices, F.lit(i))
     return [pct_change_last_first(last, at(-2)).alias("change_percent_five_min"),
             pct_change_last_first(last, at(-4)).alias("change_percent_fifteen_min"),

@@ -30,4 +30,5 @@ def tweet_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_tweet_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``tweet_texts`` with redelivered copies collapsed."""
     return distinct_messages(tweet_texts(spark, tables_dir))

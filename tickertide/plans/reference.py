@@ -11,9 +11,11 @@ from importlib import resources
 
 
 def reference_sql(name: str) -> str:
+    """The SQL text stating what job ``name`` returns."""
     return resources.files("tickertide.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
 
 
 def reference_names() -> list[str]:
+    """Names of the jobs that have reference SQL."""
     folder = resources.files("tickertide.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

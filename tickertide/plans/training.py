@@ -24,6 +24,7 @@ def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def complete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows (line_no, cleaned text, sentiment) with both text and sentiment."""
     return corpus.drop_incomplete(corpus.training_rows(_posts(spark, tables_dir)))
 
 

@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 
 class VersionedTable:
+    """A table written as numbered versions, each exactly once, read by its newest complete version."""
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -72,6 +74,7 @@ class VersionedTable:
         return None
 
     def has(self, version: int) -> bool:
+        """Whether ``version`` has a complete attempt."""
         return self._complete_attempt(f"{self.path}/v={version:012d}") is not None
 
 
@@ -83,6 +86,7 @@ class VersionedTable:
         return True
 
     def empty(self) -> DataFrame:
+        """An empty table with this table's schema."""
         return self.spark.createDataFrame([], self.schema)
 
     def latest(self, before: int | None = None) -> DataFrame:

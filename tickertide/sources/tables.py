@@ -22,6 +22,7 @@ STREAM_SCHEMAS = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where table ``name`` lives under ``tables_dir``."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 

@@ -47,6 +47,7 @@ def _upsert_by_order(table: VersionedTable, key: str, order: list[str], values:
                      on_change=None):
     """foreachBatch callback: merge the batch's newest rows per key into a new version."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        """Write batch ``batch_id``'s merged snapshot, unless it exists already."""
         if table.has(batch_id):
             return
         rows = batch.persist()
@@ -94,6 +95,7 @@ MESSAGE_FILE = T.StructType([T.StructField("key", T.BinaryType()), T.StructField
 def _publisher(path: str, body_fn):
     """Publish changed rows as JSON messages, once per micro-batch (a replay is skipped)."""
     def publish_changed(changed: DataFrame, batch_id: int) -> None:
+        """Write the changed rows of batch ``batch_id`` to the outbox once."""
         outbox = VersionedTable(changed.sparkSession, path, MESSAGE_FILE)
         outbox.write(publish.as_messages(changed, body_fn(), F.col("id")), batch_id)
     return publish_changed
@@ -116,6 +118,7 @@ def start_live_candle_changes(responses: DataFrame, universe: DataFrame, table_p
     body = _publisher(messages_path, lambda: F.struct("id", "change"))
 
     def publish_non_null(changed: DataFrame, batch_id: int) -> None:
+        """Publish only changes that could be computed."""
         body(changed.where(F.col("change").isNotNull()), batch_id)
     writer = rows.writeStream.outputMode("append").foreachBatch(
         _upsert_by_order(table, "id", ["fetched_at"], ["change"], publish_non_null))
@@ -138,6 +141,7 @@ def start_live_horizon_changes(responses: DataFrame, watch: DataFrame, table_pat
 
 
 def read_table(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+    """The newest complete snapshot of a latest-change table."""
     return VersionedTable(spark, table_path, schema).latest()
 
 

@@ -70,12 +70,14 @@ class WindowCounts:
         self.compact_every = compact_every
 
     def add(self, counts: DataFrame, batch_id: int) -> None:
+        """Store batch ``batch_id``'s counts; compact every ``compact_every`` batches."""
         self.deltas.write(counts.coalesce(1), batch_id)
         if batch_id > 0 and batch_id % self.compact_every == 0 and not self.compacted.has(batch_id):
             summed = _sum_counts(self.upto(batch_id))
             self.compacted.write(summed.coalesce(1), batch_id)
 
     def upto(self, batch_id: int) -> DataFrame:
+        """All counts up to and including batch ``batch_id``."""
         spark = self.deltas.spark
         newest = self.compacted.newest_at_or_before(batch_id)
         base = newest[0] if newest else -1
@@ -112,6 +114,7 @@ def start_live_leaderboard(scored: DataFrame, coins: DataFrame, counts_path: str
     board_table = VersionedTable(spark, board_path, BOARD)
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        """Count the batch, then rank and emit the windows that have just become final."""
         if not counts_table.deltas.has(batch_id):
             counts_table.add(window_counts(batch, coins, size, slide), batch_id)
         if board_table.has(batch_id):

@@ -16,6 +16,7 @@ DEDUP_DELAY = "10 minutes"
 
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
           processing_time: str | None = None) -> StreamingQuery:
+    """Start ``writer`` with a checkpoint: over the data available now, or on a trigger."""
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -39,9 +40,11 @@ def distinct_stream_messages(messages: DataFrame, delay: str = DEDUP_DELAY) -> D
 
 
 def table_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed table read as a file stream with its fixed schema."""
     return read_table_stream(spark, path, name, max_files_per_trigger)
 
 
 def message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
                    options: dict[str, str] | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Topic messages as a stream, from Kafka or from message files."""
     return read_messages(spark, source, fmt, options, max_files_per_trigger)

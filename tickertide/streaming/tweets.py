@@ -79,6 +79,7 @@ def start_running_counts(messages: DataFrame, coins: DataFrame, table_path: str,
     table = VersionedTable(spark, table_path, COUNTS_SCHEMA)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        """Replace the counts of the coins this batch changed, in a new snapshot."""
         if table.has(batch_id):
             return
         changed = batch.select("coin", "tweets").persist()
@@ -95,4 +96,5 @@ def start_running_counts(messages: DataFrame, coins: DataFrame, table_path: str,
 
 
 def read_running_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest complete snapshot of the running mention counts."""
     return VersionedTable(spark, table_path, COUNTS_SCHEMA).latest()
