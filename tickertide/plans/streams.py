@@ -60,14 +60,14 @@ def tweet_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tweets.read_archive(spark, archive_tweets(spark, tables_dir))
 
 
-
-
-
 def latest_archived_tweets(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The n archived tweets with the highest numeric tweet ids."""
     archived = tweet_archive_stream(spark, tables_dir)
     numeric = archived.where(F.col("tweet_id").rlike(r"^[0-9]+$"))
-    order = [F.col("tweet_id").cast("decimal(38,0)").desc(),
+    # Digit strings compare as numbers by length without leading zeros, then
+    # as text: exact at any length, with no overflow.
+    digits = F.regexp_replace(F.col("tweet_id"), r"^0+(?=.)", "")
+    order = [F.length(digits).desc(), digits.desc(),
              parse_iso_utc(F.col("time")).desc_nulls_last(),
              F.col("partition").desc(), F.col("offset").desc()]
     top = numeric.orderBy(*order).limit(n)
