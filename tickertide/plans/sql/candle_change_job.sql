@@ -1,5 +1,5 @@
 -- Per universe ticker: change of its newest parseable candle response.
-with l as (select arg_max(body, fetched_at) as body from exchange_listings),
+with l as (select arg_max_null(body, fetched_at) as body from exchange_listings),
 s as (select unnest(range(cast(json_array_length(body, '$.symbols') as bigint))) as i, body from l),
 la as (
   select i as pos, json_extract_string(body, '$.symbols[' || i || '].baseAsset') as base_asset from s
@@ -13,7 +13,7 @@ la as (
     case when (case when json_valid(body) then json_type(body) end) = 'ARRAY' then json_transform(body, '[["VARCHAR"]]') end as k
   from kline_responses
 ), n as (
-  select u.base_asset as id, arg_max(p.k, p.fetched_at) as k
+  select u.base_asset as id, arg_max_null(p.k, p.fetched_at) as k
   from p join u on p.pair = u.base_asset || 'USDT' where p.k is not null group by u.base_asset
 ), x as (
   select id,

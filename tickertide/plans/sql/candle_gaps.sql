@@ -13,8 +13,8 @@ t as (
     case when regexp_full_match(c[5], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') then c[5]::double end as close
   from e
 ), cd as (
-  select pair, open_time, arg_max(open, fetched_at) as open, arg_max(high, fetched_at) as high,
-    arg_max(low, fetched_at) as low, arg_max(close, fetched_at) as close
+  select pair, open_time, arg_max_null(open, fetched_at) as open, arg_max_null(high, fetched_at) as high,
+    arg_max_null(low, fetched_at) as low, arg_max_null(close, fetched_at) as close
   from t where open_time is not null group by pair, open_time
 )
 , n as (select pair, open_time, lead(open_time) over (partition by pair order by open_time) as nxt from cd)

@@ -1,5 +1,5 @@
 -- First fifty listed USDT assets, then without stablecoins.
-with l as (select arg_max(body, fetched_at) as body from exchange_listings),
+with l as (select arg_max_null(body, fetched_at) as body from exchange_listings),
 s as (select unnest(range(cast(json_array_length(body, '$.symbols') as bigint))) as i, body from l),
 la as (
   select cast(i as integer) as pos, json_extract_string(body, '$.symbols[' || i || '].baseAsset') as base_asset from s

@@ -4,5 +4,5 @@ with cand as (
   union all select 'tag', '#' || lower(symbol), name, pos from coins
   union all select 'tag', '#' || lower(name), name, pos from coins
 )
-select kind, alias, arg_max(name, pos) as coin, max(pos) as pos
+select kind, alias, arg_max_null(name, pos) as coin, max(pos) as pos
 from cand where alias is not null group by kind, alias

@@ -6,7 +6,7 @@ with rows_ as (
   union all select 'tag', '#' || lower(symbol), name, pos from coins
   union all select 'tag', '#' || lower(name), name, pos from coins
 ), aliases as (
-  select kind, alias, arg_max(name, pos) as coin from cand group by kind, alias
+  select kind, alias, arg_max_null(name, pos) as coin from cand group by kind, alias
 ), tags as (
   select rid, lower(unnest(regexp_extract_all(text, '#[\p{L}\p{N}_]+'))) as tag from rows_
 ), m as (

@@ -12,7 +12,7 @@ with msgs as (
          then try_cast(json_extract_string(j, '$.change') as double) end as change
   from d
 ), v as (select * from c where id is not null and change is not null and isfinite(change))
-select id, arg_max(change, (broker_time, "partition", "offset")) as change,
-       arg_max("offset", (broker_time, "partition", "offset")) as "offset",
-       arg_max("partition", (broker_time, "partition", "offset")) as "partition"
+select id, arg_max_null(change, (broker_time, "partition", "offset")) as change,
+       arg_max_null("offset", (broker_time, "partition", "offset")) as "offset",
+       arg_max_null("partition", (broker_time, "partition", "offset")) as "partition"
 from v group by id

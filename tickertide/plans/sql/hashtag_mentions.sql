@@ -8,7 +8,7 @@ with msgs as (
   select '#' || lower(symbol) as alias, name, pos from coins
   union all select '#' || lower(name), name, pos from coins
 ), aliases as (
-  select alias, arg_max(name, pos) as coin from cand group by alias
+  select alias, arg_max_null(name, pos) as coin from cand group by alias
 ), tags as (
   select "partition", "offset", lower(unnest(regexp_extract_all(text, '#[\p{L}\p{N}_]+'))) as tag from texts
 )

@@ -7,7 +7,7 @@ with w as (
          then json_transform(json_extract(body, '$.prices'), '[["VARCHAR"]]') end as k
   from chart_responses
 ), n as (
-  select p.id, arg_max(p.k, p.fetched_at) as k from p join w using (id) where p.k is not null group by p.id
+  select p.id, arg_max_null(p.k, p.fetched_at) as k from p join w using (id) where p.k is not null group by p.id
 ), q as (
   select id, list_transform(list_filter(k, lambda x: regexp_full_match(x[2], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')), lambda x: x[2]::double) as pr
   from n

@@ -11,7 +11,7 @@ smp as (
     case when regexp_full_match(s[2], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') then s[2]::double end as price
   from e
 ), merged as (
-  select id, ts, arg_max(price, fetched_at) as price from smp
+  select id, ts, arg_max_null(price, fetched_at) as price from smp
   where price is not null and ts is not null group by id, ts
 ), bound as (select max(fetched_at)::timestamp as t from chart_responses)
 select id, ts, price from merged, bound where ts between bound.t - interval 1 hour and bound.t

@@ -1,5 +1,5 @@
 -- Coin symbols matched to base assets with the 1M and 1000 prefixes.
-with l as (select arg_max(body, fetched_at) as body from exchange_listings),
+with l as (select arg_max_null(body, fetched_at) as body from exchange_listings),
 s as (select unnest(range(cast(json_array_length(body, '$.symbols') as bigint))) as i, body from l),
 a as (select distinct json_extract_string(body, '$.symbols[' || i || '].baseAsset') as base_asset from s),
 k as (

@@ -8,7 +8,7 @@ with rows_ as (
   union all select 'tag', '#' || lower(symbol), name, pos from coins
   union all select 'tag', '#' || lower(name), name, pos from coins
 ), aliases as (
-  select kind, alias, arg_max(name, pos) as coin from cand group by kind, alias
+  select kind, alias, arg_max_null(name, pos) as coin from cand group by kind, alias
 ), tags as (
   select rid, lower(unnest(regexp_extract_all(text, '#[\p{L}\p{N}_]+'))) as tag from rows_
 ), m as (
@@ -28,16 +28,16 @@ smp as (
     case when regexp_full_match(s[2], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') then s[2]::double end as price
   from e
 ), merged as (
-  select id, ts, arg_max(price, fetched_at) as price from smp
+  select id, ts, arg_max_null(price, fetched_at) as price from smp
   where price is not null and ts is not null group by id, ts
 ), hm as (
   select date_trunc('hour', r.ts) as hour, m.coin, count(*) as mentions,
     count(*) filter (where r.prediction = 1.0) as positive
   from m join rows_ r using (rid) where r.readable and r.ts is not null group by 1, 2
-), ids as (select name as coin, arg_max(id, pos) as id from coins group by name),
+), ids as (select name as coin, arg_max_null(id, pos) as id from coins group by name),
 hp as (
   select id, date_trunc('hour', ts) as hour, count(*) as samples,
-    arg_min(price, ts) as first, arg_max(price, ts) as last from merged group by 1, 2
+    arg_min_null(price, ts) as first, arg_max_null(price, ts) as last from merged group by 1, 2
 )
 , share as (
   select ids.id, hm.hour + interval 1 hour as hour, hm.positive / hm.mentions as positive_share
