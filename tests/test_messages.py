@@ -78,3 +78,14 @@ def test_nan_object_is_json_but_arrays_are_not(spark):
     tweets = messages_df(spark, ['[{"tweet_text": "x"}]', '{"tweet_id": 1, "tweet_text": "a", "x": NaN}'])
     q = {r.offset: r.reason for r in messages.tweet_quarantine(tweets).collect()}
     assert q == {0: "bad_json"}
+
+
+def test_newest_nested_change_keeps_its_nulls(spark):
+    from tickertide import schemas
+    df = messages_df(spark, [
+        '{"id": "a", "change": {"token": "a", "change_percent_five_min": 1.0, "change_percent_one_hour": 3.0}}',
+        '{"id": "a", "change": {"token": "a", "change_percent_five_min": 2.0, "change_percent_one_hour": null}}',
+        '{"id": "a", "change": 5.0}'])
+    valid = messages.valid_nested_changes(messages.parse_nested_changes(df))
+    r = latest_by_key(valid, "id", ARRIVAL_ORDER, ["token", *schemas.HORIZONS]).first()
+    assert (r.change_percent_five_min, r.change_percent_one_hour) == (2.0, None)
