@@ -77,3 +77,10 @@ def test_large_coin_list_plan_on_landed_tweets(spark):
     large = _mention_join(texts, targets, True, True, "text", max_broadcast_rows=10) \
         .select("partition", "offset", "coin").collect()
     assert Counter(map(tuple, small)) == Counter(map(tuple, large))
+
+
+def test_terms_split_at_unicode_white_space(spark):
+    from tickertide.operators import universe
+    texts = spark.createDataFrame([("btc eth　Solana\x1fdai",)], "text string")
+    got = {(r.term, r.id) for r in universe.resolve_terms(texts, coins_df(spark)).collect()}
+    assert got == {("btc", "bitcoin"), ("eth", "ethereum"), ("Solana", "solana"), ("dai", "dai")}

@@ -8,9 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickertide.sources.tables import read_table_stream
 from tickertide.sources.messages_source import read_messages
 
-# Redelivered copies of a message carry the same broker time; broker times of
-# one partition never run backwards by more than this, so deduplication state
-# older than the delay can be dropped without losing a message.
+# Redelivered copies of a message carry the same broker time. Deduplication
+# state older than this delay behind the newest broker time is dropped, and so
+# is a message whose broker time lags that far: set the delay above the most
+# a topic's broker times can run backwards (well under a second on the landed
+# topics).
 DEDUP_DELAY = "10 minutes"
 
 
