@@ -79,3 +79,21 @@ def test_decimal_parsing(spark, values):
     got = {r.i: r.v for r in df.select("i", decimal_or_null(F.col("s")).alias("v")).collect()}
     for i, v in enumerate(values):
         assert got[i] == python_decimal(v), v
+
+
+def test_results_do_not_depend_on_shuffle_partitions(spark):
+    from tests.conftest import tables
+    from tests.frames import spark_rows
+    from tests.jobs import job
+    folder = tables("sf0.001")
+    names = ["coin_leaderboard", "last_candles", "producer_restarts", "market_tiles", "candle_gaps",
+             "top_hashtags", "tf_idf_weights"]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append({name: spark_rows(job(name)(spark, folder))[1] for name in names})
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
