@@ -170,3 +170,16 @@ def test_live_candle_changes_equal_batch_job(spark, tmp_path):
     published = changes.read_published(spark, outbox)
     ids = {r.value for r in published.collect()}
     assert len(ids) == published.count()
+
+
+def test_nested_upsert_tiles_equal_batch(spark, tmp_path):
+    from tickertide.plans import market
+    src = os.path.join(tables(SCALE), "change_stream.parquet")
+    live, add_rest = _staged(src, tmp_path, 3, 1)
+    table, ck = str(tmp_path / "latest"), str(tmp_path / "ck")
+    run([changes.start_nested_upsert(message_stream(spark, live, max_files_per_trigger=1), table, ck)])
+    add_rest()
+    run([changes.start_nested_upsert(message_stream(spark, live, max_files_per_trigger=1), table, ck)])
+    got = changes.current_tiles(spark, table, nested=True)
+    want = market.nested_market_tiles(spark, tables(SCALE))
+    assert diff(spark_rows(got)[1], spark_rows(want)[1]) == []
