@@ -86,3 +86,11 @@ def test_replay_from_csv(spark, tmp_path):
     got = {bytes(r.key).decode(): json.loads(r.value) for r in spark.read.parquet(str(tmp_path / "topic")).collect()}
     assert got == {"7": {"tweet_id": "7", "tweet_text": "gm\nall"}, "8": {"tweet_id": "8", "tweet_text": None}}
     assert sent.count() == 2
+
+
+def test_command_line_writes_a_job_result(spark, tmp_path):
+    from tests.conftest import tables
+    from tickertide.__main__ import main
+    out = str(tmp_path / "board")
+    assert main(["coin_leaderboard", tables("sf0.001"), "--out", out], spark) == 0
+    assert spark.read.parquet(out).columns == ["rank", "coin", "positive", "negative", "total"]
