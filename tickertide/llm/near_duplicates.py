@@ -128,6 +128,26 @@ def _node_links(batches: Iterator[pd.DataFrame], least: int) -> Iterator[pd.Data
         yield links(rest)
 
 
+def _branch(nodes: DataFrame) -> DataFrame:
+    """Branch nodes that are too large for a task on two further tokens each, as ``_tree_links`` does within one.
+
+    A common token's node grows with the table; its texts have little else in common and
+    part here. What stays together after ``DEPTH`` turns are near copies.
+    """
+    for _ in range(DEPTH):
+        large = nodes.groupBy("node").agg(F.count("*").alias("_rows")).where(F.col("_rows") > MOST_TEXTS) \
+            .select("node").checkpoint()
+        if large.isEmpty():
+            break
+        place = TREES + F.pmod(F.xxhash64("node", "turn"), F.lit(SKETCH - TREES)) + 1
+        deeper = nodes.join(large, "node", "semi") \
+            .withColumn("turn", F.explode(F.array(F.lit(0), F.lit(1)))) \
+            .withColumn("node", F.xxhash64("node", "turn", F.substring("sketch", place.cast("int"), F.lit(1)))) \
+            .select(*nodes.columns)
+        nodes = nodes.join(large, "node", "anti").select(*nodes.columns).union(deeper)
+    return nodes
+
+
 def _in_blocks(rows: DataFrame, key: str, size: str, most: int) -> DataFrame:
     """Drop keys with one row, and split those whose ``size`` adds up to more than ``most`` without losing a pair.
 
@@ -209,7 +229,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = SIMILAR
     least = int(SKETCH * similarity - 5 * (SKETCH * similarity * (1 - similarity)) ** 0.5)
     nodes = texts.select("doc_id", "sketch", F.posexplode("roots").alias("tree", "token")) \
         .select(F.xxhash64("tree", "token").alias("node"), "doc_id", "sketch", F.lit(1).alias("one"))
-    likely = _in_blocks(nodes, "node", "one", MOST_TEXTS) \
+    likely = _in_blocks(_branch(nodes), "node", "one", MOST_TEXTS) \
         .select(F.xxhash64("node", "block").alias("node"), "doc_id", "sketch") \
         .repartition("node").sortWithinPartitions("node") \
         .mapInPandas(partial(_node_links, least=least), "a long, b long")
