@@ -94,3 +94,11 @@ def test_command_line_writes_a_job_result(spark, tmp_path):
     out = str(tmp_path / "board")
     assert main(["coin_leaderboard", tables("sf0.001"), "--out", out], spark) == 0
     assert spark.read.parquet(out).columns == ["rank", "coin", "positive", "negative", "total"]
+
+
+def test_text_like_the_null_token_survives_csv(spark, tmp_path):
+    from tickertide.sources import csv_files
+    df = spark.createDataFrame([("\\N",), ("\\\\N",), (None,), ("N",), ("",), ("a\\N",)], "t string")
+    csv_files.write_csv(df, str(tmp_path / "t"))
+    back = csv_files.read_csv(spark, str(tmp_path / "t"), df.schema)
+    assert sorted(map(str, (r.t for r in back.collect()))) == sorted(map(str, (r.t for r in df.collect())))

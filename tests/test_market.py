@@ -109,3 +109,91 @@ def test_gap_across_midnight(spark):
     gaps = candles.candle_gaps(candles.parse_candles(late.unionByName(early))).collect()
     assert [(str(g.gap_start), str(g.gap_end), g.missing) for g in gaps] == \
         [("2024-01-01 23:59:00", "2024-01-02 00:03:00", 4)]
+
+
+def test_odd_bodies_do_not_stop_or_bend_a_job(spark):
+    # Made-up responses: text after the array, a time far out of range, a price sent as a string.
+    from datetime import datetime
+
+    from tickertide.operators import candles, charts
+    now = datetime(2026, 5, 4)
+    candle = '["1","2","3","4"]'
+    k = spark.createDataFrame([("A", now, f"[[1e30,{candle[1:-1]}],[99999999999999999,{candle[1:-1]}],[0,{candle[1:-1]}]]"),
+                               ("B", now, f"[[0,{candle[1:-1]}]] x")], "pair string, fetched_at timestamp, body string")
+    assert [(r.pair, r.open_time and r.open_time.year) for r in candles.parse_candles(k).orderBy("seq").collect()] == \
+        [("A", None), ("A", None), ("A", 1970)]
+    c = spark.createDataFrame([("a", now, '{"prices": [[0, "100"], [1, 5.5], [99999999999999999, 1], [2, null]]}')],
+                              "id string, fetched_at timestamp, body string")
+    rows = charts.parse_price_chart(c).orderBy("seq").collect()
+    assert [r.price for r in rows] == [None, 5.5, 1.0, None] and rows[2].ts is None
+
+
+def test_labels_of_very_large_changes(spark):
+    from pyspark.sql import functions as F
+
+    from tickertide.operators.tiles import percent_label
+    df = spark.createDataFrame([(1.005,), (-0.001,), (1e20,), (-1e300,)], "v double")
+    labels = [r[0] for r in df.select(percent_label(F.col("v"))).collect()]
+    assert labels[:2] == ["1.01%", "-0.00%"] and labels[2] == "100000000000000000000.00%" and labels[3][:2] == "-1"
+
+
+def test_published_changes_keep_null_horizons(spark):
+    from pyspark.sql import functions as F
+
+    from tickertide.sources.publish import as_messages
+    df = spark.createDataFrame([("a", None)], "id string, change double")
+    assert as_messages(df, F.struct("id", "change")).first().value == '{"id":"a","change":null}'
+
+
+def test_coin_list_is_replaced_at_its_place(spark, tmp_path):
+    from tests.conftest import tables
+    from tickertide.plans import market
+    path = str(tmp_path / "coins")
+    market.build_coin_list(spark, tables("sf0.001"), 20, path)
+    assert market.build_coin_list(spark, tables("sf0.001"), 7, path).count() == 7
+
+
+def test_hourly_volume(spark, tmp_path):
+    # Made-up responses that overlap: the newer one's candle counts, and of its two the last.
+    from datetime import datetime
+
+    from tickertide.operators import candles
+    def candle(ms, volume, quote, trades):
+        return f'[{ms},"1","1","1","1",{volume},0,{quote},{trades},"0","0","0"]'
+    rows = [("A", datetime(2026, 5, 4, 1), "[" + candle(0, '"5"', '"50"', 3) + "," + candle(60000, '"x"', "null", 2) + "]"),
+            ("A", datetime(2026, 5, 4, 2), "[" + candle(0, '"7"', '"70"', 4) + "," + candle(0, '"8"', '"80"', 5) + "]"),
+            ("A", datetime(2026, 5, 4, 2), "[" + candle(0, '"7"', '"70"', 4) + "," + candle(0, '"8"', '"80"', 5) + "]"),
+            ("B", datetime(2026, 5, 4, 2), "[" + candle(3600000, '"x"', '"y"', '"z"') + "]"), ("B", datetime(2026, 5, 4, 3), "no")]
+    df = spark.createDataFrame(rows, "pair string, fetched_at timestamp, body string")
+    got = {(r.pair, r.hour.hour): (r.minutes, r.base_volume, r.quote_volume, r.trades)
+           for r in candles.hourly_volume(df).collect()}
+    assert got == {("A", 0): (2, 8.0, 80.0, 7), ("B", 1): (1, None, None, None)}
+
+
+def test_listing_changes(spark):
+    # Made-up listings; the second has no symbols array and is passed over.
+    import json
+    from datetime import datetime
+
+    from tickertide.operators.universe import listing_changes
+    def listing(*assets):
+        return json.dumps({"symbols": [{"baseAsset": a, "quoteAsset": "USDT", "isSpotTradingAllowed": True,
+                                        "isMarginTradingAllowed": True} for a in assets]})
+    rows = [(datetime(2026, 5, 1), listing("A", "B", "B", None)), (datetime(2026, 5, 2), "{}"),
+            (datetime(2026, 5, 3), listing("C", "B")), (datetime(2026, 5, 4), listing("C", "B"))]
+    got = listing_changes(spark.createDataFrame(rows, "fetched_at timestamp, body string")).collect()
+    assert sorted((r.fetched_at.day, r.base_asset, r.change) for r in got) == [(3, "A", "removed"), (3, "C", "added")]
+
+
+def test_chart_coverage(spark):
+    # Made-up charts: the newest usable one counts, one fetched after the end does not.
+    from datetime import datetime
+
+    from tickertide.operators import charts
+    good, bad = '{"prices": [[0, 1], [1, 2], [2, 3], [3, 4]]}', '{"prices": [[0, 1]]}'
+    rows = [("a", datetime(2026, 5, 4, 1), good), ("a", datetime(2026, 5, 4, 2), bad), ("b", datetime(2026, 5, 4, 2), bad),
+            ("a", datetime(2026, 5, 4, 9), good)]
+    watch = spark.createDataFrame([(0, "a"), (1, "b")], "pos int, id string")
+    got = charts.coverage(watch, spark.createDataFrame(rows, "id string, fetched_at timestamp, body string"),
+                          datetime(2026, 5, 4, 3)).orderBy("pos").collect()
+    assert [(r.id, r.newest_chart, r.age_s) for r in got] == [("a", datetime(2026, 5, 4, 1), 7200.0), ("b", None, None)]

@@ -53,30 +53,23 @@ def test_pairs_of_coins(spark):
                      ("Bridged WETH", "WETH"): 1}
 
 
-def test_large_coin_list_plan_matches_broadcast_plan(spark):
-    from tickertide.operators.mentions import _mention_join, mention_targets
-    tweets = scored_df(spark)
-    targets = mention_targets(coins_df(spark))
-    for tags, names in ((True, True), (True, False), (False, True)):
-        small = _mention_join(tweets, targets, tags, names, "text").select("tweet_id", "coin").collect()
-        large = _mention_join(tweets, targets, tags, names, "text", max_broadcast_rows=3) \
-            .select("tweet_id", "coin").collect()
-        assert Counter(map(tuple, small)) == Counter(map(tuple, large))
-
-
-def test_large_coin_list_plan_on_landed_tweets(spark):
-    import os
-    from tests.conftest import tables
-    from tickertide.operators.mentions import _mention_join, mention_targets
-    from tickertide.operators.messages import decode_tweets
-    folder = tables("sf0.001")
-    texts = decode_tweets(spark.read.parquet(os.path.join(folder, "tweet_stream.parquet"))) \
-        .select("partition", "offset", F.col("tweet_text").alias("text"))
-    targets = mention_targets(spark.read.parquet(os.path.join(folder, "coins.parquet")))
-    small = _mention_join(texts, targets, True, True, "text").select("partition", "offset", "coin").collect()
-    large = _mention_join(texts, targets, True, True, "text", max_broadcast_rows=10) \
-        .select("partition", "offset", "coin").collect()
-    assert Counter(map(tuple, small)) == Counter(map(tuple, large))
+def test_mentions_do_not_depend_on_the_join_that_spark_picks(spark):
+    tweets, coins = scored_df(spark), coins_df(spark)
+    finders = (mentions.coin_mentions, mentions.hashtag_mentions, mentions.name_mentions)
+    find = lambda: [Counter((r.tweet_id, r.coin) for r in f(tweets, coins).collect()) for f in finders]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    small = find()
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert find() == small
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_repeated_rows_and_aliases_count_by_row(spark):
+    # Made-up tweets: two aliases of one coin, on a row that is there twice.
+    tweets = spark.createDataFrame([("#btc #Bitcoin #BTC",)] * 2, "text string")
+    assert [r.coin for r in mentions.hashtag_mentions(tweets, coins_df(spark)).collect()] == ["Bitcoin"] * 2
 
 
 def test_terms_split_at_unicode_white_space(spark):

@@ -89,3 +89,26 @@ def test_newest_nested_change_keeps_its_nulls(spark):
     valid = messages.valid_nested_changes(messages.parse_nested_changes(df))
     r = latest_by_key(valid, "id", ARRIVAL_ORDER, ["token", *schemas.HORIZONS]).first()
     assert (r.change_percent_five_min, r.change_percent_one_hour) == (2.0, None)
+
+
+def test_only_json_objects_with_the_right_types_count(spark):
+    # Made-up payloads: wrong types, Python dictionaries, text after the object, empty values.
+    df = messages_df(spark, [
+        '{"tweet_id": true, "time": 5, "tweet_text": "a"}', '{"tweet_id": 1, "tweet_text": 12}',
+        "{'tweet_id': 1, 'tweet_text': 'a'}", '{"tweet_id": 1, "tweet_text": "a"} b', "", "  ", "[]", None,
+        '{"tweet_id": 1, "time": "2024-01-01T00:00:07\\n", "tweet_text": "a"}'])
+    rows = {r.offset: (r.tweet_id, r.time, r.text) for r in messages.parse_tweets(df).collect()}
+    assert rows[0] == (None, None, "a") and rows[1] == ("1", None, None)
+    assert all(rows[i] == (None, None, None) for i in range(2, 8))
+    assert {r.offset: r.event_time for r in messages.parse_tweets(df).collect()}[8] is None
+    reasons = {r.offset: r.reason for r in messages.tweet_quarantine(df).collect()}
+    assert reasons == {1: "no_text"} | dict.fromkeys(range(2, 8), "bad_json")
+
+
+def test_change_ids_and_tokens_must_be_strings(spark):
+    df = messages_df(spark, ['{"id": 5, "change": 1}', '{"id": "a", "change": {"token": 7}}',
+                             '{"id": "b", "change": "1.5\\n"}', "{'id': 'c', 'change': 1}"])
+    assert [(r.id, r.change) for r in messages.parse_flat_changes(df).orderBy("offset").collect()] == \
+        [(None, 1.0), ("a", None), ("b", None), (None, None)]
+    nested = messages.parse_nested_changes(df).orderBy("offset").collect()
+    assert nested[1].change_present and nested[1].token is None

@@ -47,9 +47,6 @@ def test_mentions_match_brute_force(spark, batch):
         got.setdefault(r.id, set()).add(r.coin)
     for i, t in enumerate(batch):
         assert got.get(i, set()) == brute_mentions(t), t
-    large = {(r.id, r.coin) for r in mentions._mention_join(
-        df, mentions.mention_targets(coins), True, True, "text", max_broadcast_rows=3).collect()}
-    assert large == {(i, c) for i, cs in got.items() for c in cs}
     tags = {(r.id, r.coin) for r in mentions.hashtag_mentions(df, coins).collect()}
     names = {(r.id, r.coin) for r in mentions.name_mentions(df, coins).collect()}
     both = {(r.id, r.coin) for r in mentions.coin_mentions(df, coins).collect()}

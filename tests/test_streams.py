@@ -183,3 +183,24 @@ def test_nested_upsert_tiles_equal_batch(spark, tmp_path):
     got = changes.current_tiles(spark, table, nested=True)
     want = market.nested_market_tiles(spark, tables(SCALE))
     assert diff(spark_rows(got)[1], spark_rows(want)[1]) == []
+
+
+def test_messages_out_of_time_order_are_neither_lost_nor_repeated(spark, tmp_path):
+    # Made-up messages: an hour back in the second batch, copies of earlier ones in the third.
+    live = tmp_path / "live"
+    live.mkdir()
+    for n, (hour, first) in enumerate([("12:00", 0), ("11:00", 5), ("11:30", 8)]):
+        part = spark.range(first, first + 5).selectExpr(
+            "cast(null as binary) as key",
+            "cast(concat('{\"tweet_id\": ', id, ', \"tweet_text\": \"#btc\"}') as binary) as value",
+            "'t' as topic", "0 as partition", "id as offset", f"timestamp'2026-05-04 {hour}:00' as timestamp",
+            "0 as timestampType").toArrow()
+        pq.write_table(part, str(live / f"part-{n}.parquet"))
+        os.utime(live / f"part-{n}.parquet", (time.time() + n, time.time() + n))
+    stream = lambda: message_stream(spark, str(live), max_files_per_trigger=1)
+    run([tweets.start_archive(stream(), str(tmp_path / "archive"), str(tmp_path / "ck1"))])
+    offsets = [r.offset for r in tweets.read_archive(spark, str(tmp_path / "archive")).collect()]
+    assert sorted(offsets) == list(range(13))
+    coins = spark.createDataFrame([(0, "bitcoin", "btc", "Bitcoin", 1)], "pos int, id string, symbol string, name string, market_cap_rank int")
+    run([tweets.start_running_counts(stream(), coins, str(tmp_path / "counts"), str(tmp_path / "ck2"))])
+    assert [r.tweets for r in tweets.read_running_counts(spark, str(tmp_path / "counts")).collect()] == [13]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A decimal number written out in full: optional sign, digits with an optional
 # point (or a leading point), optional exponent. No blanks, no 'NaN'.
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def finite_or_null(value: Column) -> Column:

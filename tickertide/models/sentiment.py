@@ -7,8 +7,6 @@ whatever the class balance was.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, CountVectorizer, IndexToString, StopWordsRemover, StringIndexer, Tokenizer
@@ -31,24 +29,16 @@ def sentiment_pipeline(text_col: str = "text", label_col: str = LABEL_COL) -> Pi
     ])
 
 
-# Rows per partition while fitting. Each optimiser iteration runs one task per
-# partition, so a small corpus fits fastest in few partitions and a large one
-# is spread out.
-ROWS_PER_PARTITION = 50_000
-
-
 def fit_sentiment(train: DataFrame, text_col: str = "text", label_col: str = LABEL_COL,
-                  rows_per_partition: int = ROWS_PER_PARTITION) -> PipelineModel:
+                  partitions: int | None = None) -> PipelineModel:
     """Fit the pipeline and append the decoder from label index to the original label.
 
-    The training rows are sized to about ``rows_per_partition`` per partition
-    and cached for the pipeline's several passes (vocabulary, IDF, labels and
-    the optimiser's iterations).
+    The training rows are cached for the pipeline's several passes (vocabulary, IDF, labels
+    and the optimiser's iterations). Each iteration runs one task per partition;
+    ``partitions`` lowers their number for a small corpus.
     """
-    n = train.count()
-    parts = max(1, math.ceil(n / rows_per_partition))
-    if train.rdd.getNumPartitions() > parts:
-        train = train.coalesce(parts)
+    if partitions:
+        train = train.coalesce(partitions)
     train = train.select(text_col, label_col).persist()
     try:
         fitted = sentiment_pipeline(text_col, label_col).fit(train)

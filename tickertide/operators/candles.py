@@ -12,15 +12,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertide import schemas
+from tickertide.functions.json import json_document
 from tickertide.functions.numbers import decimal_or_null, pct_change_scaled_first
+from tickertide.functions.times import time_of_millis
 
 # Positions (0-based) inside a candle array.
 OPEN_TIME, OPEN, HIGH, LOW, CLOSE = 0, 1, 2, 3, 4
+VOLUME, QUOTE_VOLUME, TRADES = 5, 7, 8
 
 
 def decode_klines(responses: DataFrame) -> DataFrame:
     """Add ``klines``: the body as an array of string arrays, null when it does not parse."""
-    return responses.withColumn("klines", F.from_json(F.col("body"), schemas.KLINES))
+    return responses.withColumn("klines", json_document(F.col("body"), schemas.KLINES))
 
 
 def _field(candle: Column, i: int) -> Column:
@@ -43,7 +46,7 @@ def explode_candles(responses: DataFrame) -> DataFrame:
     exploded = decode_klines(responses.select("pair", "fetched_at", "body")).select(
         "pair", "fetched_at", F.posexplode("klines").alias("seq", "k"))
     open_ms = _field(F.col("k"), OPEN_TIME).try_cast("bigint")
-    open_time = F.timestamp_millis(open_ms)
+    open_time = time_of_millis(open_ms)
     return exploded.select(
         "pair", "fetched_at", F.col("seq").cast("int").alias("seq"),
         open_time.alias("open_time"),
@@ -99,18 +102,53 @@ def hourly_candles(candles: DataFrame) -> DataFrame:
                  F.max_by("close", "open_time").alias("close")))
 
 
-def minute_returns(candles: DataFrame) -> DataFrame:
-    """Log returns between candles of a pair whose open times are exactly 60 s apart.
+def hourly_volume(responses: DataFrame) -> DataFrame:
+    """Base and quote volume and trades per pair and hour, each candle taken from its newest response.
 
-    Written as an equi-join on (pair, open_time - 60 s), so a pair with many
-    candles is spread over many tasks instead of one sorted window.
+    Within one response the last candle of a minute counts. Values that are missing or no
+    numbers add nothing, and a sum without any is null.
+    """
+    k = F.col("k")
+    one = (decode_klines(responses.select("pair", "fetched_at", "body"))
+           .select("pair", "fetched_at", F.posexplode("klines").alias("seq", "k"))
+           .select("pair", time_of_millis(_field(k, OPEN_TIME).try_cast("bigint")).alias("open_time"),
+                   F.struct("fetched_at", "seq").alias("place"),
+                   F.struct(decimal_or_null(_field(k, VOLUME)).alias("base"),
+                            decimal_or_null(_field(k, QUOTE_VOLUME)).alias("quote"),
+                            decimal_or_null(_field(k, TRADES)).try_cast("bigint").alias("trades")).alias("v"))
+           .where("open_time is not null")
+           .groupBy("pair", "open_time").agg(F.max_by("v", "place").alias("v")))
+    return (one.groupBy("pair", F.date_trunc("hour", "open_time").alias("hour"))
+            .agg(F.count("*").alias("minutes"), F.sum("v.base").alias("base_volume"),
+                 F.sum("v.quote").alias("quote_volume"), F.sum("v.trades").alias("trades")))
+
+
+def day_candles(candles: DataFrame) -> DataFrame:
+    """Each pair's candles of a UTC day as one array in time order, with its neighbours' ends.
+
+    A day holds 1,440 one-minute candles at most. ``before`` and ``next_time`` come from the
+    pair's days with candles before and after, by a window over these few rows, so a pair with
+    a long history is never sorted in one task and nothing is read twice.
     """
-    latest = latest_candles(candles).select("pair", "open_time", "close")
-    prev = latest.select("pair", (F.col("open_time") + F.expr("INTERVAL 60 SECONDS")).alias("open_time"),
-                         F.col("close").alias("prev_close"))
-    return (latest.join(prev, ["pair", "open_time"], "inner")
-            .where((F.col("close") > 0) & (F.col("prev_close") > 0))
-            .select("pair", "open_time", F.ln(F.col("close") / F.col("prev_close")).alias("ret")))
+    days = (latest_candles(candles)
+            .groupBy("pair", F.to_date("open_time").alias("day"))
+            .agg(F.array_sort(F.collect_list(F.struct("open_time", "close"))).alias("candles"))
+            .withColumn("first_time", F.get("candles", F.lit(0))["open_time"])
+            .withColumn("last", F.element_at("candles", -1)))
+    by_day = Window.partitionBy("pair").orderBy("day")
+    return days.select("pair", "day", "candles", F.lag("last").over(by_day).alias("before"),
+                       F.lead("first_time").over(by_day).alias("next_time"))
+
+
+def minute_returns(candles: DataFrame) -> DataFrame:
+    """Log returns between candles of a pair whose open times are exactly 60 s apart."""
+    earlier = F.concat(F.array("before"), F.col("candles"))
+    steps = F.arrays_zip(F.slice(earlier, 1, F.size("candles")).alias("a"), F.col("candles").alias("b"))
+    return (day_candles(candles).select("pair", F.explode(steps).alias("s"))
+            .where((F.unix_micros("s.b.open_time") - F.unix_micros("s.a.open_time") == 60_000_000)
+                   & (F.col("s.a.close") > 0) & (F.col("s.b.close") > 0))
+            .select("pair", F.col("s.b.open_time").alias("open_time"),
+                    F.ln(F.col("s.b.close") / F.col("s.a.close")).alias("ret")))
 
 
 def daily_volatility(candles: DataFrame) -> DataFrame:
@@ -122,27 +160,16 @@ def daily_volatility(candles: DataFrame) -> DataFrame:
 
 
 def candle_gaps(candles: DataFrame) -> DataFrame:
-    """Missing minutes between consecutive known candles of each pair.
-
-    The next candle is found inside (pair, UTC day) blocks; the last candle
-    of a block takes the first candle of the pair's next non-empty day from a
-    small per-block table. No window ever spans a pair's whole history.
-    """
-    latest = latest_candles(candles).select("pair", "open_time").withColumn("day", F.to_date("open_time"))
-    in_day = Window.partitionBy("pair", "day").orderBy("open_time")
-    by_day = Window.partitionBy("pair").orderBy("day")
-    firsts = (latest.groupBy("pair", "day").agg(F.min("open_time").alias("first_time"))
-              .withColumn("carry_time", F.lead("first_time").over(by_day))
-              .select("pair", "day", "carry_time"))
-    nxt = (latest.withColumn("next_in_day", F.lead("open_time").over(in_day))
-           .join(firsts, ["pair", "day"], "inner")
-           .withColumn("next_time", F.coalesce(F.col("next_in_day"), F.col("carry_time"))))
-    diff_s = F.unix_micros(F.col("next_time")) - F.unix_micros(F.col("open_time"))
-    return (nxt.where(diff_s > 60_000_000)
-            .select("pair",
-                    (F.col("open_time") + F.expr("INTERVAL 60 SECONDS")).alias("gap_start"),
-                    F.col("next_time").alias("gap_end"),
-                    F.floor(diff_s / F.lit(60_000_000.0) - 1).cast("bigint").alias("missing")))
+    """Missing minutes between consecutive known candles of each pair."""
+    times = F.transform("candles", lambda c: c["open_time"])
+    later = F.concat(F.slice(times, 2, F.size("candles")), F.array("next_time"))
+    steps = day_candles(candles).select(
+        "pair", F.explode(F.arrays_zip(times.alias("a"), later.alias("b"))).alias("s"))
+    diff = F.unix_micros("s.b") - F.unix_micros("s.a")
+    return (steps.where(diff > 60_000_000)
+            .select("pair", (F.col("s.a") + F.expr("INTERVAL 60 SECONDS")).alias("gap_start"),
+                    F.col("s.b").alias("gap_end"),
+                    F.floor(diff / F.lit(60_000_000.0) - 1).cast("bigint").alias("missing")))
 
 
 def response_change(klines: Column, periods: int = 15, zero_as: float | None = 0.01) -> Column:

@@ -11,12 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertide import schemas
+from tickertide.functions.json import json_document, json_number
 from tickertide.functions.numbers import decimal_or_null, pct_change_last_first
+from tickertide.functions.times import time_of_millis
 
 
 def decode_prices(responses: DataFrame) -> DataFrame:
-    """Add ``prices``: the body's price pairs as text, null when there is no array."""
-    return responses.withColumn("prices", F.from_json(F.col("body"), schemas.PRICE_CHART)["prices"])
+    """Add ``prices``: the body's price pairs as text, null when there is no array.
+
+    Only JSON numbers count; strings and other values in a pair become null.
+    """
+    pairs = json_document(F.col("body"), schemas.PRICE_CHART)["prices"]
+    return responses.withColumn("prices", F.transform(pairs, lambda pair: F.transform(pair, json_number)))
 
 
 def parse_price_chart(responses: DataFrame) -> DataFrame:
@@ -30,7 +36,7 @@ def explode_price_chart(responses: DataFrame) -> DataFrame:
     exploded = decode_prices(responses.select("id", "fetched_at", "body")).select("id", "fetched_at", F.posexplode("prices").alias("seq", "p"))
     ms = F.get(F.col("p"), 0).try_cast("double").try_cast("bigint")
     return exploded.select("id", "fetched_at", F.col("seq").cast("int").alias("seq"),
-                           F.timestamp_millis(ms).alias("ts"),
+                           time_of_millis(ms).alias("ts"),
                            decimal_or_null(F.get(F.col("p"), 1)).alias("price"))
 
 
@@ -86,3 +92,17 @@ def hourly_price_change(samples: DataFrame) -> DataFrame:
                  F.max_by("price", "ts").alias("last"))
             .select("id", "hour", "samples",
                     pct_change_last_first(F.col("last"), F.col("first")).alias("price_change")))
+
+
+def coverage(watch: DataFrame, responses: DataFrame, as_of) -> DataFrame:
+    """Per watched coin, its newest usable chart up to ``as_of`` and that chart's age in seconds.
+
+    A chart is usable with four numeric prices, which all horizons need. Coins without one
+    keep their row, with nulls.
+    """
+    end = F.lit(as_of).cast("timestamp")
+    newest = (decode_prices(responses.select("id", "fetched_at", "body").where(F.col("fetched_at") <= end))
+              .where(F.size(numeric_prices(F.col("prices"))) >= 4)
+              .groupBy("id").agg(F.max("fetched_at").alias("newest_chart")))
+    age = (F.unix_micros(end) - F.unix_micros("newest_chart")) / F.lit(1e6)
+    return watch.join(newest, "id", "left").select("pos", "id", "newest_chart", age.alias("age_s"))

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertide.functions.text import hashtags
-from tickertide.operators.dimensions import MAX_BROADCAST_ROWS, broadcast_if_small
 
 
 def coin_aliases(coins: DataFrame) -> DataFrame:
@@ -67,60 +66,17 @@ def with_match_columns(tweets: DataFrame, text_col: str = "text") -> DataFrame:
             .withColumn("_tags_lc", lower_tags(text)))
 
 
-# Name aliases are found in large coin lists through their first GRAM characters.
-GRAM = 3
+def _mention_join(tweets: DataFrame, coins: DataFrame, text_col: str, by_tag: bool) -> DataFrame:
+    """Join tweets with the coins whose name, or with ``by_tag`` also a tag alias, they hold.
 
-
-def _mention_join(tweets: DataFrame, targets: DataFrame, use_tags: bool, use_names: bool,
-                  text_col: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join tweets with the coin targets on a tag or name match.
-
-    With a coin list of proven small size the targets are broadcast and the
-    condition (codegen-able expressions only) is evaluated for each (tweet,
-    coin) pair inside the tweet's task; no tweet is shuffled. A larger coin
-    list takes the shuffle-based plan of ``_mention_join_large``.
-    """
-    prepared = with_match_columns(tweets, text_col)
-    t, small = broadcast_if_small(targets, max_broadcast_rows)
-    if not small:
-        return _mention_join_large(prepared, t, use_tags, use_names)
-    tag_hit = F.coalesce(F.arrays_overlap(F.col("_tags_lc"), F.col("tag_aliases")), F.lit(False))
-    name_hit = F.coalesce(F.col("_text_lc").contains(F.col("name_alias")), F.lit(False))
-    cond = (tag_hit if use_tags else F.lit(False)) | (name_hit if use_names else F.lit(False))
-    return prepared.join(t, cond, "inner").drop("_text_lc", "_tags_lc", "tag_aliases", "name_alias")
-
-
-def _mention_join_large(prepared: DataFrame, targets: DataFrame, use_tags: bool, use_names: bool) -> DataFrame:
-    """Exact mention matching by equi-joins, for coin lists too large to broadcast.
-
-    Tags join the exploded lower-case hashtags on the tag aliases. Names join
-    every distinct substring of one to GRAM characters of the lower-case text
-    (plus the empty string) on each alias's first GRAM characters, and the
-    candidates are confirmed with ``contains``. Work per tweet grows with its
-    length, not with the number of coins. Rows are told apart by a generated
-    id so that a coin found both ways counts once.
+    The coin list is a small dimension, so Spark broadcasts it and tests the condition inside
+    each tweet's task; no tweet is shuffled.
     """
-    rows = prepared.withColumn("_rid", F.monotonically_increasing_id())
-    keep = [c for c in rows.columns]
-    parts = []
-    if use_tags:
-        tag_keys = targets.select("coin", F.explode("tag_aliases").alias("_key"))
-        tagged = rows.select(*keep, F.explode(F.array_distinct("_tags_lc")).alias("_key"))
-        parts.append(tagged.join(tag_keys, "_key", "inner").select(*keep, "coin"))
-    if use_names:
-        name_keys = (targets.where(F.col("name_alias").isNotNull())
-                     .select("coin", "name_alias", F.substring("name_alias", 1, GRAM).alias("_key")))
-        text = F.col("_text_lc")
-        grams = F.flatten(F.transform(
-            F.array(*[F.lit(n) for n in range(1, GRAM + 1)]),
-            lambda n: F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))),
-                                  lambda i: F.substring(text, i, n))))
-        candidates = rows.select(*keep, F.explode(F.array_distinct(
-            F.concat(grams, F.array(F.lit(""))))).alias("_key"))
-        parts.append(candidates.join(name_keys, "_key", "inner")
-                     .where(F.col("_text_lc").contains(F.col("name_alias"))).select(*keep, "coin"))
-    found = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return found.dropDuplicates(["_rid", "coin"]).drop("_rid", "_text_lc", "_tags_lc")
+    hit = F.coalesce(F.col("_text_lc").contains(F.col("name_alias")), F.lit(False))
+    if by_tag:
+        hit = hit | F.coalesce(F.arrays_overlap(F.col("_tags_lc"), F.col("tag_aliases")), F.lit(False))
+    return with_match_columns(tweets, text_col).join(mention_targets(coins), hit) \
+        .drop("_text_lc", "_tags_lc", "tag_aliases", "name_alias")
 
 
 def coin_mentions(tweets: DataFrame, coins: DataFrame, text_col: str = "text") -> DataFrame:
@@ -128,17 +84,26 @@ def coin_mentions(tweets: DataFrame, coins: DataFrame, text_col: str = "text") -
 
     Rows with null text mention nothing. Matching is by hashtag or by name.
     """
-    return _mention_join(tweets, mention_targets(coins), True, True, text_col)
+    return _mention_join(tweets, coins, text_col, by_tag=True)
 
 
 def hashtag_mentions(tweets: DataFrame, coins: DataFrame, text_col: str = "text") -> DataFrame:
-    """Mentions through a hashtag equal to a tag alias, ignoring case."""
-    return _mention_join(tweets, mention_targets(coins), True, False, text_col)
+    """Mentions through a hashtag equal to a tag alias, ignoring case.
+
+    Each distinct hashtag joins the alias it equals. A tweet that uses several aliases of a
+    coin counts once: only the row of the first of them stays.
+    """
+    aliases = mention_targets(coins).select("coin", "tag_aliases", F.explode("tag_aliases").alias("_tag"))
+    return (with_match_columns(tweets, text_col)
+            .withColumn("_tag", F.explode(F.array_distinct("_tags_lc")))
+            .join(aliases, "_tag")
+            .where(F.get(F.array_intersect("tag_aliases", "_tags_lc"), F.lit(0)) == F.col("_tag"))
+            .drop("_tag", "_text_lc", "_tags_lc", "tag_aliases"))
 
 
 def name_mentions(tweets: DataFrame, coins: DataFrame, text_col: str = "text") -> DataFrame:
     """Mentions through a name alias occurring anywhere in the lower-case text."""
-    return _mention_join(tweets, mention_targets(coins), False, True, text_col)
+    return _mention_join(tweets, coins, text_col, by_tag=False)
 
 
 def is_positive():

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickertide import schemas
+from tickertide.functions.json import json_document, json_number, json_string
 from tickertide.functions.numbers import decimal_or_null, finite_or_null
 from tickertide.functions.times import parse_iso_utc
 
@@ -38,40 +38,21 @@ def _utf8(value: Column) -> Column:
     return value.cast("string")
 
 
-CORRUPT = "_corrupt"
-
-
-def parse_object(text: Column, schema: T.StructType) -> tuple[Column, Column]:
-    """Decode JSON text with ``schema``; also say whether it was one JSON object.
-
-    The parser puts text that is not a well-formed object (cut short, not
-    JSON, an array or a scalar) into a corrupt-record field, so a single
-    parse yields both the fields and the test. Non-finite numbers written
-    as NaN or Infinity are accepted, as most JSON producers emit them.
-    """
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    parsed = F.from_json(text, with_corrupt, {"columnNameOfCorruptRecord": CORRUPT})
-    is_object = F.coalesce(text.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
-    return parsed, is_object
-
-
 def decode_tweets(messages: DataFrame) -> DataFrame:
     """Decode tweet messages into tweet_id, time and tweet_text columns.
 
-    Messages that are not a JSON object give all-null fields and stay.
+    ``tweet_id`` may be a JSON string or number, the others must be strings; any other type
+    gives null. Messages that are not one JSON object give all-null fields and stay.
     Position, broker time and the raw text are kept for later steps.
     """
-    raw = _utf8(F.col("value"))
-    obj = F.col("is_object")
-    parsed, is_object = parse_object(F.col("raw"), schemas.TWEET)
+    tweet_id = F.coalesce(json_string(F.col("j.tweet_id")), json_number(F.col("j.tweet_id")))
     return (messages
-            .select("partition", "offset", F.col("timestamp").alias("broker_time"), raw.alias("raw"))
-            .select("partition", "offset", "broker_time", "raw", parsed.alias("j"), is_object.alias("is_object"))
-            .select("partition", "offset", "broker_time", "raw",
-                    F.when(obj, F.col("j.tweet_id")).alias("tweet_id"),
-                    F.when(obj, F.col("j.time")).alias("time"),
-                    F.when(obj, F.col("j.tweet_text")).alias("tweet_text"),
-                    "is_object"))
+            .select("partition", "offset", F.col("timestamp").alias("broker_time"), _utf8(F.col("value")).alias("raw"))
+            .withColumn("j", json_document(F.col("raw"), schemas.TWEET))
+            .select("partition", "offset", "broker_time", "raw", tweet_id.alias("tweet_id"),
+                    json_string(F.col("j.time")).alias("time"),
+                    json_string(F.col("j.tweet_text")).alias("tweet_text"),
+                    F.col("j").isNotNull().alias("is_object")))
 
 
 def parse_tweets(messages: DataFrame) -> DataFrame:
@@ -107,22 +88,22 @@ def scoreable_tweets(messages: DataFrame) -> DataFrame:
 
 def parse_flat_changes(messages: DataFrame) -> DataFrame:
     """Flat changes: the ticker and the change read as a finite number where it is one."""
-    j = F.from_json(_utf8(F.col("value")), schemas.FLAT_CHANGE)
+    j = json_document(_utf8(F.col("value")), schemas.FLAT_CHANGE)
     return (messages
             .select("partition", "offset", F.col("timestamp").alias("broker_time"), j.alias("j"))
-            .select("partition", "offset", "broker_time", F.col("j.id").alias("id"),
+            .select("partition", "offset", "broker_time", json_string(F.col("j.id")).alias("id"),
                     decimal_or_null(F.col("j.change")).alias("change")))
 
 
 def parse_nested_changes(messages: DataFrame) -> DataFrame:
     """Nested changes: the slug, whether change is an object, its token and horizons."""
-    j = F.from_json(_utf8(F.col("value")), schemas.NESTED_CHANGE)
+    j = json_document(_utf8(F.col("value")), schemas.NESTED_CHANGE)
     horizons = [finite_or_null(F.col(f"j.change.{h}")).alias(h) for h in schemas.HORIZONS]
     return (messages
             .select("partition", "offset", F.col("timestamp").alias("broker_time"), j.alias("j"))
-            .select("partition", "offset", "broker_time", F.col("j.id").alias("id"),
+            .select("partition", "offset", "broker_time", json_string(F.col("j.id")).alias("id"),
                     F.col("j.change").isNotNull().alias("change_present"),
-                    F.col("j.change.token").alias("token"), *horizons))
+                    json_string(F.col("j.change.token")).alias("token"), *horizons))
 
 
 def valid_flat_changes(flat: DataFrame) -> DataFrame:
@@ -135,36 +116,35 @@ def valid_nested_changes(nested: DataFrame) -> DataFrame:
     return nested.where(F.col("id").isNotNull() & F.col("change_present"))
 
 
-def classify_changes(messages: DataFrame) -> DataFrame:
-    """Each change message as 'flat', 'nested' or null (rejected), decoded once per shape."""
+def _both_shapes(messages: DataFrame) -> DataFrame:
+    """Each change message read as both shapes: ``f`` and ``n``, with the string ``id``."""
     raw = _utf8(F.col("value"))
-    flat = F.from_json(raw, schemas.FLAT_CHANGE)
-    nested = F.from_json(raw, schemas.NESTED_CHANGE)
     return (messages
-            .select("partition", "offset", flat.alias("f"), nested.alias("n"))
-            .select("partition", "offset", F.col("f.id").alias("id"),
-                    F.when(F.col("f.id").isNull(), F.lit(None))
-                    .when(decimal_or_null(F.col("f.change")).isNotNull(), F.lit("flat"))
-                    .when(F.col("n.change").isNotNull(), F.lit("nested")).alias("shape")))
+            .select("partition", "offset", F.col("timestamp").alias("broker_time"),
+                    json_document(raw, schemas.FLAT_CHANGE).alias("f"),
+                    json_document(raw, schemas.NESTED_CHANGE).alias("n"))
+            .withColumn("id", json_string(F.col("f.id"))))
+
+
+def classify_changes(messages: DataFrame) -> DataFrame:
+    """Each change message as 'flat', 'nested' or null (rejected), decoded once per shape."""
+    return _both_shapes(messages).select(
+        "partition", "offset", "id",
+        F.when(F.col("id").isNull(), F.lit(None))
+        .when(decimal_or_null(F.col("f.change")).isNotNull(), F.lit("flat"))
+        .when(F.col("n.change").isNotNull(), F.lit("nested")).alias("shape"))
 
 
 def change_reasons(messages: DataFrame) -> DataFrame:
     """Why each change message is usable or not: one of bad_json, no_id, flat, nested,
     no_change (missing or null) and not_numeric (any other scalar, NaN included)."""
-    raw = _utf8(F.col("value"))
-    flat, is_object = parse_object(raw, schemas.FLAT_CHANGE)
-    nested = F.from_json(raw, schemas.NESTED_CHANGE)
-    reason = (F.when(~F.col("obj"), F.lit("bad_json"))
-              .when(F.col("f.id").isNull(), F.lit("no_id"))
+    reason = (F.when(F.col("f").isNull(), F.lit("bad_json"))
+              .when(F.col("id").isNull(), F.lit("no_id"))
               .when(decimal_or_null(F.col("f.change")).isNotNull(), F.lit("flat"))
               .when(F.col("n.change").isNotNull(), F.lit("nested"))
               .when(F.col("f.change").isNull(), F.lit("no_change"))
               .otherwise(F.lit("not_numeric")))
-    return (messages
-            .select("partition", "offset", "timestamp", is_object.alias("obj"),
-                    flat.alias("f"), nested.alias("n"))
-            .select("partition", "offset", F.col("timestamp").alias("broker_time"),
-                    F.col("f.id").alias("id"), reason.alias("reason")))
+    return _both_shapes(messages).select("partition", "offset", "broker_time", "id", reason.alias("reason"))
 
 
 def fill_missing(df: DataFrame, columns: list[str] | tuple[str, ...], value: float = 0.0) -> DataFrame:

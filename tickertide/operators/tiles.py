@@ -17,9 +17,10 @@ def market_tiles(latest: DataFrame, change_col: str = "change") -> DataFrame:
 
 def percent_label(value):
     """Two decimals and a percent sign, rounded half away from zero on the decimal value."""
-    rounded = F.round(value.cast("decimal(38,18)"), 2).cast("decimal(38,2)")
+    rounded = F.round(value.try_cast("decimal(38,18)"), 2).cast("decimal(38,2)")
     sign = F.when((value < 0) & (rounded == 0), F.lit("-")).otherwise(F.lit(""))
-    return F.concat(sign, rounded.cast("string"), F.lit("%"))
+    # Values of 1e20 and more don't fit the decimal type; they have no decimals to round either.
+    return F.coalesce(F.concat(sign, rounded.cast("string"), F.lit("%")), F.format_string("%.2f%%", value))
 
 
 def _field(name: str):

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tickertide import schemas
 from tickertide.functions.text import whitespace_terms
-from tickertide.operators.dimensions import checked_broadcast
 
 # Coins the horizon job skips: the stable and staked coins among the first
 # thirteen of the coin list.
@@ -21,6 +20,34 @@ def current_listing(listings: DataFrame) -> DataFrame:
             .select(F.col("pos").cast("int").alias("pos"), "s.*"))
 
 
+def _tradable(symbol, quote: str = "USDT"):
+    """Whether a listing's symbol is quoted in ``quote`` and open to spot and margin trading."""
+    return ((symbol["quoteAsset"] == quote) & F.coalesce(symbol["isSpotTradingAllowed"], F.lit(False))
+            & F.coalesce(symbol["isMarginTradingAllowed"], F.lit(False)))
+
+
+def listing_changes(listings: DataFrame, quote: str = "USDT") -> DataFrame:
+    """Assets that became tradable ('added') or stopped being so ('removed') from one listing to the next.
+
+    Listings without a symbols array are passed over; the first one gives no rows. The window
+    sees one row per listing, and listings are few.
+    """
+    symbols = F.from_json("body", schemas.EXCHANGE_INFO)["symbols"]
+    assets = F.array_distinct(F.transform(
+        F.filter("symbols", lambda s: _tradable(s, quote) & s["baseAsset"].isNotNull()), lambda s: s["baseAsset"]))
+    order = Window.orderBy("fetched_at")
+    pairs = (listings.select("fetched_at", symbols.alias("symbols")).where("symbols is not null")
+             .select("fetched_at", assets.alias("now")).withColumn("before", F.lag("now").over(order))
+             .where("before is not null"))
+
+    def changed(a: str, b: str, kind: str):
+        return F.transform(F.array_except(a, b), lambda x: F.struct(x.alias("base_asset"), F.lit(kind).alias("change")))
+
+    return pairs.select("fetched_at", F.explode(F.concat(changed("now", "before", "added"),
+                                                         changed("before", "now", "removed"))).alias("c")) \
+        .select("fetched_at", "c.*")
+
+
 def listed_assets(listings: DataFrame, quote: str = "USDT") -> DataFrame:
     """Base assets quoted in ``quote`` that allow spot and margin trading, by position."""
     return (current_listing(listings)
@@ -62,7 +89,7 @@ def reconcile_symbols(coins: DataFrame, listings: DataFrame) -> DataFrame:
         F.struct(F.concat(F.lit("1M"), s).alias("key"), F.lit("1M").alias("kind")),
         F.struct(F.concat(F.lit("1000"), s).alias("key"), F.lit("1000").alias("kind")))).alias("k"))
     keys = keys.select("id", "symbol", "k.key", "k.kind")
-    return (keys.join(checked_broadcast(assets), keys["key"] == assets["base_asset"], "inner")
+    return (keys.join(assets, keys["key"] == assets["base_asset"], "inner")
             .select("id", "symbol", "base_asset", "kind"))
 
 
@@ -79,14 +106,14 @@ def resolve_terms(texts: DataFrame, coins: DataFrame, text_col: str = "text") ->
     deduplicated afterwards, so only matching terms are shuffled.
     """
     terms = texts.select(F.explode(whitespace_terms(F.col(text_col))).alias("term"))
-    keys = checked_broadcast(coin_terms(coins))
+    keys = coin_terms(coins)
     return (terms.join(keys, F.upper(terms["term"]) == keys["key"], "inner")
             .select("term", "id").distinct())
 
 
 def with_coin_names(latest: DataFrame, coins: DataFrame) -> DataFrame:
     """Attach the display name of the coin whose id equals ``id`` (null when none)."""
-    names = checked_broadcast(coins.select("id", "name"))
+    names = coins.select("id", "name")
     return latest.join(names, "id", "left")
 
 

@@ -6,20 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertide.operators.messages import decode_tweets, distinct_messages
-from tickertide.operators.parallel import spread
 from tickertide.session import use_utc
 from tickertide.sources.tables import read_table
 
-# Fact tables whose rows carry per-row decoding or matching work.
-FACT_TABLES = {"tweet_stream", "change_stream", "kline_responses", "chart_responses", "scored_tweets",
-               "labelled_posts"}
-
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan a landed table; fact tables are spread over all cores when the scan has few splits."""
+    """Scan a landed table with the session's clock in UTC."""
     use_utc(spark)
-    df = read_table(spark, tables_dir, name)
-    return spread(df) if name in FACT_TABLES else df
+    return read_table(spark, tables_dir, name)
 
 
 def tweet_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

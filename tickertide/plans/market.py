@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tickertide import schemas
 from tickertide.operators import candles, charts, universe
-from tickertide.operators.dimensions import checked_broadcast
 from tickertide.operators.tiles import market_tiles as tiles_from, percent_label, to_payload
 from tickertide.plans.common import load
 from tickertide.plans.messages import latest_flat_changes, latest_nested_changes
@@ -88,6 +87,23 @@ def hourly_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return candles.hourly_candles(_all_candles(spark, tables_dir))
 
 
+def hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base and quote volume and trade count per pair and hour, to weigh price moves by activity."""
+    return candles.hourly_volume(load(spark, tables_dir, "kline_responses"))
+
+
+def watchlist_coverage(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The age of each watchlist coin's newest usable chart at ``as_of`` (default: the newest fetch)."""
+    responses = load(spark, tables_dir, "chart_responses")
+    end = as_of if as_of is not None else responses.agg(F.max("fetched_at")).scalar()
+    return charts.coverage(watchlist(spark, tables_dir), responses, end)
+
+
+def listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which assets became tradable or stopped being so from one exchange listing to the next."""
+    return universe.listing_changes(load(spark, tables_dir, "exchange_listings"))
+
+
 def daily_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily standard deviation of one-minute log returns per pair."""
     return candles.daily_volatility(_all_candles(spark, tables_dir))
@@ -115,17 +131,24 @@ def fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def candle_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per universe ticker, the change from its newest parseable candle response."""
     uni = universe.candle_universe(load(spark, tables_dir, "exchange_listings"))
-    pairs = checked_broadcast(uni.select(F.col("base_asset").alias("id"),
-                                         F.concat(F.col("base_asset"), F.lit("USDT")).alias("pair")))
+    pairs = uni.select(F.col("base_asset").alias("id"),
+                                         F.concat(F.col("base_asset"), F.lit("USDT")).alias("pair"))
     dec = candles.decode_klines(load(spark, tables_dir, "kline_responses").select("pair", "fetched_at", "body"))
     usable = dec.where(F.col("klines").isNotNull()).join(pairs, "pair", "inner")
     newest = usable.groupBy("id").agg(F.max_by("klines", "fetched_at").alias("klines"))
     return newest.select("id", candles.response_change(F.col("klines")).alias("change"))
 
 
+def _computed(spark: SparkSession, changes: DataFrame, job: str) -> DataFrame:
+    """``changes`` written once and read back, so publishing and returning them decode nothing twice."""
+    path = os.path.join(run_dir(spark, job), "changes")
+    changes.write.parquet(path)
+    return spark.read.schema(changes.schema).parquet(path)
+
+
 def candle_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candle changes per listed asset, published as flat change messages."""
-    changes = candle_changes(spark, tables_dir)
+    changes = _computed(spark, candle_changes(spark, tables_dir), "candle_change_job")
     out = os.path.join(run_dir(spark, "candle_change_job"), "messages")
     publish.publish_json(changes.where(F.col("change").isNotNull()),
                          F.struct("id", "change"), out, key=F.col("id"))
@@ -134,7 +157,7 @@ def candle_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def horizon_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per watchlist coin, the three changes from its newest chart with a prices array."""
-    wl = checked_broadcast(universe.watchlist(load(spark, tables_dir, "coins")).select("id"))
+    wl = universe.watchlist(load(spark, tables_dir, "coins")).select("id")
     dec = charts.decode_prices(load(spark, tables_dir, "chart_responses").select("id", "fetched_at", "body"))
     usable = dec.where(F.col("prices").isNotNull()).join(wl, "id", "inner")
     newest = usable.groupBy("id").agg(F.max_by("prices", "fetched_at").alias("prices"))
@@ -144,7 +167,7 @@ def horizon_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def horizon_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Horizon changes per watchlist coin, published as nested change messages."""
-    changes = horizon_changes(spark, tables_dir)
+    changes = _computed(spark, horizon_changes(spark, tables_dir), "horizon_change_job")
     out = os.path.join(run_dir(spark, "horizon_change_job"), "messages")
     body = F.struct("id", F.struct("token", *schemas.HORIZONS).alias("change"))
     publish.publish_json(changes, body, out, key=F.col("id"))
@@ -157,11 +180,15 @@ def reconcile_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       load(spark, tables_dir, "exchange_listings"))
 
 
-def build_coin_list(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
-    """Write the top-n coin list as CSV with a header and return it as written."""
+def build_coin_list(spark: SparkSession, tables_dir: str, n: int = 100, path: str | None = None) -> DataFrame:
+    """Write the top-n coin list as CSV with a header and return it as written.
+
+    ``path`` (default: a fresh folder) is where the list lives; an earlier list there is replaced.
+    """
     coins = universe.build_coin_list(load(spark, tables_dir, "coins"), n)
-    path = os.path.join(run_dir(spark, "build_coin_list"), "coins_csv")
-    csv_files.write_csv(coins.coalesce(1), path)
+    mode = "overwrite" if path else "errorifexists"
+    path = path or os.path.join(run_dir(spark, "build_coin_list"), "coins_csv")
+    csv_files.write_csv(coins.coalesce(1), path, mode)
     return csv_files.read_csv(spark, path, coins.schema)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tickertide.functions.text import hashtags, lower_all
 from tickertide.functions.times import parse_iso_utc
 from tickertide.operators import charts, mentions, universe
-from tickertide.operators.dimensions import checked_broadcast
 from tickertide.operators.tiles import to_payload
 from tickertide.plans.common import distinct_tweet_texts, load, tweet_texts
 
@@ -155,7 +154,7 @@ def sentiment_vs_price_hourly(spark: SparkSession, tables_dir: str) -> DataFrame
     sentiment = hourly_mention_counts(spark, tables_dir)
     name_to_id = (coins.groupBy("name").agg(F.max_by("id", "pos").alias("id"))
                   .withColumnRenamed("name", "coin"))
-    sent = sentiment.join(checked_broadcast(name_to_id), "coin", "inner")
+    sent = sentiment.join(name_to_id, "coin", "inner")
     prices = charts.hourly_price_change(charts.explode_price_chart(load(spark, tables_dir, "chart_responses")))
     return (sent.join(prices, ["id", "hour"], "inner")
             .select("hour", "id", "mentions",
@@ -175,7 +174,7 @@ def sentiment_price_lead_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     sentiment = hourly_mention_counts(spark, tables_dir)
     name_to_id = (coins.groupBy("name").agg(F.max_by("id", "pos").alias("id"))
                   .withColumnRenamed("name", "coin"))
-    share = (sentiment.join(checked_broadcast(name_to_id), "coin", "inner")
+    share = (sentiment.join(name_to_id, "coin", "inner")
              .select("id", (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"),
                      (F.col("positive") / F.col("mentions")).alias("positive_share")))
     prices = charts.hourly_price_change(charts.explode_price_chart(load(spark, tables_dir, "chart_responses")))

@@ -76,10 +76,10 @@ def latest_archived_tweets(spark: SparkSession, tables_dir: str, n: int = 10) ->
                       "tweet_id", "time", "tweet_text")
 
 
-def replay_tweets_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backfill a topic folder from the archive: one JSON message per tweet, keyed by id."""
+def replay_tweets_to_topic(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
+    """Backfill a topic folder (default: a fresh one) from the archive: one JSON message per tweet, keyed by id."""
     archive = archive_tweets(spark, tables_dir)
-    dest = os.path.join(run_dir(spark, "replay_tweets_to_topic"), "topic")
+    dest = destination or os.path.join(run_dir(spark, "replay_tweets_to_topic"), "topic")
     publish.replay_csv(spark, archive, dest)
     return spark.read.parquet(dest)
 

@@ -83,30 +83,38 @@ def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corpus.train_test_split(complete_rows(spark, tables_dir))
 
 
-def trained_model(spark: SparkSession, tables_dir: str, path: str | None = None) -> tuple[PipelineModel, str]:
+def trained_model(spark: SparkSession, tables_dir: str, path: str | None = None,
+                  refit: bool = False) -> tuple[PipelineModel, str]:
     """Fit on the training part, save, and return the saved model as loaded back.
 
     The loaded model carries no training summary, so nothing of the training
     data travels with it into tasks. A model fitted earlier in this session
-    for the same tables is reused.
+    for the same tables is reused unless ``refit`` is set. An earlier model at ``path``
+    is replaced.
     """
     key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir) if "://" not in tables_dir else tables_dir)
     with _lock:
-        if path is None and key in _models:
+        if path is None and key in _models and not refit:
             return sentiment.load_model(_models[key]), _models[key]
         train = _split(spark, tables_dir).where(F.col("part") == "train").select("line_no", "text", "sentiment")
         model = sentiment.fit_sentiment(train)
         target = path or os.path.join(run_dir(spark, "sentiment_model"), "model")
-        sentiment.save_model(model, target)
+        sentiment.save_model(model, target, replace=path is not None)
         if path is None:
             _models[key] = target
         return sentiment.load_model(target), target
 
 
-def train_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit and save the classifier; report row counts and vocabulary size."""
+def train_sentiment_model(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Fit and save the classifier, list its held-out predictions, report row counts and vocabulary size.
+
+    The model is always fitted anew and saved at ``path`` (default: a fresh folder), replacing
+    an earlier one. The predictions for the held-out rows are written beside it, as
+    ``<path>_holdout``.
+    """
     split = _split(spark, tables_dir)
-    model, _ = trained_model(spark, tables_dir)
+    model, saved = trained_model(spark, tables_dir, path, refit=True)
+    _holdout(spark, tables_dir, model).write.mode("overwrite").parquet(f"{saved}_holdout")
     vocab = sentiment.vocabulary_size(model)
     return split.agg(F.count("*").alias("complete_rows"),
                      F.count_if(F.col("part") == "train").alias("train_rows"),
@@ -116,7 +124,10 @@ def train_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out rows with their true label and the saved model's decoded prediction."""
-    model, _ = trained_model(spark, tables_dir)
+    return _holdout(spark, tables_dir, trained_model(spark, tables_dir)[0])
+
+
+def _holdout(spark: SparkSession, tables_dir: str, model: PipelineModel) -> DataFrame:
     test = _split(spark, tables_dir).where(F.col("part") == "test").select("line_no", "text", "sentiment")
     scored = sentiment.score(model, test.select("line_no", "text", F.col("sentiment").alias("_label")))
     return scored.select("line_no", "text", F.col("_label").cast("double").alias("label"), "prediction")
@@ -145,10 +156,10 @@ def score_corpus_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment.score(model, counted.select("line_no", "text"))
 
 
-def export_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write text and prediction as CSV with a header; return the file read back."""
+def export_predictions(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write text and prediction as CSV with a header to ``path`` (default: a fresh folder); return it read back."""
     scored = score_corpus_batch(spark, tables_dir).select("text", "prediction")
-    path = os.path.join(run_dir(spark, "export_predictions"), "predictions_csv")
+    path = path or os.path.join(run_dir(spark, "export_predictions"), "predictions_csv")
     csv_files.write_csv(scored, path)
     return csv_files.read_csv(spark, path, scored.schema)
 

@@ -15,31 +15,30 @@ MESSAGE = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
-# Tweet payload. String fields take numbers as their literal text, which is
-# how a numeric tweet_id becomes '7'.
+# Tweet payload. Fields whose JSON type matters are read as VARIANT.
 TWEET = T.StructType([
-    T.StructField("tweet_id", T.StringType()),
-    T.StructField("time", T.StringType()),
-    T.StructField("tweet_text", T.StringType()),
+    T.StructField("tweet_id", T.VariantType()),
+    T.StructField("time", T.VariantType()),
+    T.StructField("tweet_text", T.VariantType()),
 ])
 
 # Flat change payload: a ticker and a scalar change, kept as text and parsed
 # to a double afterwards.
 FLAT_CHANGE = T.StructType([
-    T.StructField("id", T.StringType()),
+    T.StructField("id", T.VariantType()),
     T.StructField("change", T.StringType()),
 ])
 
 HORIZONS = ("change_percent_five_min", "change_percent_fifteen_min", "change_percent_one_hour")
 
 NESTED_CHANGE_BODY = T.StructType(
-    [T.StructField("token", T.StringType())]
+    [T.StructField("token", T.VariantType())]
     + [T.StructField(h, T.DoubleType()) for h in HORIZONS])
 
 # Nested change payload: a coin slug and an object of three horizons. A
 # scalar in place of the object decodes to a null struct.
 NESTED_CHANGE = T.StructType([
-    T.StructField("id", T.StringType()),
+    T.StructField("id", T.VariantType()),
     T.StructField("change", NESTED_CHANGE_BODY),
 ])
 
@@ -48,7 +47,7 @@ KLINES = T.ArrayType(T.ArrayType(T.StringType()))
 
 # Market chart response body; only the price pairs are read.
 PRICE_CHART = T.StructType([
-    T.StructField("prices", T.ArrayType(T.ArrayType(T.StringType()))),
+    T.StructField("prices", T.ArrayType(T.ArrayType(T.VariantType()))),
 ])
 
 # Exchange listing response body.

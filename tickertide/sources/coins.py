@@ -6,25 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COIN_CSV = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("symbol", T.StringType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("market_cap_rank", T.IntegerType()),
-])
+from tickertide.sources import csv_files
 
 
 def load_coins(spark: SparkSession, path: str) -> DataFrame:
-    """Read a coin list CSV with a header into the coin dimension with a ``pos`` column.
+    """Read a coin list, one CSV file with a header, into the coin dimension.
 
-    A file with a ``pos`` column keeps it; otherwise file order is not
-    something Spark preserves, so ``pos`` is taken as market_cap_rank - 1.
+    ``pos`` is each record's place in the file, from 0. A file with line breaks inside quotes
+    is read as one split, so rows are numbered in file order. A rank that is no number is null.
     """
-    header = spark.read.option("header", "true").csv(path).columns
-    if "pos" in header:
-        schema = T.StructType([T.StructField("pos", T.IntegerType())] + COIN_CSV.fields)
-        df = spark.read.option("header", "true").schema(schema).csv(path)
-    else:
-        df = (spark.read.option("header", "true").schema(COIN_CSV).csv(path)
-              .withColumn("pos", (F.col("market_cap_rank") - 1).cast("int")))
-    return df.select("pos", "id", "symbol", "name", "market_cap_rank")
+    fields = [T.StructField(name, T.StringType()) for name in ("id", "symbol", "name", "market_cap_rank")]
+    return csv_files.read_csv(spark, path, T.StructType(fields)).select(
+        F.monotonically_increasing_id().cast("int").alias("pos"), "id", "symbol", "name",
+        F.col("market_cap_rank").try_cast("int").alias("market_cap_rank"))

@@ -37,20 +37,31 @@ READ_OPTIONS = {
 }
 
 
+def escape_null_text(df: DataFrame) -> DataFrame:
+    """Keep a text that looks like the null token apart from null, by one more backslash."""
+    return df.select(*[F.regexp_replace(f.name, r"^(\\+N)\z", r"\\$1").alias(f.name)
+                       if isinstance(f.dataType, StringType) else F.col(f.name) for f in df.schema.fields])
+
+
+def _unescape_null_text(df: DataFrame) -> DataFrame:
+    return df.select(*[F.regexp_replace(f.name, r"^\\(\\+N)\z", "$1").alias(f.name)
+                       if isinstance(f.dataType, StringType) else F.col(f.name) for f in df.schema.fields])
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV files with a header under ``path``.
 
     By default an existing ``path`` is an error; pass ``mode='overwrite'``
     only for a folder the caller owns and means to replace.
     """
-    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+    escape_null_text(df).write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read CSV written by ``write_csv``; types are inferred only when no schema is given."""
     reader = spark.read.options(**READ_OPTIONS)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    return reader.csv(path)
+    return _unescape_null_text(reader.csv(path))
 
 
 def read_latin1_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

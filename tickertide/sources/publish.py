@@ -10,9 +10,9 @@ from tickertide.sources import csv_files
 
 
 def as_messages(df: DataFrame, body: Column, key: Column | None = None) -> DataFrame:
-    """key BINARY (UTF-8, or null) and value STRING (one JSON object) per row."""
+    """key BINARY (UTF-8, or null) and value STRING (one JSON object, null fields included) per row."""
     k = key.cast("string").cast("binary") if key is not None else F.lit(None).cast("binary")
-    return df.select(k.alias("key"), F.to_json(body).alias("value"))
+    return df.select(k.alias("key"), F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
 
 
 def publish_json(df: DataFrame, body: Column, destination: str, key: Column | None = None,

@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 
 from tickertide import schemas
 from tickertide.operators import candles, charts, messages
-from tickertide.operators.dimensions import checked_broadcast
 from tickertide.operators.latest import ARRIVAL_ORDER, latest_by_key
 from tickertide.operators.tiles import market_tiles
 from tickertide.sources import publish
@@ -107,10 +106,11 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_live_candle_changes(responses: DataFrame, universe: DataFrame, table_path: str,
-                              messages_path: str, checkpoint: str, available_now: bool = True):
+                              messages_path: str, checkpoint: str, available_now: bool = True,
+                              trigger: str = "15 seconds"):
     """Per universe ticker, the change of its newest usable candle response."""
-    pairs = checked_broadcast(universe.select(F.col("base_asset").alias("id"),
-                                              F.concat(F.col("base_asset"), F.lit("USDT")).alias("pair")))
+    pairs = universe.select(F.col("base_asset").alias("id"),
+                             F.concat(F.col("base_asset"), F.lit("USDT")).alias("pair"))
     dec = candles.decode_klines(responses.select("pair", "fetched_at", "body"))
     rows = (dec.where(F.col("klines").isNotNull()).join(pairs, "pair", "inner")
             .select("id", candles.response_change(F.col("klines")).alias("change"), "fetched_at"))
@@ -122,13 +122,14 @@ def start_live_candle_changes(responses: DataFrame, universe: DataFrame, table_p
         body(changed.where(F.col("change").isNotNull()), batch_id)
     writer = rows.writeStream.outputMode("append").foreachBatch(
         _upsert_by_order(table, "id", ["fetched_at"], ["change"], publish_non_null))
-    return start(writer, checkpoint, available_now)
+    return start(writer, checkpoint, available_now, trigger)
 
 
 def start_live_horizon_changes(responses: DataFrame, watch: DataFrame, table_path: str,
-                               messages_path: str, checkpoint: str, available_now: bool = True):
+                               messages_path: str, checkpoint: str, available_now: bool = True,
+                               trigger: str = "60 seconds"):
     """Per watchlist coin, the three changes of its newest chart with a prices array."""
-    ids = checked_broadcast(watch.select("id"))
+    ids = watch.select("id")
     dec = charts.decode_prices(responses.select("id", "fetched_at", "body"))
     p = charts.numeric_prices(F.col("prices"))
     rows = (dec.where(F.col("prices").isNotNull()).join(ids, "id", "inner")
@@ -137,7 +138,7 @@ def start_live_horizon_changes(responses: DataFrame, watch: DataFrame, table_pat
     body = _publisher(messages_path, lambda: F.struct("id", F.struct("token", *schemas.HORIZONS).alias("change")))
     writer = rows.writeStream.outputMode("append").foreachBatch(
         _upsert_by_order(table, "id", ["fetched_at"], ["token", *schemas.HORIZONS], body))
-    return start(writer, checkpoint, available_now)
+    return start(writer, checkpoint, available_now, trigger)
 
 
 def read_table(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:

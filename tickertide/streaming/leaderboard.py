@@ -10,6 +10,8 @@ includes it.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,7 @@ COUNTS = T.StructType([
     T.StructField("negative", T.LongType()),
     T.StructField("max_event_time", T.TimestampType()),
 ])
+NEWEST = T.StructType([T.StructField("event_time", T.TimestampType())])
 BOARD = T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("window_end", T.TimestampType()),
@@ -73,8 +76,9 @@ class WindowCounts:
         """Store batch ``batch_id``'s counts; compact every ``compact_every`` batches."""
         self.deltas.write(counts.coalesce(1), batch_id)
         if batch_id > 0 and batch_id % self.compact_every == 0 and not self.compacted.has(batch_id):
+            # Sorted by window, so that a later read of a few windows skips the rest of the files.
             summed = _sum_counts(self.upto(batch_id))
-            self.compacted.write(summed.coalesce(1), batch_id)
+            self.compacted.write(summed.repartitionByRange("window_end").sortWithinPartitions("window_end"), batch_id)
 
     def upto(self, batch_id: int) -> DataFrame:
         """All counts up to and including batch ``batch_id``."""
@@ -102,16 +106,19 @@ def _sum_counts(counts: DataFrame) -> DataFrame:
 def start_live_leaderboard(scored: DataFrame, coins: DataFrame, counts_path: str, board_path: str,
                            checkpoint: str, size: str = "60 seconds", slide: str = "20 seconds",
                            delay_s: int = 60, k: int = 5, available_now: bool = True,
-                           compact_every: int = 50):
+                           compact_every: int = 50, trigger: str = "20 seconds"):
     """Rank the top ``k`` coins per sliding window as scored tweets arrive.
 
     Each micro-batch adds its per-(window, coin) counts; windows whose end
     the event-time watermark (newest event time minus ``delay_s``) has just
-    passed are ranked over all counts so far and emitted once.
+    passed are ranked over all counts so far and emitted once. A batch reads the
+    counts of those windows only. ``trigger`` is how often batches start on a
+    running stream.
     """
     spark = scored.sparkSession
     counts_table = WindowCounts(spark, counts_path, compact_every)
     board_table = VersionedTable(spark, board_path, BOARD)
+    newest_table = VersionedTable(spark, f"{counts_path}/newest", NEWEST)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         """Count the batch, then rank and emit the windows that have just become final."""
@@ -119,16 +126,22 @@ def start_live_leaderboard(scored: DataFrame, coins: DataFrame, counts_path: str
             counts_table.add(window_counts(batch, coins, size, slide), batch_id)
         if board_table.has(batch_id):
             return
-        everything = counts_table.upto(batch_id)
-        before = counts_table.upto(batch_id - 1)
-        wm_now = everything.agg(F.max("max_event_time")).scalar() - F.expr(f"INTERVAL {delay_s} SECONDS")
-        wm_before = before.agg(F.max("max_event_time")).scalar() - F.expr(f"INTERVAL {delay_s} SECONDS")
-        final_now = everything.where(F.col("window_end") <= wm_now)
-        newly_final = final_now.where(F.col("window_end") > F.coalesce(wm_before, F.lit("0001-01-01").cast("timestamp")))
-        board_table.write(rank_windows(newly_final, k).coalesce(1), batch_id)
+        # One row per batch: the newest event time seen up to it.
+        seen = newest_table.latest(before=batch_id)
+        own = counts_table.deltas.complete_between(batch_id - 1, batch_id).values()
+        batch_times = spark.read.schema(COUNTS).parquet(*own).select(F.col("max_event_time").alias("event_time"))
+        newest_table.write(seen.union(batch_times).agg(F.max("event_time").alias("event_time")).coalesce(1), batch_id)
+        late = timedelta(seconds=delay_s)
+        before, now = (t.first() for t in (seen, newest_table.latest(before=batch_id + 1)))
+        final = F.lit(False)
+        if now and now.event_time:
+            final = F.col("window_end") <= F.lit(now.event_time - late)
+            if before and before.event_time:
+                final = final & (F.col("window_end") > F.lit(before.event_time - late))
+        board_table.write(rank_windows(counts_table.upto(batch_id).where(final), k).coalesce(1), batch_id)
 
     writer = scored.writeStream.outputMode("append").foreachBatch(step)
-    return start(writer, checkpoint, available_now)
+    return start(writer, checkpoint, available_now, trigger)
 
 
 def final_leaderboard(spark: SparkSession, counts_path: str, k: int = 5) -> DataFrame:

@@ -8,14 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickertide.sources.tables import read_table_stream
 from tickertide.sources.messages_source import read_messages
 
-# Redelivered copies of a message carry the same broker time. Deduplication
-# state older than this delay behind the newest broker time is dropped, and so
-# is a message whose broker time lags that far: set the delay above the most
-# a topic's broker times can run backwards (well under a second on the landed
-# topics).
-DEDUP_DELAY = "10 minutes"
-
-
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
           processing_time: str | None = None) -> StreamingQuery:
     """Start ``writer`` with a checkpoint: over the data available now, or on a trigger."""
@@ -35,10 +27,14 @@ def run(queries: list[StreamingQuery]) -> None:
             raise RuntimeError(str(q.exception()))
 
 
-def distinct_stream_messages(messages: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop redelivered copies of a message, even across micro-batches, with bounded state."""
-    return (messages.withWatermark("timestamp", delay)
-            .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
+def distinct_stream_messages(messages: DataFrame) -> DataFrame:
+    """Drop redelivered copies of a message, however late they or the first delivery arrive.
+
+    Every position seen is remembered: there is no time limit, so a lagging partition or a
+    backfill loses nothing. The positions (about 50 bytes each) are spread over the cluster
+    and kept on disk by the RocksDB state store that ``build_session`` sets.
+    """
+    return messages.dropDuplicates(["topic", "partition", "offset"])
 
 
 def table_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from tickertide.operators import mentions
 from tickertide.operators.messages import decode_tweets, quarantine_reason
 from tickertide.sources import csv_files
 from tickertide.sources.snapshots import VersionedTable
-from tickertide.streaming.runner import DEDUP_DELAY, distinct_stream_messages, start
+from tickertide.streaming.runner import distinct_stream_messages, start
 
 SCORED_COLUMNS = ["partition", "offset", "tweet_id", "time", "text", "prediction"]
 ARCHIVE_SCHEMA = schemas.ARCHIVED_TWEET
@@ -26,19 +26,19 @@ COUNTS_SCHEMA = T.StructType([
 
 def start_scoring(messages: DataFrame, model_path: str, scored_path: str, rejected_path: str,
                   checkpoint_dir: str, available_now: bool = True, sink_format: str = "parquet",
-                  sink_options: dict[str, str] | None = None, dedup_delay: str = DEDUP_DELAY) -> list:
+                  sink_options: dict[str, str] | None = None) -> list:
     """Score tweets with text into an append-only table; set the others aside.
 
     The saved model is loaded from ``model_path``. Two file-sink queries share
     the decoding: scored rows and rejected rows (with the reason). Each has its
     own checkpoint, so both are exactly once. The store is partitioned by the
-    UTC day of the broker time, so retention and time-range reads skip whole
+    UTC day of the broker time, so time-range reads skip whole
     days. ``sink_format`` and ``sink_options`` point the scored rows at
     another streaming sink (a document store's connector, for instance);
     ``scored_path`` is then passed as its ``path`` option only for file formats.
     """
     model = sentiment.load_model(model_path)
-    decoded = decode_tweets(distinct_stream_messages(messages, dedup_delay))
+    decoded = decode_tweets(distinct_stream_messages(messages))
     scoreable = (decoded.where(F.col("tweet_text").isNotNull())
                  .select("partition", "offset", "tweet_id", "time", F.col("tweet_text").alias("text"),
                          F.to_date("broker_time").alias("day")))
@@ -55,10 +55,10 @@ def start_scoring(messages: DataFrame, model_path: str, scored_path: str, reject
 
 
 def start_archive(messages: DataFrame, archive_path: str, checkpoint_dir: str,
-                  available_now: bool = True, trigger: str = "20 seconds", dedup_delay: str = DEDUP_DELAY):
+                  available_now: bool = True, trigger: str = "20 seconds"):
     """Append every parsed tweet message (bad JSON included) to CSV files with a header."""
-    rows = decode_tweets(distinct_stream_messages(messages, dedup_delay)).select(
-        "partition", "offset", "tweet_id", "time", "tweet_text")
+    rows = csv_files.escape_null_text(decode_tweets(distinct_stream_messages(messages)).select(
+        "partition", "offset", "tweet_id", "time", "tweet_text"))
     writer = (rows.writeStream.format("csv").options(**csv_files.WRITE_OPTIONS)
               .option("path", archive_path).outputMode("append"))
     return start(writer, checkpoint_dir, available_now, None if available_now else trigger)
@@ -70,10 +70,10 @@ def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
 
 
 def start_running_counts(messages: DataFrame, coins: DataFrame, table_path: str, checkpoint_dir: str,
-                         available_now: bool = True, dedup_delay: str = DEDUP_DELAY):
+                         available_now: bool = True):
     """Running number of distinct messages mentioning each coin, upserted each micro-batch."""
     spark = messages.sparkSession
-    decoded = decode_tweets(distinct_stream_messages(messages, dedup_delay))
+    decoded = decode_tweets(distinct_stream_messages(messages))
     texts = decoded.where(F.col("tweet_text").isNotNull()).select(F.col("tweet_text").alias("text"))
     counts = mentions.coin_mentions(texts, coins).groupBy("coin").agg(F.count("*").alias("tweets"))
     table = VersionedTable(spark, table_path, COUNTS_SCHEMA)
