@@ -50,19 +50,19 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     columns of the added names are replaced.
 
     List entries are matched to distinct hosts, so a host with a third of all pages or a
-    top-level domain above most of them adds one row there; the times of its captures are
-    then looked up in that host's few intervals.
+    top-level domain above most of them adds one row there. Each host then carries its few
+    intervals to its captures, in one join that Spark may split wherever a host is frequent.
     """
     added = ("host", "blocked", "domain", "category", "listed_since")
     pages = captures.drop(*added).withColumn("host", host_of(F.col("url")))
-    asked = pages.where("host is not null and fetched_at is not null").select("host", "fetched_at").distinct()
-    listed_hosts = asked.select("host").distinct() \
+    listed_hosts = pages.select("host").where("host is not null").distinct() \
         .withColumn("domain", F.explode(domains_of(F.col("host")))) \
-        .join(entry_intervals(entries), "domain")
-    found = asked.join(listed_hosts, "host") \
-        .where("since <= fetched_at and (until is null or fetched_at < until)") \
-        .groupBy("host", "fetched_at") \
-        .agg(F.max(F.struct(F.length("domain").alias("n"), "domain", "category", "since")).alias("hit"))
-    return pages.join(found, ["host", "fetched_at"], "left") \
-        .select(*[c for c in pages.columns], F.col("hit").isNotNull().alias("blocked"), "hit.domain", "hit.category",
+        .join(entry_intervals(entries), "domain") \
+        .groupBy("host").agg(F.collect_list(
+            F.struct(F.length("domain").alias("n"), "domain", "category", "since", "until")).alias("intervals"))
+    at = F.col("fetched_at")
+    active = F.filter("intervals", lambda i: (i["since"] <= at) & (i["until"].isNull() | (at < i["until"])))
+    return pages.join(listed_hosts, "host", "left") \
+        .withColumn("hit", F.array_max(active)) \
+        .select(*pages.columns, F.col("hit").isNotNull().alias("blocked"), "hit.domain", "hit.category",
                 F.col("hit.since").alias("listed_since"))
