@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.feature import StopWordsRemover, Tokenizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SPLIT_SEED = 42
@@ -63,9 +63,9 @@ def term_document_frequency(counts: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(F.count("*").alias("docs"), F.sum("count").alias("occurrences"))
 
 
-def tf_idf(counts: DataFrame, doc_freq: DataFrame, n_docs: int) -> DataFrame:
+def tf_idf(counts: DataFrame, doc_freq: DataFrame, n_docs: int | Column) -> DataFrame:
     """count * ln((N + 1) / (docs + 1)) per (row, term), unnormalised."""
-    idf = F.ln(F.lit(n_docs + 1.0) / (F.col("docs") + F.lit(1.0)))
+    idf = F.ln((n_docs + F.lit(1.0)) / (F.col("docs") + F.lit(1.0)))
     return (counts.join(doc_freq.select("term", "docs"), "term", "inner")
             .select("line_no", "term", "count", idf.alias("idf"))
             .withColumn("weight", F.col("count") * F.col("idf")))

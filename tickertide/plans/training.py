@@ -74,7 +74,7 @@ def term_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tf_idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unnormalised TF-IDF per (row, term) with the smoothed logarithmic IDF."""
     rows = complete_rows(spark, tables_dir)
-    n = rows.count()
+    n = rows.agg(F.count("*")).scalar()
     counts = corpus.term_counts(corpus.tokenize(rows))
     return corpus.tf_idf(counts, corpus.term_document_frequency(counts), n)
 
