@@ -10,6 +10,8 @@ from tickertide.llm.words import word_count
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 SEED = 20
+# Draws tried for each source, of which the one nearest to its target is taken.
+DRAWS = 16
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
@@ -43,6 +45,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                          F.least("cap", F.coalesce(final["level"] * F.col("weight"), F.col("cap"))).alias("target"))
 
 
+def _draw(seed: Column) -> Column:
+    """A number from 0 to 1 that the document's id and ``seed`` decide."""
+    return F.pmod(F.xxhash64(F.col("doc_id"), seed.cast("long")), F.lit(1 << 40)) / F.lit(float(1 << 40))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS,
                 size: Column | None = None, seed: int = SEED) -> DataFrame:
     """How often the mix takes each document.
@@ -52,18 +59,29 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_repe
     ``target`` and ``copies``, replacing columns of these names. A source's rate is
     target / source size. Each of its documents is taken floor(rate) times, and once more
     when a hash of its id falls below the fraction, so reruns agree and rows repeated in
-    the input decide alike. Null texts have size 0; a null source is a source of its own;
+    the input decide alike. In a source of few or uneven documents one draw can stray far
+    from the target, so each source uses the best of ``DRAWS`` seeds. Null texts have size 0; a null source is a source of its own;
     sources without words get no copies; an empty table gives an empty result.
     """
     sized = docs.withColumn("size", word_count(F.col("text")) if size is None else size)
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
-                             weights, most_repeats).withColumnRenamed("source", "_source")
+                             weights, most_repeats) \
+        .withColumn("_rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)) \
+        .withColumnRenamed("source", "_source")
+    fraction = F.col("_rate") - F.floor("_rate")
+    same_source = F.col("source").eqNullSafe(F.col("_source"))
+
+    def miss(seed: int) -> Column:
+        taken = F.sum(F.when(_draw(F.lit(seed)) < fraction, F.col("size")).otherwise(0))
+        return F.struct(F.abs(taken - fraction * F.col("source_size")).alias("miss"), F.lit(seed).alias("seed"))
+
+    seeded = sized.select("doc_id", "source", "size").join(targets, same_source) \
+        .groupBy("_source", "source_size", "target", "_rate") \
+        .agg(F.array_min(F.array(*[miss(seed + i) for i in range(DRAWS)]))["seed"].alias("_seed"))
     kept = [c for c in sized.columns if c not in ("source_size", "target", "copies")]
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    return sized.select(*kept).join(targets, F.col("source").eqNullSafe(F.col("_source"))) \
-        .drop("_source") \
-        .withColumn("copies", F.floor(rate).cast("int") + (draw < rate - F.floor(rate)).cast("int"))
+    return sized.select(*kept).join(seeded, same_source) \
+        .withColumn("copies", F.floor("_rate").cast("int") + (_draw(F.col("_seed")) < fraction).cast("int")) \
+        .drop("_source", "_rate", "_seed")
 
 
 def expand_copies(mixed: DataFrame) -> DataFrame:
