@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 LABEL_COL = "sentiment"
 
 
-def sentiment_pipeline(text_col: str = "text", label_col: str = LABEL_COL) -> Pipeline:
+def sentiment_pipeline(text_col: str = "text", label_col: str = LABEL_COL, regularisation: float = 0.0) -> Pipeline:
     """Tokenizer, stop words, term counts, IDF, label index and logistic regression."""
     return Pipeline(stages=[
         Tokenizer(inputCol=text_col, outputCol="words"),
@@ -25,12 +25,12 @@ def sentiment_pipeline(text_col: str = "text", label_col: str = LABEL_COL) -> Pi
         IDF(inputCol="raw_features", outputCol="features"),
         StringIndexer(inputCol=label_col, outputCol="label"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
-                           regParam=0.0, threshold=0.5, predictionCol="label_prediction"),
+                           regParam=regularisation, threshold=0.5, predictionCol="label_prediction"),
     ])
 
 
 def fit_sentiment(train: DataFrame, text_col: str = "text", label_col: str = LABEL_COL,
-                  partitions: int | None = None) -> PipelineModel:
+                  partitions: int | None = None, regularisation: float = 0.0) -> PipelineModel:
     """Fit the pipeline and append the decoder from label index to the original label.
 
     The training rows are cached for the pipeline's several passes (vocabulary, IDF, labels
@@ -41,13 +41,47 @@ def fit_sentiment(train: DataFrame, text_col: str = "text", label_col: str = LAB
         train = train.coalesce(partitions)
     train = train.select(text_col, label_col).persist()
     try:
-        fitted = sentiment_pipeline(text_col, label_col).fit(train)
+        fitted = sentiment_pipeline(text_col, label_col, regularisation).fit(train)
     finally:
         train.unpersist()
-    indexer = fitted.stages[4]
-    decoder = IndexToString(inputCol="label_prediction", outputCol="predicted_label",
-                            labels=list(indexer.labels))
-    return PipelineModel(stages=list(fitted.stages) + [decoder])
+    return _decoding(fitted.stages)
+
+
+def _decoding(stages: list) -> PipelineModel:
+    """The fitted ``stages`` and one that turns the predicted label index into the corpus's label."""
+    decoder = IndexToString(inputCol="label_prediction", outputCol="predicted_label", labels=list(stages[4].labels))
+    return PipelineModel(stages=[*stages, decoder])
+
+
+def accuracy(model: PipelineModel, rows: DataFrame) -> float | None:
+    """The share of ``rows`` (text, sentiment) whose prediction equals the sentiment; None without rows."""
+    scored = score(model, rows.select("text", F.col(LABEL_COL).alias("_label")))
+    return scored.agg(F.avg((F.col("prediction") == F.col("_label")).cast("double"))).first()[0]
+
+
+def cross_validate(train: DataFrame, strengths: list[float], folds: int = 3, seed: int = 42,
+                   key: str = "line_no") -> list[float]:
+    """Mean accuracy over the folds for each regularisation strength.
+
+    A seeded hash of ``key`` puts every row into one fold. Vocabulary, term weights and labels
+    are learned once per fold, from the other folds alone, and shared by all strengths.
+    """
+    rows = train.withColumn("fold", F.pmod(F.xxhash64(F.lit("fold"), F.lit(seed), key), F.lit(folds)))
+    measured: list[list[float]] = [[] for _ in strengths]
+    for fold in range(folds):
+        rest, held = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
+        *features, classifier = sentiment_pipeline().getStages()
+        prepared = Pipeline(stages=features).fit(rest)
+        learned = prepared.transform(rest).select("features", "label").persist()
+        try:
+            for strength, found in zip(strengths, measured):
+                fitted = classifier.fit(learned, {classifier.regParam: strength})
+                share = accuracy(_decoding([*prepared.stages, fitted]), held)
+                if share is not None:
+                    found.append(share)
+        finally:
+            learned.unpersist()
+    return [sum(found) / len(found) for found in measured]
 
 
 def vocabulary_size(model: PipelineModel) -> int:

@@ -159,6 +159,27 @@ def daily_volatility(candles: DataFrame) -> DataFrame:
                  F.when(F.count("*") >= 2, F.stddev_samp("ret")).alias("volatility")))
 
 
+def return_correlation(candles: DataFrame) -> DataFrame:
+    """Pearson correlation of one-minute returns for every two pairs that share at least two minutes.
+
+    A minute's returns, one per pair, form one array, so candles are read and shuffled once;
+    its combinations go straight into partial sums and only those cross the network. Null
+    when the returns of either pair are all equal over the shared minutes.
+    """
+    minutes = (minute_returns(candles).groupBy("open_time")
+               .agg(F.collect_list(F.struct("pair", "ret")).alias("returns"))
+               .withColumn("a", F.explode("returns")))
+    both = minutes.select("a", F.explode(F.filter("returns", lambda b: b["pair"] > F.col("a.pair"))).alias("b"))
+    x, y = F.col("a.ret"), F.col("b.ret")
+    varied = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    measured = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return (both.groupBy(F.col("a.pair").alias("pair_a"), F.col("b.pair").alias("pair_b"))
+            .agg(F.count("*").alias("minutes"),
+                 F.when(varied & measured.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), measured)))
+                 .alias("correlation"))
+            .where("minutes >= 2"))
+
+
 def candle_gaps(candles: DataFrame) -> DataFrame:
     """Missing minutes between consecutive known candles of each pair."""
     times = F.transform("candles", lambda c: c["open_time"])

@@ -152,3 +152,19 @@ def coin_pairs(mentions: DataFrame, key: list[str]) -> DataFrame:
     return (pairs.select(F.explode("row_pairs").alias("p"))
             .groupBy(F.col("p.coin_a").alias("coin_a"), F.col("p.coin_b").alias("coin_b"))
             .agg(F.count("*").alias("tweets")))
+
+
+def trending(hourly: DataFrame, n: int = 5) -> DataFrame:
+    """Per hour, the n coins mentioned most above their own hourly average of the 24 hours before.
+
+    ``hourly`` has ``hour``, ``coin`` and ``mentions``; hours without a row count as none. Coins
+    at or below their average are left out, and ties go by name.
+    """
+    day_before = Window.partitionBy("coin").orderBy(F.unix_seconds("hour")).rangeBetween(-24 * 3600, -3600)
+    counted = hourly.select("hour", "coin", "mentions",
+                            F.coalesce(F.sum("mentions").over(day_before), F.lit(0)).alias("previous_day"))
+    above = F.col("mentions") * 24 - F.col("previous_day")
+    by_surplus = Window.partitionBy("hour").orderBy(above.desc(), "coin")
+    return (counted.where(above > 0).withColumn("rank", F.row_number().over(by_surplus)).where(F.col("rank") <= n)
+            .select("hour", "rank", "coin", "mentions", "previous_day",
+                    (F.col("mentions") - F.col("previous_day") / F.lit(24.0)).alias("surplus")))

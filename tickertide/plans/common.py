@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertide.operators.messages import decode_tweets, distinct_messages
-from tickertide.session import use_utc
+from tickertide.session import run_dir, use_utc
 from tickertide.sources.tables import read_table
 
 
@@ -26,3 +28,10 @@ def tweet_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_tweet_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``tweet_texts`` with redelivered copies collapsed."""
     return distinct_messages(tweet_texts(spark, tables_dir))
+
+
+def computed(result: DataFrame, job: str) -> DataFrame:
+    """``result`` written once to the shared folder and read back, for jobs that use it more than once."""
+    path = os.path.join(run_dir(result.sparkSession, job), "computed")
+    result.write.parquet(path)
+    return result.sparkSession.read.schema(result.schema).parquet(path)

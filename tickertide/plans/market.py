@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertide import schemas
-from tickertide.operators import candles, charts, universe
+from tickertide.operators import candles, charts, indicators, universe
 from tickertide.operators.tiles import market_tiles as tiles_from, percent_label, to_payload
-from tickertide.plans.common import load
+from tickertide.plans.common import computed, load
 from tickertide.plans.messages import latest_flat_changes, latest_nested_changes
 from tickertide.session import run_dir
 from tickertide.sources import csv_files
@@ -109,6 +109,16 @@ def daily_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
     return candles.daily_volatility(_all_candles(spark, tables_dir))
 
 
+def return_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely the one-minute returns of every two pairs move together, to find duplicates."""
+    return candles.return_correlation(_all_candles(spark, tables_dir))
+
+
+def technical_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """EMA, WMA and RSI at every one-minute close of each pair."""
+    return indicators.technical_indicators(candles.latest_candles(_all_candles(spark, tables_dir)))
+
+
 def candle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing one-minute candles between consecutive known candles."""
     return candles.candle_gaps(_all_candles(spark, tables_dir))
@@ -139,16 +149,9 @@ def candle_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return newest.select("id", candles.response_change(F.col("klines")).alias("change"))
 
 
-def _computed(spark: SparkSession, changes: DataFrame, job: str) -> DataFrame:
-    """``changes`` written once and read back, so publishing and returning them decode nothing twice."""
-    path = os.path.join(run_dir(spark, job), "changes")
-    changes.write.parquet(path)
-    return spark.read.schema(changes.schema).parquet(path)
-
-
 def candle_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candle changes per listed asset, published as flat change messages."""
-    changes = _computed(spark, candle_changes(spark, tables_dir), "candle_change_job")
+    changes = computed(candle_changes(spark, tables_dir), "candle_change_job")
     out = os.path.join(run_dir(spark, "candle_change_job"), "messages")
     publish.publish_json(changes.where(F.col("change").isNotNull()),
                          F.struct("id", "change"), out, key=F.col("id"))
@@ -167,7 +170,7 @@ def horizon_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def horizon_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Horizon changes per watchlist coin, published as nested change messages."""
-    changes = _computed(spark, horizon_changes(spark, tables_dir), "horizon_change_job")
+    changes = computed(horizon_changes(spark, tables_dir), "horizon_change_job")
     out = os.path.join(run_dir(spark, "horizon_change_job"), "messages")
     body = F.struct("id", F.struct("token", *schemas.HORIZONS).alias("change"))
     publish.publish_json(changes, body, out, key=F.col("id"))

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickertide.functions.text import hashtags, lower_all
 from tickertide.functions.times import parse_iso_utc
+from tickertide.models import price_direction
+from tickertide.models.sentiment import load_model, save_model
 from tickertide.operators import charts, mentions, universe
 from tickertide.operators.tiles import to_payload
-from tickertide.plans.common import distinct_tweet_texts, load, tweet_texts
+from tickertide.plans.common import computed, distinct_tweet_texts, load, tweet_texts
+from tickertide.session import run_dir
 
 MSG = ["partition", "offset"]
 
@@ -90,6 +95,11 @@ def hourly_mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "positive", "negative")
 
 
+def trending_coins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour, the five coins mentioned most above their own average of the day before."""
+    return mentions.trending(hourly_mention_counts(spark, tables_dir), 5)
+
+
 def daily_sentiment_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each coin's daily share of positive mentions."""
     m = _timed_mentions(spark, tables_dir).withColumn("day", F.to_date("ts"))
@@ -148,39 +158,79 @@ def resolve_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return universe.resolve_terms(tweet_texts(spark, tables_dir), load(spark, tables_dir, "coins"))
 
 
+def _hourly_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions and their positive share per coin id and hour."""
+    name_to_id = (load(spark, tables_dir, "coins").groupBy("name").agg(F.max_by("id", "pos").alias("id"))
+                  .withColumnRenamed("name", "coin"))
+    return (hourly_mention_counts(spark, tables_dir).join(name_to_id, "coin", "inner")
+            .select("id", "hour", "mentions", (F.col("positive") / F.col("mentions")).alias("positive_share")))
+
+
+def _one_hour_earlier(prices: DataFrame) -> DataFrame:
+    """Known price changes of each hour as ``next_change`` of the hour before."""
+    return (prices.where(F.col("price_change").isNotNull())
+            .select("id", (F.col("hour") - F.expr("INTERVAL 1 HOUR")).alias("hour"),
+                    F.col("price_change").alias("next_change")))
+
+
 def sentiment_vs_price_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per coin and hour: mentions and positive share beside the hourly price change."""
-    coins = load(spark, tables_dir, "coins")
-    sentiment = hourly_mention_counts(spark, tables_dir)
-    name_to_id = (coins.groupBy("name").agg(F.max_by("id", "pos").alias("id"))
-                  .withColumnRenamed("name", "coin"))
-    sent = sentiment.join(name_to_id, "coin", "inner")
     prices = charts.hourly_price_change(charts.explode_price_chart(load(spark, tables_dir, "chart_responses")))
-    return (sent.join(prices, ["id", "hour"], "inner")
-            .select("hour", "id", "mentions",
-                    (F.col("positive") / F.col("mentions")).alias("positive_share"),
-                    "samples", "price_change"))
+    return (_hourly_sentiment(spark, tables_dir).join(prices, ["id", "hour"], "inner")
+            .select("hour", "id", "mentions", "positive_share", "samples", "price_change"))
 
 
 def sentiment_price_lead_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per coin, how well an hour's positive share anticipates the next hour's price change.
 
     Pairs each (coin, hour) with tweet sentiment to the same coin's price
-    change one hour later (an equi-join on id and hour + 1 h) and reports the
+    change one hour later (an equi-join on id and hour) and reports the
     number of pairs and their Pearson correlation (null under two pairs or
     without variation).
     """
-    coins = load(spark, tables_dir, "coins")
-    sentiment = hourly_mention_counts(spark, tables_dir)
-    name_to_id = (coins.groupBy("name").agg(F.max_by("id", "pos").alias("id"))
-                  .withColumnRenamed("name", "coin"))
-    share = (sentiment.join(name_to_id, "coin", "inner")
-             .select("id", (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"),
-                     (F.col("positive") / F.col("mentions")).alias("positive_share")))
     prices = charts.hourly_price_change(charts.explode_price_chart(load(spark, tables_dir, "chart_responses")))
-    pairs = share.join(prices.where(F.col("price_change").isNotNull()), ["id", "hour"], "inner")
+    pairs = _hourly_sentiment(spark, tables_dir).join(_one_hour_earlier(prices), ["id", "hour"], "inner")
     return pairs.groupBy("id").agg(
         F.count("*").alias("pairs"),
         F.when(F.count("*") >= 2, F.try_divide(
-            F.covar_samp("positive_share", "price_change"),
-            F.stddev_samp("positive_share") * F.stddev_samp("price_change"))).alias("correlation"))
+            F.covar_samp("positive_share", "next_change"),
+            F.stddev_samp("positive_share") * F.stddev_samp("next_change"))).alias("correlation"))
+
+
+def price_direction_forecast(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Forecast for the latest fifth of all hours whether each coin's price rises in the next hour.
+
+    An example is a coin's hour with tweets and prices, followed by an hour with a price
+    change. The model learns from the earlier hours and is saved at ``path`` (default: a fresh
+    folder), replacing an earlier one. Nothing later than a forecast's hour enters it: its own
+    price change comes from charts fetched within the hour, and the outcomes to learn from are
+    those that charts showed by the end of the first forecast hour. If earlier hours exist but
+    none of their outcomes was known by then, the chance is one half; without earlier hours it
+    is null.
+    """
+    samples = computed(charts.explode_price_chart(load(spark, tables_dir, "chart_responses"))
+                       .select("id", "fetched_at", "ts", "price"), "price_direction_forecast")
+    an_hour = F.expr("INTERVAL 1 HOUR")
+    prices = charts.hourly_price_change(samples)
+    in_time = charts.hourly_price_change(samples.where(F.col("fetched_at") < F.date_trunc("hour", "ts") + an_hour))
+    examples = computed(
+        _hourly_sentiment(spark, tables_dir).join(prices.select("id", "hour"), ["id", "hour"])
+        .join(_one_hour_earlier(prices), ["id", "hour"])
+        .join(in_time.select("id", "hour", F.col("price_change").alias("known_change")), ["id", "hour"], "left"),
+        "price_direction_forecast")
+
+    hours = F.array_sort(F.collect_set("hour"))
+    first, start = examples.agg(F.min("hour"), F.get(hours, (F.size(hours) * 4 / 5).cast("int"))).first()
+    begin = F.lit(start).cast("timestamp")
+    tests = examples.where(F.col("hour") >= begin)
+    known = charts.hourly_price_change(samples.where(F.col("fetched_at") < begin + an_hour))
+    train = (examples.where(F.col("hour") < begin).drop("next_change").join(_one_hour_earlier(known), ["id", "hour"])
+             .withColumn("label", (F.col("next_change") > 0).cast("double")))
+    if train.isEmpty():
+        forecasts = tests.withColumn("probability", F.lit(None if first == start else 0.5).cast("double"))
+    else:
+        target = path or os.path.join(run_dir(spark, "price_direction_forecast"), "model")
+        save_model(price_direction.fit_direction(train), target, replace=path is not None)
+        forecasts = price_direction.forecast(load_model(target), tests)
+    return forecasts.select("hour", "id", (F.col("next_change") > 0).cast("int").alias("rise"), "probability",
+                            (F.col("probability") > 0.5).cast("int").alias("prediction"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickertide.models import sentiment
 from tickertide.operators import corpus, metrics
-from tickertide.plans.common import load
+from tickertide.plans.common import computed, load
 from tickertide.session import run_dir
 from tickertide.sources import csv_files
 
@@ -122,6 +122,26 @@ def train_sentiment_model(spark: SparkSession, tables_dir: str, path: str | None
                      F.lit(vocab).cast("bigint").alias("vocabulary_size"))
 
 
+def tune_sentiment_model(spark: SparkSession, tables_dir: str, path: str | None = None,
+                         strengths: tuple[float, ...] = (0.0, 0.001, 0.01, 0.1), folds: int = 3) -> DataFrame:
+    """Choose the classifier's regularisation by cross-validation, then fit, save and measure the best.
+
+    The greatest mean accuracy wins, the smaller strength on a tie. The chosen model is fitted
+    on the whole training part and saved at ``path`` (default: a fresh folder), replacing an
+    earlier one. Only its accuracy is measured on the held-out part.
+    """
+    rows = computed(_split(spark, tables_dir).select("line_no", "text", "sentiment", "part"), "tune_sentiment_model")
+    train, test = rows.where("part = 'train'"), rows.where("part = 'test'")
+    means = sentiment.cross_validate(train, list(strengths), folds)
+    best = max(zip(means, strengths), key=lambda found: (found[0], -found[1]))[1]
+    target = path or os.path.join(run_dir(spark, "tune_sentiment_model"), "model")
+    sentiment.save_model(sentiment.fit_sentiment(train, regularisation=best), target, replace=path is not None)
+    holdout = sentiment.accuracy(sentiment.load_model(target), test)
+    return spark.createDataFrame(
+        [(strength, mean, strength == best, holdout if strength == best else None) for strength, mean in zip(strengths, means)],
+        "regularisation double, mean_accuracy double, chosen boolean, holdout_accuracy double")
+
+
 def holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out rows with their true label and the saved model's decoded prediction."""
     return _holdout(spark, tables_dir, trained_model(spark, tables_dir)[0])
