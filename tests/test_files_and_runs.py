@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 
 from tickertide.operators.ordered import producer_runs
 from tickertide.operators.retention import expire, expired_flag
@@ -96,6 +97,22 @@ def test_command_line_writes_a_job_result(spark, tmp_path):
     assert spark.read.parquet(out).columns == ["rank", "coin", "positive", "negative", "total"]
 
 
+@pytest.mark.parametrize("name", ["load", "expire", "_split", "trained_model", "no_such_job"])
+def test_command_line_runs_jobs_only(name):
+    from tickertide.__main__ import find_job
+    with pytest.raises(SystemExit):
+        find_job(name)
+
+
+def test_jobs_count_what_they_reject(spark):
+    from tests.conftest import tables
+    from tickertide.operators.metrics import observations
+    from tickertide.plans import messages
+    valid = messages.valid_changes(spark, tables("sf0.001")).collect()
+    report = messages.change_rejection_report(spark, tables("sf0.001")).collect()
+    assert observations["valid_changes"].get["rejected"] == sum(r.messages for r in report) - len(valid) > 0
+
+
 def test_text_like_the_null_token_survives_csv(spark, tmp_path):
     from tickertide.sources import csv_files
     df = spark.createDataFrame([("\\N",), ("\\\\N",), (None,), ("N",), ("",), ("a\\N",)], "t string")

@@ -10,6 +10,7 @@ folder is an error); otherwise the first ``--show`` rows are printed.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from tickertide.plans import market, mentions, messages, streams, training
@@ -18,11 +19,13 @@ JOB_MODULES = (mentions, messages, market, training, streams)
 
 
 def find_job(name: str):
-    """The job function called ``name`` in the job modules."""
+    """The job called ``name``: a function of a job module from (spark, tables_dir) to a DataFrame."""
     for module in JOB_MODULES:
         fn = getattr(module, name, None)
-        if callable(fn) and not name.startswith("_"):
-            return fn
+        if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_"):
+            signature = inspect.signature(fn)
+            if list(signature.parameters)[:2] == ["spark", "tables_dir"] and signature.return_annotation == "DataFrame":
+                return fn
     raise SystemExit(f"unknown job: {name}")
 
 

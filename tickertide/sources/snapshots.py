@@ -77,7 +77,6 @@ class VersionedTable:
         """Whether ``version`` has a complete attempt."""
         return self._complete_attempt(f"{self.path}/v={version:012d}") is not None
 
-
     def write(self, df: DataFrame, version: int) -> bool:
         """Write ``df`` as ``version`` unless that version is already complete."""
         if self.has(version):

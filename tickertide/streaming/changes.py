@@ -49,14 +49,14 @@ def _upsert_by_order(table: VersionedTable, key: str, order: list[str], values:
         """Write batch ``batch_id``'s merged snapshot, unless it exists already."""
         if table.has(batch_id):
             return
-        rows = batch.persist()
+        cols = [f.name for f in table.schema.fields]
+        # One row per key is kept in memory, not the batch.
+        rows = latest_by_key(batch.select(*cols), key, order, values).select(*cols).persist()
         if rows.isEmpty():
             rows.unpersist()
             return
         previous = table.latest(before=batch_id)
-        cols = [f.name for f in table.schema.fields]
-        merged = latest_by_key(previous.unionByName(rows.select(*cols)), key, order, values).select(*cols)
-        merged = merged.coalesce(1).persist()
+        merged = latest_by_key(previous.unionByName(rows), key, order, values).select(*cols).persist()
         if on_change is not None:
             changed = merged.join(previous.select(key, *order), [key, *order], "left_anti")
             on_change(changed, batch_id)

@@ -10,6 +10,7 @@ includes it.
 
 from __future__ import annotations
 
+import sys
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,7 +75,7 @@ class WindowCounts:
 
     def add(self, counts: DataFrame, batch_id: int) -> None:
         """Store batch ``batch_id``'s counts; compact every ``compact_every`` batches."""
-        self.deltas.write(counts.coalesce(1), batch_id)
+        self.deltas.write(counts, batch_id)
         if batch_id > 0 and batch_id % self.compact_every == 0 and not self.compacted.has(batch_id):
             # Sorted by window, so that a later read of a few windows skips the rest of the files.
             summed = _sum_counts(self.upto(batch_id))
@@ -138,7 +139,7 @@ def start_live_leaderboard(scored: DataFrame, coins: DataFrame, counts_path: str
             final = F.col("window_end") <= F.lit(now.event_time - late)
             if before and before.event_time:
                 final = final & (F.col("window_end") > F.lit(before.event_time - late))
-        board_table.write(rank_windows(counts_table.upto(batch_id).where(final), k).coalesce(1), batch_id)
+        board_table.write(rank_windows(counts_table.upto(batch_id).where(final), k), batch_id)
 
     writer = scored.writeStream.outputMode("append").foreachBatch(step)
     return start(writer, checkpoint, available_now, trigger)
@@ -146,9 +147,9 @@ def start_live_leaderboard(scored: DataFrame, coins: DataFrame, counts_path: str
 
 def final_leaderboard(spark: SparkSession, counts_path: str, k: int = 5) -> DataFrame:
     """The ranking over every counted row, late ones included."""
-    deltas = VersionedTable(spark, f"{counts_path}/deltas", COUNTS).versions()
-    last = max(deltas) if deltas else -1
-    return rank_windows(WindowCounts(spark, counts_path).upto(last), k)
+    counts = WindowCounts(spark, counts_path)
+    newest = counts.deltas.newest_at_or_before(sys.maxsize)
+    return rank_windows(counts.upto(newest[0] if newest else -1), k)
 
 
 def emitted_windows(spark: SparkSession, board_path: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickertide.sources.tables import read_table_stream
 from tickertide.sources.messages_source import read_messages
 
+
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
           processing_time: str | None = None) -> StreamingQuery:
     """Start ``writer`` with a checkpoint: over the data available now, or on a trigger."""
