@@ -8,7 +8,7 @@ whatever the class balance was.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IDF, CountVectorizer, IndexToString, StopWordsRemover, StringIndexer, Tokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,12 +59,14 @@ def accuracy(model: PipelineModel, rows: DataFrame) -> float | None:
     return scored.agg(F.avg((F.col("prediction") == F.col("_label")).cast("double"))).first()[0]
 
 
-def cross_validate(train: DataFrame, strengths: list[float], folds: int = 3, seed: int = 42,
+def cross_validate(train: DataFrame, strengths: list[float], folder: str, folds: int = 3, seed: int = 42,
                    key: str = "line_no") -> list[float]:
     """Mean accuracy over the folds for each regularisation strength.
 
     A seeded hash of ``key`` puts every row into one fold. Vocabulary, term weights and labels
-    are learned once per fold, from the other folds alone, and shared by all strengths.
+    are learned once per fold, from the other folds alone, and shared by all strengths. Each
+    classifier is saved in ``folder``, new for this call, and loaded back to be measured: a
+    loaded one does not carry its training data into the tasks.
     """
     rows = train.withColumn("fold", F.pmod(F.xxhash64(F.lit("fold"), F.lit(seed), key), F.lit(folds)))
     measured: list[list[float]] = [[] for _ in strengths]
@@ -74,9 +76,10 @@ def cross_validate(train: DataFrame, strengths: list[float], folds: int = 3, see
         prepared = Pipeline(stages=features).fit(rest)
         learned = prepared.transform(rest).select("features", "label").persist()
         try:
-            for strength, found in zip(strengths, measured):
-                fitted = classifier.fit(learned, {classifier.regParam: strength})
-                share = accuracy(_decoding([*prepared.stages, fitted]), held)
+            for i, (strength, found) in enumerate(zip(strengths, measured)):
+                path = f"{folder}/{fold}_{i}"
+                classifier.fit(learned, {classifier.regParam: strength}).save(path)
+                share = accuracy(_decoding([*prepared.stages, LogisticRegressionModel.load(path)]), held)
                 if share is not None:
                     found.append(share)
         finally:

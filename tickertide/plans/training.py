@@ -132,7 +132,7 @@ def tune_sentiment_model(spark: SparkSession, tables_dir: str, path: str | None
     """
     rows = computed(_split(spark, tables_dir).select("line_no", "text", "sentiment", "part"), "tune_sentiment_model")
     train, test = rows.where("part = 'train'"), rows.where("part = 'test'")
-    means = sentiment.cross_validate(train, list(strengths), folds)
+    means = sentiment.cross_validate(train, list(strengths), run_dir(spark, "tune_sentiment_model"), folds)
     best = max(zip(means, strengths), key=lambda found: (found[0], -found[1]))[1]
     target = path or os.path.join(run_dir(spark, "tune_sentiment_model"), "model")
     sentiment.save_model(sentiment.fit_sentiment(train, regularisation=best), target, replace=path is not None)
