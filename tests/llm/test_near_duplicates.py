@@ -53,6 +53,20 @@ def test_large_groups_split_over_tasks_lose_no_link(spark, monkeypatch):
     assert [rows[i] for i in range(len(texts))] == groups_by_comparing_all(texts, 2)
 
 
+def test_texts_near_the_threshold_join_a_large_group(spark):
+    draw = random.Random(3)
+    base = [str(draw.random()) for _ in range(300)]
+
+    def edited(places):
+        return " ".join(str(draw.random()) if i in places else w for i, w in enumerate(base))
+
+    near = [edited({draw.randrange(300)}) for _ in range(400)]
+    edge = [edited({*range(at, at + 22)}) for at in (draw.randrange(5, 270) for _ in range(400))]
+    texts = [" ".join(base), *near, *edge]  # each of the last is 0.80 to 0.85 like the group, and less like the others
+    apart = [r.doc_id for r in search.near_duplicates(documents(spark, texts)).collect() if r.component_id != 0]
+    assert apart == []
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark, component_id="1")
     rows = search.near_duplicates(docs).collect()

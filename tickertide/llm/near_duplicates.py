@@ -88,15 +88,19 @@ def _connect(n: int, like: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarra
     return root
 
 
-def _tree_links(ids: np.ndarray, tokens: np.ndarray, least: int, depth: int = 1) -> Iterator[tuple[int, int]]:
-    """Links among a node's members whose sketches agree in ``least`` places or more, as (member, first member)."""
-    if len(ids) > SMALL_NODE and depth < DEPTH:
-        choose = np.random.default_rng([int(ids.min()) & (1 << 62) - 1, depth])
+def _tree_links(ids: np.ndarray, tokens: np.ndarray, least: int, path: tuple[int, ...]) -> Iterator[tuple[int, int]]:
+    """Links among a node's members whose sketches agree in ``least`` places or more, as (member, first member).
+
+    ``path`` is the node's number and the places branched on since. It seeds the next draw, so
+    a pair that parts on one path or in one tree has a new chance on every other.
+    """
+    if len(ids) > SMALL_NODE and len(path) < DEPTH:
+        choose = np.random.default_rng(path)
         for place in choose.choice(np.arange(TREES, SKETCH), 2, replace=False):  # a similar pair parts only if both differ
             order = tokens[:, place].argsort(kind="stable")
             for part in np.split(order, np.flatnonzero(np.diff(tokens[order, place])) + 1):
                 if len(part) > 1:
-                    yield from _tree_links(ids[part], tokens[part], least, depth + 1)
+                    yield from _tree_links(ids[part], tokens[part], least, (*path, int(place)))
         return
     root = _connect(len(ids), lambda i, others: (tokens[others] == tokens[i]).sum(axis=1) >= least)
     for i in np.flatnonzero(root != np.arange(len(ids))):
@@ -113,7 +117,7 @@ def _node_links(batches: Iterator[pd.DataFrame], least: int) -> Iterator[pd.Data
         ids, tokens = rows["doc_id"].to_numpy(), rows["sketch"].array
         for start, end in zip(starts[ends - starts > 1], ends[ends - starts > 1]):
             grid = np.frombuffer(b"".join(tokens[start:end]), np.uint8).reshape(-1, SKETCH)
-            found.update(_tree_links(ids[start:end], grid, least))
+            found.update(_tree_links(ids[start:end], grid, least, (int(node[start]) & (1 << 64) - 1,)))
         return pd.DataFrame(list(found), columns=["a", "b"], dtype="int64")
 
     rest = None
