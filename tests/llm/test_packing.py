@@ -5,7 +5,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from tests.conftest import tables
-from tests.llm.rows import odd_documents
+from tests.llm.rows import documents, odd_documents
 from tickertide.llm.packing import cut, pack_documents
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -38,6 +38,11 @@ def test_documents_come_back_and_padding_is_little(spark):
     assert check(docs.where("doc_id < 40"), 128) < 0.05
 
 
+def test_added_tokens_keep_their_id(spark):
+    # Made-up texts with the vocabulary's own end mark in them.
+    check(documents(spark, ["a <|endoftext|> b", "<|endoftext|>", "x  <|endoftext|><|endoftext|>\n\n y", "<|endoftext| >"]))
+
+
 def test_cut_covers_every_length():
     for length in range(1, 5000):
         assert sum(cut(length)) == length and min(cut(length)) > 0

@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,8 @@ MOST_PIECES = 256
 SPARE = 0.02
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+# Tokens of the vocabulary that no merging makes: the string is this id wherever it stands.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
 # How the vocabulary's texts are split before merging: contractions, letters, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 
@@ -33,7 +36,7 @@ def load_tokenizer(folder: str):
 
     with open(os.path.join(folder, RANK_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)
 
 
 def cut(length: int, capacity: int = CAPACITY) -> list[int]:
@@ -92,8 +95,8 @@ def pack_documents(docs: DataFrame, tokenizer_folder: str, capacity: int = CAPAC
     """Tokenize and pack all documents; one row per piece.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are left out. Each document is its
-    tokens and ``end_id``; a null or empty text is ``end_id`` alone, and strings that look
-    like control tokens are ordinary text. The result has ``doc_id``, ``start`` (tokens of the
+    tokens and ``end_id``; a null or empty text is ``end_id`` alone, and a string of
+    ``ADDED_TOKENS`` in the text is its one id. The result has ``doc_id``, ``start`` (tokens of the
     document before the piece), ``length``, ``tokens`` (little-endian unsigned 32-bit ids),
     ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. Repeated rows are packed as
     often as they are there. Ids follow from a task's number and its rows, so a task that is
@@ -103,7 +106,7 @@ def pack_documents(docs: DataFrame, tokenizer_folder: str, capacity: int = CAPAC
     columns = ["doc_id", "start", "length", "tokens", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = load_tokenizer(tokenizer_folder).encode_ordinary
+        encode = partial(load_tokenizer(tokenizer_folder).encode, allowed_special=set(ADDED_TOKENS))
         sequences = _Sequences(capacity, TaskContext.get().partitionId() << 33)
         for batch in batches:
             rows = [row for doc_id, text in zip(batch["doc_id"].array, batch["text"])
