@@ -50,3 +50,19 @@ def test_without_references_only_the_base_rules_hold(spark):
     docs = documents(spark, [PROSE, "| # " * 3 + " ".join(map(str, range(60)))], lang="'xx'")
     assert language_references(docs).count() == 0
     assert [r.quality.kept for r in judge_quality(docs).collect()] == [True, True]
+
+
+def test_clean_texts_of_any_language_stay(spark):
+    # Made-up prose of random words in other scripts, and junk under the same language.
+    draw = random.Random(5)
+
+    def prose(letters):
+        return " ".join("".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(120)) + "."
+
+    junk = " ".join(f"|{draw.randrange(10**6)}|#A=" for _ in range(120))
+    greek, russian = "αβγδεζηθικλμνοπρστυω", "абвгдежзиклмнопрстуя"
+    rows = [(prose(russian), "ru", True) for _ in range(30)] + [(junk, "ru", False), (junk, None, False), (prose(russian), None, True)]
+    rows += [(prose(greek), "el", True), (PROSE, "en", True), (junk, "en", False)]
+    docs = spark.createDataFrame(rows, "text string, lang string, good boolean")
+    assert {r.lang for r in language_references(docs).collect()} == {"ru", "en"}  # one Greek text is no measure
+    assert judge_quality(docs).where("quality.kept != good").count() == 0

@@ -2,7 +2,7 @@
 
 Two histograms describe a text: the classes of its characters, and how often the common
 words of four languages occur in it. Each is compared with the same histogram of whole
-languages by Jensen-Shannon distance. Prose of any topic stays near its language; text
+languages, as found in the documents, by Jensen-Shannon distance. Prose of any topic stays near its language; text
 that is mostly symbols, tables, capitals or code does not.
 """
 
@@ -44,6 +44,9 @@ LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 # A text speaks for its language if at least this share of its words is among the common ones.
 LEAST_COMMON = 0.1
+# Languages without a word list: the share of letters that an example needs, and the characters that make a reference.
+LEAST_LETTERS = 0.7
+LEAST_REFERENCE = 10_000
 # Below these lengths a histogram says too little, and the text is given the benefit of the doubt.
 LEAST_CHARACTERS = 100
 LEAST_WORDS_COMPARED = 50
@@ -140,19 +143,24 @@ def compare(rows: np.ndarray, references: list[np.ndarray], long_enough: np.ndar
 def language_references(docs: DataFrame) -> DataFrame:
     """Histograms of each language over the texts that ``docs`` gives it in ``lang``.
 
-    All texts are read; those with hardly any common words are no examples of a language and
-    are left out, so that junk, however much there is, does not become the measure.
+    All texts are read; junk, however much there is, must not become the measure. So texts of a
+    language in ``COMMON_WORDS`` with hardly any common words are left out, and texts of any
+    other language that are not mostly letters.
 
-    One row per language of ``COMMON_WORDS``: ``lang``, ``characters`` and ``words``. Each
-    task adds up its own texts, so one small row per task and language is shuffled. Rows
-    without text or with another language are not part of any reference.
+    One row per language: ``lang``, ``characters`` and ``words``. A language without a word list
+    needs ``LEAST_REFERENCE`` characters. Each task adds up its own texts, so one small row per
+    task and language is shuffled. Rows without text or language are not part of any reference.
     """
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, list[np.ndarray]] = {}
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
                 own = character_histogram(text), word_histogram(text)
-                if own[1][:-1].sum() < LEAST_COMMON * own[1].sum():
+                if lang in COMMON_WORDS:
+                    example = own[1][:-1].sum() >= LEAST_COMMON * own[1].sum()
+                else:
+                    example = own[0][[0, 5]].sum() >= LEAST_LETTERS * own[0].sum()
+                if not example:
                     continue
                 totals[lang] = [x + y for x, y in zip(totals[lang], own)] if lang in totals else list(own)
         yield pd.DataFrame([(lang, c.tolist(), w.tolist()) for lang, (c, w) in totals.items()],
@@ -161,35 +169,52 @@ def language_references(docs: DataFrame) -> DataFrame:
     def added(name: str, size: int):
         return F.array(*[F.sum(F.col(name)[i]) for i in range(size)]).alias(name)
 
-    return docs.select("lang", "text").where(F.col("lang").isin(*COMMON_WORDS) & F.col("text").isNotNull()) \
+    return docs.select("lang", "text").where("lang is not null and text is not null") \
         .mapInPandas(sums, "lang string, characters array<long>, words array<long>") \
-        .groupBy("lang").agg(added("characters", CLASSES), added("words", len(VOCABULARY) + 1))
+        .groupBy("lang").agg(added("characters", CLASSES), added("words", len(VOCABULARY) + 1)) \
+        .where(F.col("lang").isin(*COMMON_WORDS)
+               | (F.aggregate("characters", F.lit(0).cast("long"), lambda a, b: a + b) >= LEAST_REFERENCE))
 
 
 def judge_quality(docs: DataFrame, references: DataFrame | None = None) -> DataFrame:
     """Add ``quality``: the counts of ``text_counts``, ``base_failed``, both distances and ``kept``.
 
     A document fails the base rules with under ten words, or with over a fifth of its words
-    in repeated runs of five. Others are kept if both histograms lie near one of the
-    languages in ``references`` (default: made from ``docs`` themselves); texts too short for
-    a histogram skip that comparison, as do all where no reference exists. Null and blank
-    texts have no words and fail. A column ``quality`` is replaced.
+    in repeated runs of five. Others are kept if both histograms lie near a language in
+    ``references`` (default: made from ``docs`` themselves): their own by ``lang`` or one of
+    ``COMMON_WORDS``, and any where ``lang`` is null or missing. Texts too short for a histogram
+    skip that comparison, as do all whose language has no reference. Null and blank texts have
+    no words and fail. A column ``quality`` is replaced.
     """
-    # At most one row for each of the four languages.
-    known = (language_references(docs) if references is None else references).collect()
-    letters, vocabulary = [np.array(r.characters) for r in known], [np.array(r.words) for r in known]
+    # One small row for each language.
+    known = {r.lang: (np.array(r.characters), np.array(r.words))
+             for r in (language_references(docs) if references is None else references).collect()}
+
+    def measures(lang: str | None) -> list[tuple[np.ndarray, np.ndarray]]:
+        if lang is not None and lang not in known:
+            return []
+        return [own for name, own in known.items() if lang is None or name == lang or name in COMMON_WORDS]
 
     @F.pandas_udf(f"{COUNTS}, base_failed boolean, character_distance double, word_distance double, kept boolean")
-    def quality(texts: pd.Series) -> pd.DataFrame:
+    def quality(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
         out = pd.DataFrame([text_counts(t) for t in texts], columns=[c.split()[0] for c in COUNTS.split(", ")])
-        n = out["n_words"]
+        n = out["n_words"].to_numpy()
         out["base_failed"] = (n < LEAST_WORDS) | (100 * out["n_repeat_words"] > MOST_REPEATED_PERCENT * n)
         characters = np.array([character_histogram(t) for t in texts]).reshape(len(texts), -1)
         words = np.array([word_histogram(t) for t in texts]).reshape(len(texts), -1)
-        out["character_distance"], usual = compare(
-            characters, letters, characters.sum(axis=1) >= LEAST_CHARACTERS, *CHARACTERS_APART)
-        out["word_distance"], common = compare(words, vocabulary, n.to_numpy() >= LEAST_WORDS_COMPARED, *WORDS_APART)
-        out["kept"] = ~out["base_failed"] & usual & common
+        far, near = np.zeros((2, len(texts))), np.ones((2, len(texts)), bool)
+        groups: dict[str | None, list[int]] = {}
+        for i, lang in enumerate(langs):
+            groups.setdefault(lang if isinstance(lang, str) else None, []).append(i)
+        for lang, rows in groups.items():
+            usual = measures(lang)
+            far[0, rows], near[0, rows] = compare(
+                characters[rows], [u[0] for u in usual], characters[rows].sum(axis=1) >= LEAST_CHARACTERS, *CHARACTERS_APART)
+            far[1, rows], near[1, rows] = compare(
+                words[rows], [u[1] for u in usual], n[rows] >= LEAST_WORDS_COMPARED, *WORDS_APART)
+        out["character_distance"], out["word_distance"] = far
+        out["kept"] = ~out["base_failed"] & near.all(axis=0)
         return out
 
-    return docs.withColumn("quality", quality("text"))
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
+    return docs.withColumn("quality", quality("text", lang.cast("string")))
