@@ -15,6 +15,12 @@ PAGES = [
      f"{(WORDS * 2).strip()}\n\n{(WORDS * 2).strip()}"),
     ("<!-- <article>no</article> --><style>p{}</style><article><p>Cut off &am", "Cut off &am"),
     ("<article><p title='a > b'>5 < 6 and x</p></article></div></section>", "5 < 6 and x"),
+    # Wrappers around the whole page: a form, a layout element, and both around a text without an article element.
+    (f"<form id='f'><nav><a href=1>A</a></nav><article><h1>Title</h1>{f'<p>{WORDS}</p>' * 5}</article></form>",
+     "\n\n".join(["Title", *[TEXT] * 5])),
+    (f"<div class='content-sidebar-wrap'><main><p>{WORDS}</p></main><div class='sidebar'><p>{WORDS}</p></div></div>", TEXT),
+    (f"<form><div class='has-sidebar'><div><h1>A b c d e</h1><p>{WORDS * 2}</p><p>{WORDS * 2}</p></div>"
+     f"<div class='share'>{WORDS}</div></div></form>", f"A b c d e\n\n{(WORDS * 2).strip()}\n\n{(WORDS * 2).strip()}"),
     ("", ""), (None, ""), ("<nav>", ""), ("<article><!-- never closed <p>x</p>", ""),
 ]
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -24,7 +25,7 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
                    "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that hold something other than the page's main text.
-APART = frozenset("nav footer aside form menu dialog button select fieldset noscript".split())
+APART = frozenset("nav footer aside menu dialog button select fieldset noscript".split())
 APART_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|menu|nav\w*|"
     r"breadcrumbs?|sidebar|widget\w*|footer|comments?|respond|replies|related|share|social|newsletter|subscribe|"
@@ -41,12 +42,34 @@ MARKUP = re.compile(
 FEATURES = ("words", "linked", "words_before", "linked_before", "words_after", "linked_after", "apart", "article", "heading")
 
 
+def _mark_apart(blocks: list[dict], marks: list[list[int]], signs: dict[str, tuple[int, int]]) -> None:
+    """Set ``apart`` in the blocks of forms and named elements, unless such an element is a wrapper of the page.
+
+    Page-wide forms and layout elements such as "content-sidebar-wrap" hold the main text too.
+    They are told by two of these signs: the page's first article, its first h1, and over half
+    of its words outside links. A main element is enough alone. ``marks`` has the first block of
+    each element and the one behind it, ``signs`` the next block and element where a sign begins.
+    """
+    unlinked = [0.0, *accumulate(b["words"] * (1 - b["linked"]) for b in blocks)]
+    change = [0] * (len(blocks) + 1)
+    for i, (start, end) in enumerate(marks):
+        held = {name for name, (block, mark) in signs.items() if i < mark and block < end}
+        if "main" not in held and len(held) + (2 * (unlinked[end] - unlinked[start]) > unlinked[-1]) < 2:
+            change[start] += 1
+            change[end] -= 1
+    for block, depth in zip(blocks, accumulate(change)):
+        block["apart"] = block["apart"] or depth > 0
+
+
 def text_blocks(html: str | None) -> list[dict]:
     """The page's text blocks in order: ``text``, ``words``, ``linked`` (share of words in links), ``apart``,
     ``article``, ``heading`` and ``main`` (marked so by the author of a training example)."""
     blocks: list[dict] = []
     pieces: list[str] = []
     open_tags: list[tuple[str, bool, bool, bool]] = []  # tag, apart, in article, main
+    marks: list[list[int]] = []
+    open_marks: list[tuple[int, int]] = []  # place in open_tags, place in marks
+    signs: dict[str, tuple[int, int]] = {}
     counts: dict[str, int] = {}
     link_words, in_link, heading = 0, False, False
 
@@ -81,20 +104,31 @@ def text_blocks(html: str | None) -> list[dict]:
             continue
         if re.fullmatch("h[1-6]", name):
             heading = not tag[2]
+        apart = bool(open_tags) and open_tags[-1][1]
+        if name in ("main", "article", "h1") and not tag[2] and not apart:
+            signs.setdefault(name, (len(blocks), len(marks)))
         if tag[2]:
             while counts.get(name) and open_tags:
                 closed = open_tags.pop()[0]
                 counts[closed] -= 1
+                if open_marks and open_marks[-1][0] == len(open_tags):
+                    marks[open_marks.pop()[1]][1] = len(blocks)
                 if closed == name:
                     break
         elif name not in ("p", "li", "dt", "dd", "tr", "td", "th", "html", "body"):
             _, apart, article, main = open_tags[-1] if open_tags else ("", False, False, False)
             names = " ".join(filter(None, (v for m in NAMES.findall(tag[4]) for v in m)))
-            apart = apart or name in APART or bool(names and APART_NAME.search(names)) or name == "header" and not article
+            apart = apart or name in APART or name == "header" and not article
+            if not apart and (name == "form" or names and APART_NAME.search(names)):
+                open_marks.append((len(open_tags), len(marks)))
+                marks.append([len(blocks), -1])
             open_tags.append((name, apart, article or name in ("article", "main"), main or "data-main" in tag[4]))
             counts[name] = counts.get(name, 0) + 1
     pieces.append(html[at:])
     end_block()
+    for _, mark in open_marks:
+        marks[mark][1] = len(blocks)
+    _mark_apart(blocks, marks, signs)
     return blocks
 
 
