@@ -21,6 +21,13 @@ def test_links_equal_comparing_all_pairs(spark):
         assert [rows[i] for i in range(400)] == [(near[i].sum() - 1, group[i], group[i] == i) for i in range(400)]
 
 
+def test_copies_in_many_blocks(spark):
+    for copies, block in ((3, 1), (60, 7), (4000, 2048)):
+        frame = spark.range(copies).selectExpr("id as vec_id", "1 as label", "array(1.0f, 2.0f) as embedding")
+        found = near_vectors(frame, block=block).groupBy("n_links", "component_id").count().collect()
+        assert [tuple(r) for r in found] == [(copies - 1, 0, copies)]
+
+
 def test_odd_rows(spark):
     one = [1.0, 2.0]
     frame = spark.createDataFrame([

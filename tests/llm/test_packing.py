@@ -43,6 +43,10 @@ def test_added_tokens_keep_their_id(spark):
     check(documents(spark, ["a <|endoftext|> b", "<|endoftext|>", "x  <|endoftext|><|endoftext|>\n\n y", "<|endoftext| >"]))
 
 
+def test_very_long_runs_keep_their_ids(spark):
+    check(documents(spark, [" " * 1_000_000, "\n" * 1_000_000 + "end", " x" * 500_000]))
+
+
 def test_cut_covers_every_length():
     for length in range(1, 5000):
         assert sum(cut(length)) == length and min(cut(length)) > 0

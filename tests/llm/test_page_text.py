@@ -21,6 +21,13 @@ PAGES = [
     (f"<div class='content-sidebar-wrap'><main><p>{WORDS}</p></main><div class='sidebar'><p>{WORDS}</p></div></div>", TEXT),
     (f"<form><div class='has-sidebar'><div><h1>A b c d e</h1><p>{WORDS * 2}</p><p>{WORDS * 2}</p></div>"
      f"<div class='share'>{WORDS}</div></div></form>", f"A b c d e\n\n{(WORDS * 2).strip()}\n\n{(WORDS * 2).strip()}"),
+    # Slips in the markup: a stray apostrophe, an empty drawing, and names on elements without end tags.
+    (f"<article><h1>Title</h1><img alt=Joe's src=a.png><p>{WORDS}</p><p>It's here</p></article>", f"Title\n\n{TEXT}\n\nIt's here"),
+    (f"<article><h1>Title</h1><svg class='i'/><p>{WORDS}</p></article>", f"Title\n\n{TEXT}"),
+    (f"<article><p>{WORDS}<p class='advert'>{WORDS}<p>{WORDS}</article>", f"{TEXT}\n\n{TEXT}"),
+    (f"<article><p>{WORDS}</p><ul><li class='share'>{WORDS}<li>a b c d</ul><p>{WORDS}</p></article>", f"{TEXT}\n\na b c d\n\n{TEXT}"),
+    (f"<table><tr><td class='sidebar'><ul><li>{WORDS}</ul><td><h1>A b c</h1><p>{WORDS * 2}<p>{WORDS * 2}</table>",
+     f"A b c\n\n{(WORDS * 2).strip()}\n\n{(WORDS * 2).strip()}"),
     ("", ""), (None, ""), ("<nav>", ""), ("<article><!-- never closed <p>x</p>", ""),
 ]
 
@@ -40,5 +47,5 @@ def test_pages(spark, tree):
 
 
 def test_long_broken_pages_take_linear_time(tree):
-    for piece in ("<div>", "</p>", "<a href='", "<!--", "<", "&amp", "<script>", "x ", "<p class=\""):
+    for piece in ("<div>", "</p>", "<a href='", "<!--", "<", "&amp", "<script>", "x ", "<p class=\"", "<p>", "<td>", "<ul><li>", "<svg/>", "<a b='", "= '"):
         main_text(piece * 100_000, tree)

@@ -41,6 +41,26 @@ def test_spans_equal_a_plain_search_on_random_text():
         assert [s for s in private_spans(text, anchors) if s[0] in PATTERNS] == by_search(text)
 
 
+def test_long_numbers_and_logins():
+    # Made-up addresses, numbers and logins.
+    anchors = find_anchors()
+    zeros = "0" * 5000
+    assert private_spans(f"{zeros}1.2.3.4", anchors) == [("ip", 0, 5007)]
+    assert private_spans(f"{zeros}999.2.3.4 1.2.3.{'9' * 5000}", anchors) == []
+    login = f"http://{'u' * 500}:{'p' * 3000}@files.example.com/"
+    assert [s[0] for s in private_spans(login, anchors)] == ["login", "email"]
+    private_spans("://" * 300_000 + "a:" * 300_000, anchors)
+
+
+def test_international_account_numbers():
+    # Published examples of account numbers.
+    anchors = find_anchors()
+    for text, number in [("IBAN: GB82 WEST 1234 5698 7654 32 and", "GB82 WEST 1234 5698 7654 32"),
+                         ("IBAN is DE89370400440532013000.", "DE89370400440532013000"),
+                         ("iban NL91 ABNA 0417 1643 00 OR CASH", "NL91 ABNA 0417 1643 00")]:
+        assert [text[s:e] for kind, s, e in private_spans(text, anchors) if kind == "account"] == [number]
+
+
 def test_added_kinds_and_masking(spark):
     # Made-up addresses, numbers and logins.
     texts = ["Mail jo.doe@mail.example.com or +1 (555) 555-0100.",

@@ -30,7 +30,7 @@ def test_known_formats_equal_a_plain_search(spark):
 
 def test_window_entropy_equals_counting_each_window(spark):
     draw = random.Random(5)
-    values = ["".join(draw.choice("abcdef01") for _ in range(n)) for n in (1, 19, 20, 21, 45)] + ["a" * 30]
+    values = ["".join(draw.choice("abcdef01") for _ in range(n)) for n in (1, 19, 20, 21, 45, 100_000)] + ["a" * 30]
 
     def plain(v):
         windows = [collections.Counter(v[i:i + 20]) for i in range(len(v) - 19)]

@@ -20,6 +20,8 @@ from tickertide.llm.secret_scan import find_secrets
 from tickertide.llm.sharding import shuffle_into_shards
 from tickertide.llm.source_mix import mix_sources
 from tickertide.llm.text_quality import judge_quality
+from tickertide.llm.words import word_count
+from tickertide.plans.common import computed
 from tickertide.sources.tables import read_table
 
 SHARDS = 8
@@ -81,7 +83,10 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
-    return mix_sources(read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")) \
+    # The mix reads the sizes twice, so they are written once: texts are read and counted in one pass.
+    sizes = computed(read_table(spark, tables_dir, "documents")
+                     .select("doc_id", "source", word_count(F.col("text")).alias("size")), "source_mix")
+    return mix_sources(sizes, size=F.col("size")) \
         .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 

@@ -5,7 +5,8 @@ the set holds, for many random orders of all shingles, which of its own comes fi
 minwise token). Similar sets agree on most of these tokens. Each tree starts by branching
 all texts on one token of the sketch; a branch that is still large branches again on two
 others, and small nodes are compared exhaustively, sketch against sketch. Independent trees
-repeat this until a pair at the threshold is missed with a chance below one in 10,000.
+repeat this until a pair at the threshold is missed with a chance below one in 10,000, or below
+one in 1,000 where nodes are so large that they branch before a task takes them.
 
 Groups of texts that the sketches connect are then compared on their full sets, so no link
 rests on an estimate.

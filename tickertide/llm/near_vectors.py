@@ -60,23 +60,30 @@ def collisions(unit: np.ndarray, similarity: float, lines: int = LINES):
         yield start, counts
 
 
+def _merge(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
+    """Join the groups that the links between ``one`` and ``other`` connect; ``root`` has each member's first one."""
+    while True:
+        a, b = root[one], root[other]
+        apart = a != b
+        if not apart.any():
+            return
+        one, other = one[apart], other[apart]
+        np.minimum.at(root, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
 def _links(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
     """For each vector with links in the group: how many, and a member that leads to all that it reaches."""
     vectors = np.array(group["embedding"].tolist(), np.float64)
     unit = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     ids, side = group["vec_id"].to_numpy(), group["own"].to_numpy()
-    crossing = side.min() != side.max()
+    crossing = bool(group["crossing"].iloc[0])
     limit = least_collisions()
     number = np.zeros(len(ids), np.int64)
     root = np.arange(len(ids))
 
-    def top(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
     for start, counts in collisions(unit, similarity):
         one, other = np.nonzero(counts >= limit)
         one += start
@@ -86,11 +93,9 @@ def _links(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
             np.array_split(one, len(one) // 50_000 + 1), np.array_split(other, len(one) // 50_000 + 1))])
         one, other = one[near], other[near]
         number += np.bincount(one, minlength=len(ids)) + np.bincount(other, minlength=len(ids))
-        for a, b in zip(one, other):
-            a, b = top(a), top(b)
-            root[max(a, b)] = min(a, b)
+        _merge(root, one, other)
     linked = np.flatnonzero(number)
-    return pd.DataFrame({"a": ids[linked], "b": ids[[top(i) for i in linked]], "links": number[linked]})
+    return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]], "links": number[linked]})
 
 
 def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY, block: int = BLOCK) -> DataFrame:
@@ -118,7 +123,8 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY, block: int
     found = usable.join(sizes, ["label", "length"]) \
         .withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")) \
         .withColumn("pair", F.explode(meets)) \
-        .select("label", "length", "pair", "own", "vec_id", "embedding") \
+        .withColumn("crossing", F.floor(F.col("pair") / F.col("blocks")) != F.col("pair") % F.col("blocks")) \
+        .select("label", "length", "pair", "own", "crossing", "vec_id", "embedding") \
         .groupBy("label", "length", "pair") \
         .applyInPandas(lambda group: _links(group, similarity), "a long, b long, links long") \
         .checkpoint()

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -24,19 +24,34 @@ MOST_PIECES = 256
 SPARE = 0.02
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 # Tokens of the vocabulary that no merging makes: the string is this id wherever it stands.
 ADDED_TOKENS = {"<|endoftext|>": 50256}
 # How the vocabulary's texts are split before merging: contractions, letters, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 
 
-def load_tokenizer(folder: str):
-    """The byte-level vocabulary of 50,257 ids in ``folder``, read from its rank file."""
+def load_encoder(folder: str) -> Callable[[str], list[int]]:
+    """A function from text to ids by the byte-level vocabulary of 50,257 ids in ``folder``.
+
+    The fast encoder splits texts by a pattern whose search gives up on very long runs, such as a
+    million spaces. Such a text is encoded by the slower library, which gives the same ids.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(os.path.join(folder, RANK_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)
+    fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)
+    complete = cache(lambda: Tokenizer.from_file(os.path.join(folder, TOKENIZER_FILE)))
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special=set(ADDED_TOKENS))
+        except ValueError:
+            return complete().encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 def cut(length: int, capacity: int = CAPACITY) -> list[int]:
@@ -106,7 +121,7 @@ def pack_documents(docs: DataFrame, tokenizer_folder: str, capacity: int = CAPAC
     columns = ["doc_id", "start", "length", "tokens", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = partial(load_tokenizer(tokenizer_folder).encode, allowed_special=set(ADDED_TOKENS))
+        encode = load_encoder(tokenizer_folder)
         sequences = _Sequences(capacity, TaskContext.get().partitionId() << 33)
         for batch in batches:
             rows = [row for doc_id, text in zip(batch["doc_id"].array, batch["text"])

@@ -32,12 +32,17 @@ APART_NAME = re.compile(
     r"signup|login|search|pagination|pager|toolbar|masthead|copyright|legal|skip)(?:$|[\s_-])", re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 
+# Elements that end without a tag of their own: when one of these opens beside them, or the element around them ends.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
+            "tr": {"tr", "td", "th"}}
+
 # Comments and elements whose content is no text, declarations, and tags. A page may end inside any of them.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<(?:svg|math)\b[^>]*+(?<=/)>"
     r"|<(script|style|title|template|svg|iframe|object|textarea|math|audio|video|canvas)\b[^>]*+(?:>.*?(?:</\1\s*+>|\Z)|\Z)"
     r"|<[!?][^>]*+(?:>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+'|[\"'])*?)(?:>|\Z)", re.IGNORECASE | re.DOTALL)
+    r"|<(/?)([a-z][a-z0-9:-]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*?)(?:>|\Z)", re.IGNORECASE | re.DOTALL)
 
 FEATURES = ("words", "linked", "words_before", "linked_before", "words_after", "linked_after", "apart", "article", "heading")
 
@@ -83,6 +88,13 @@ def text_blocks(html: str | None) -> list[dict]:
         pieces.clear()
         link_words = 0
 
+    def close_last() -> str:
+        closed = open_tags.pop()[0]
+        counts[closed] -= 1
+        if open_marks and open_marks[-1][0] == len(open_tags):
+            marks[open_marks.pop()[1]][1] = len(blocks)
+        return closed
+
     at = 0
     html = html or ""
     for tag in MARKUP.finditer(html):
@@ -108,14 +120,11 @@ def text_blocks(html: str | None) -> list[dict]:
         if name in ("main", "article", "h1") and not tag[2] and not apart:
             signs.setdefault(name, (len(blocks), len(marks)))
         if tag[2]:
-            while counts.get(name) and open_tags:
-                closed = open_tags.pop()[0]
-                counts[closed] -= 1
-                if open_marks and open_marks[-1][0] == len(open_tags):
-                    marks[open_marks.pop()[1]][1] = len(blocks)
-                if closed == name:
-                    break
-        elif name not in ("p", "li", "dt", "dd", "tr", "td", "th", "html", "body"):
+            while counts.get(name) and close_last() != name:
+                pass
+        elif name not in ("html", "body"):
+            while open_tags and (open_tags[-1][0] == "p" or open_tags[-1][0] in ENDED_BY.get(name, ())):
+                close_last()
             _, apart, article, main = open_tags[-1] if open_tags else ("", False, False, False)
             names = " ".join(filter(None, (v for m in NAMES.findall(tag[4]) for v in m)))
             apart = apart or name in APART or name == "header" and not article

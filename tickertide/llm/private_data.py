@@ -28,9 +28,12 @@ NUMBER = re.compile(r"[0-9]++")
 IP = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-LOGIN = re.compile(r"://([^\s/?#@:\"'<>]{1,200}):([^\s/?#@\"'<>]{1,200})@[A-Za-z0-9.-]+")
-ACCOUNT = re.compile(r"(?:[ ]?(?:number|no\.?|nr\.?|id))?[ ]{0,3}[:#=]?[ ]{0,3}"
-                     r"([A-Za-z]{0,4}[0-9](?:[ -]?[A-Za-z]{0,4}[0-9]){4,33})(?![A-Za-z0-9])", re.IGNORECASE)
+LOGIN = re.compile(r"://[^\s/?#@:\"'<>]++:[^\s/?#@\"'<>]++@[A-Za-z0-9.-]+")
+# What may stand between such a word and the number.
+LEAD = re.compile(r"(?:[ ]?(?:number|no\.?|nr\.?|id))?[ ]{0,3}(?:[:#=]|is\b|was\b)?[ ]{0,3}", re.IGNORECASE)
+ACCOUNT = re.compile(r"[A-Za-z]{0,4}[0-9](?:[ -]?[A-Za-z]{0,4}[0-9]){4,33}(?![A-Za-z0-9])")
+# International account numbers: country, check digits, and up to 30 letters and digits in any groups.
+IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:[ -]?[A-Z0-9]){11,30}")
 
 
 def find_anchors():
@@ -58,6 +61,22 @@ def _digits(value: str) -> str:
     return "".join(NUMBER.findall(value))
 
 
+def iban_end(text: str, at: int) -> int | None:
+    """Where the international account number that starts at ``at`` ends, by its check digits, or None.
+
+    Capitals behind the number look like more of it, so shorter stretches are tried as well.
+    """
+    match = IBAN.match(text, at)
+    end = match.end() if match else at
+    while end - at >= 15:
+        signs = [c for c in text[at:end] if c not in " -"]
+        if not text[end:end + 1].isalnum() and text[end - 1] not in " -" and len(signs) >= 15 \
+                and int("".join(str(int(c, 36)) for c in signs[4:] + signs[:4])) % 97 == 1:
+            return end
+        end -= 1
+    return None
+
+
 def private_spans(text: str | None, anchors) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all personal data in ``text``, by start and then by ``KINDS``.
 
@@ -71,36 +90,41 @@ def private_spans(text: str | None, anchors) -> list[tuple[str, int, int]]:
     found = []
     past = dict.fromkeys(KINDS, 0)  # each kind goes on behind its last match
 
-    def take(kind: str, match: re.Match | None, group: int, good) -> None:
+    def take(kind: str, match: re.Match | None, good) -> None:
         if match:
             past[kind] = match.end()
-            if good(match[group]):
-                found.append((kind, *match.span(group)))
+            if good(match[0]):
+                found.append((kind, *match.span()))
 
     for last, (anchor, length) in anchors.iter(text):
         at = last + 1 - length
         if anchor == "digit":
             if at >= past["ip"]:
                 match = IP.match(text, at)
-                take("ip", match, 0, lambda v: all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in v.split(".")))
+                take("ip", match, lambda v: all(len(p) < 4 and int(p or 0) < 256 for p in (part.lstrip("0") for part in v.split("."))))
                 if not match:
                     past["ip"] = NUMBER.match(text, at).end()
             if at >= past["card"]:
-                take("card", CARD.match(text, at), 0,
+                take("card", CARD.match(text, at),
                      lambda v: 12 <= len(d := _digits(v)) <= 19 and passes_luhn(d))
         elif anchor == "@":
             start = at
             while start > past["email"] and text[start - 1] in LOCAL_PART:
                 start -= 1
             if start < at:
-                take("email", EMAIL.match(text, start), 0, lambda v: True)
+                take("email", EMAIL.match(text, start), lambda v: True)
         elif anchor == "+":
             if at >= past["phone"]:
-                take("phone", PHONE.match(text, at), 0, lambda v: 9 <= len(_digits(v)) <= 15)
+                take("phone", PHONE.match(text, at), lambda v: 9 <= len(_digits(v)) <= 15)
         elif anchor == "scheme":
-            take("login", LOGIN.match(text, at), 0, lambda v: True)
+            take("login", LOGIN.match(text, at), lambda v: True)
         elif at >= past["account"] and not (at and text[at - 1].isalnum()):
-            take("account", ACCOUNT.match(text, at + length), 1, lambda v: len(_digits(v)) >= 5)
+            start = LEAD.match(text, at + length).end()
+            if end := iban_end(text, start):
+                found.append(("account", start, end))
+                past["account"] = end
+            else:
+                take("account", ACCOUNT.match(text, start), lambda v: len(_digits(v)) >= 5)
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

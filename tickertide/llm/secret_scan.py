@@ -71,21 +71,23 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     """
     state = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"),
                      F.lit(float("inf")).alias("least"))
-
-    def code(at: Column) -> Column:
-        return F.ascii(F.substring(value, at, F.lit(1))) % 128
+    # The string is taken apart once; each step has the code that enters and the one that leaves. Nothing
+    # leaves at first: -1 until the window is full, -2 in the step that fills it.
+    codes = F.transform(F.split(value, ""), lambda c: F.ascii(c) % 128)
+    steps = F.zip_with(codes, F.slice(F.concat(F.array_repeat(F.lit(-1), window - 1), F.array(F.lit(-2)), codes), F.lit(1), F.size(codes)),
+                       lambda enters, leaves: F.struct(enters.alias("enters"), leaves.alias("leaves")))
 
     def step(s: Column, at: Column) -> Column:
-        enters, leaves = code(at), F.when(at > window, code(at - window)).otherwise(-1)
+        enters, leaves = at["enters"], at["leaves"]
         into = F.get(s["counts"], enters)
         out_of = F.when(leaves >= 0, F.get(s["counts"], leaves) + (enters == leaves).cast("int")).otherwise(0)
         total = s["sum"] + _weight(into + 1) - _weight(into) \
             + F.when(leaves >= 0, _weight(out_of - 1) - _weight(out_of)).otherwise(0.0)
         counts = F.transform(s["counts"], lambda n, i: n + (i == enters).cast("int") - (i == leaves).cast("int"))
         return F.struct(counts.alias("counts"), total.alias("sum"),
-                        F.when(at >= window, F.least(s["least"], total)).otherwise(s["least"]).alias("least"))
+                        F.when(leaves != -1, F.least(s["least"], total)).otherwise(s["least"]).alias("least"))
 
-    most = F.aggregate(F.sequence(F.lit(1), F.length(value)), state, step, lambda s: s["least"])
+    most = F.aggregate(steps, state, step, lambda s: s["least"])
     return F.when(F.length(value) >= window, F.log2(F.lit(float(window))) - most / window).otherwise(0.0)
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 
 def host_of(url: Column) -> Column:
-    """Lower-case host of a web address without user, port and closing dot; null if there is none."""
-    host = F.lower(F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:@\s]+)", 1))
-    return F.nullif(F.regexp_replace(host, r"\.+$", ""), F.lit(""))
+    """Lower-case host of a web address without user, port, closing dot and the brackets of IPv6; null if there is none."""
+    host = F.lower(F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#@\s]+\]|[^/?#:@\s]+)", 1))
+    return F.nullif(F.regexp_replace(host, r"^\[|\]$|\.+$", ""), F.lit(""))
 
 
 def domains_of(host: Column) -> Column:
@@ -32,7 +32,7 @@ def entry_intervals(entries: DataFrame) -> DataFrame:
     Of several entries for one domain at one time, listing wins over removal, then the
     category first by name. Entries without domain, time or ``listed`` say nothing.
     """
-    clean = entries.select(F.lower(F.btrim("domain", F.lit(" ."))).alias("domain"), "since", "listed", "category") \
+    clean = entries.select(F.lower(F.btrim("domain", F.lit(" .[]"))).alias("domain"), "since", "listed", "category") \
         .where("domain != '' and since is not null and listed is not null")
     one = clean.groupBy("domain", "since").agg(
         F.max("listed").alias("listed"), F.min(F.when(F.col("listed"), F.col("category"))).alias("category"))
