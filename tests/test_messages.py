@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tests.small import messages_df
-from tickertide.operators import messages
+from tickertide.operators import candles, charts, messages
 from tickertide.operators.latest import ARRIVAL_ORDER, latest_by_key
 
 
@@ -52,6 +52,12 @@ def test_nested_shapes(spark):
     assert rows["c"].change_percent_five_min == 2.5
     kinds = {r.id: r.shape for r in messages.classify_changes(df).collect()}
     assert kinds == {"a": "flat", "b": "nested", "c": "nested"}
+    df = messages_df(spark, ['{"id": "a", "change": {"token": 1, "token": 2}}', '{"id": "b", "change": "{}"}', '{"id": "c"}',
+                             '{"id": "d", "change": NaN}', '{"change": 1}', '{"id": "e", "change": null}', "[]",
+                             '{"id": "f", "change": true}', '{"id": "g", "change": "2e1"}'])
+    reasons = [r.reason for r in messages.change_reasons(df).orderBy("offset").collect()]
+    assert reasons == ["nested", "not_numeric", "no_change", "not_numeric", "no_id", "no_change", "bad_json", "not_numeric", "flat"]
+    assert [r.change_present for r in messages.parse_nested_changes(df).orderBy("offset").collect()] == [True] + [False] * 8
 
 
 def test_fill_missing_keeps_other_values(spark):
@@ -112,3 +118,27 @@ def test_change_ids_and_tokens_must_be_strings(spark):
         [(None, 1.0), ("a", None), ("b", None), (None, None)]
     nested = messages.parse_nested_changes(df).orderBy("offset").collect()
     assert nested[1].change_present and nested[1].token is None
+
+
+def test_text_behind_a_value_is_not_json(spark):
+    # Whole values, then the same with something behind them, also such that closes or continues the parser's array.
+    tails = ["", " \n", "] tail", "],[3", ",{}", "}", " x", ',{"end_of_text":1}]']
+    df = messages_df(spark, [b + t for t in tails for b in ('{"tweet_id":1,"tweet_text":"x"}', '{"id":"A","change":2}')])
+    assert [r.text for r in messages.parse_tweets(df).orderBy("offset").collect()] == ["x", None] * 2 + [None] * 12
+    assert [r.change for r in messages.parse_flat_changes(df).orderBy("offset").collect()] == [None, 2.0] * 2 + [None] * 12
+    assert messages.valid_nested_changes(messages.parse_nested_changes(df)).count() == 0
+    bodies = spark.createDataFrame([("AUSDT", "2024-01-01", '[[0,"1","2","0","1"]]' + t) for t in tails],
+                                   "pair string, fetched_at string, body string")
+    assert candles.explode_candles(bodies).count() == 2
+    bodies = spark.createDataFrame([("a", "2024-01-01", '{"prices":[[0,1.5]]}' + t) for t in tails],
+                                   "id string, fetched_at string, body string")
+    assert charts.explode_price_chart(bodies).count() == 2
+
+
+def test_filters_do_not_repeat_the_decoding(spark):
+    df = messages_df(spark, ['{"id":"A","change":2}'])
+    valid = messages.valid_flat_changes(messages.parse_flat_changes(df)).where("change > 1 and id != 'B'")
+    nested = messages.valid_nested_changes(messages.parse_nested_changes(df))
+    for frame in (valid, nested, messages.scoreable_tweets(df)):
+        plan = frame._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") == 1

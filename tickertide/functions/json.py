@@ -2,21 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def json_document(text: Column, schema: T.DataType) -> Column:
-    """``text`` as one JSON value of ``schema``; null when it is anything else.
+END = "end_of_text"
 
-    The parser stops at the end of the first value and ignores what follows, so the text is
-    read as the only element of an array. Text that is cut short, followed by more, empty,
-    in single quotes, or of another kind gives null. NaN and Infinity are accepted, as most
-    producers write them.
+
+def json_document(text: Column, schema: T.StructType | T.ArrayType) -> Column:
+    """``text`` as one JSON value of ``schema``, an object or an array of arrays; null when it is anything else.
+
+    The parser stops at the end of the first value and ignores what follows. So the text is read as
+    the first of two elements, and the second one holds a hash of the text. Only if it comes back as
+    the second was the text one whole value: text that is cut short, followed by more, empty, in single
+    quotes, or of another kind gives null. NaN and Infinity are accepted, as most producers write
+    them. Objects have a further field ``END``, which is null.
+    """
+    mark = F.xxhash64(text)
+    if isinstance(schema, T.StructType):
+        schema = T.StructType([*schema.fields, T.StructField(END, T.LongType())])
+        written = F.concat(F.lit(f'{{"{END}":'), mark, F.lit("}"))
+        found = lambda last: last[END]
+    else:
+        written = F.concat(F.lit('[["'), mark, F.lit('"]]'))
+        found = lambda last: F.get(F.get(last, F.lit(0)), F.lit(0)).try_cast("long")
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(","), written, F.lit("]")), T.ArrayType(schema),
+                         {"allowSingleQuotes": "false"})
+    # As the argument of a lambda, the parsed text has a name and is not parsed again for each use.
+    return F.get(F.transform(F.array(parsed), lambda p: F.when(
+        (F.size(p) == 2) & (found(F.get(p, F.lit(1))) == mark), F.get(p, F.lit(0)))), F.lit(0))
+
+
+def with_decoded(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add ``value`` as column ``name``, computed once for each row.
+
+    Spark moves a filter below the column that it tests by copying the column's expression into it,
+    and so would decode every text again for each condition. It does not move filters below a generator.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+    return rows.select(*[c for c in rows.columns if c != name], F.explode(F.array(value)).alias(name))
 
 
 def json_string(value: Column) -> Column:

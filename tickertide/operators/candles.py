@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertide import schemas
-from tickertide.functions.json import json_document
+from tickertide.functions.json import json_document, with_decoded
 from tickertide.functions.numbers import decimal_or_null, pct_change_scaled_first
 from tickertide.functions.times import time_of_millis
 
@@ -23,7 +23,7 @@ VOLUME, QUOTE_VOLUME, TRADES = 5, 7, 8
 
 def decode_klines(responses: DataFrame) -> DataFrame:
     """Add ``klines``: the body as an array of string arrays, null when it does not parse."""
-    return responses.withColumn("klines", json_document(F.col("body"), schemas.KLINES))
+    return with_decoded(responses, "klines", json_document(F.col("body"), schemas.KLINES))
 
 
 def _field(candle: Column, i: int) -> Column:

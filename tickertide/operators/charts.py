@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertide import schemas
-from tickertide.functions.json import json_document, json_number
+from tickertide.functions.json import json_document, json_number, with_decoded
 from tickertide.functions.numbers import decimal_or_null, pct_change_last_first
 from tickertide.functions.times import time_of_millis
 
@@ -22,7 +22,7 @@ def decode_prices(responses: DataFrame) -> DataFrame:
     Only JSON numbers count; strings and other values in a pair become null.
     """
     pairs = json_document(F.col("body"), schemas.PRICE_CHART)["prices"]
-    return responses.withColumn("prices", F.transform(pairs, lambda pair: F.transform(pair, json_number)))
+    return with_decoded(responses, "prices", F.transform(pairs, lambda pair: F.transform(pair, json_number)))
 
 
 def parse_price_chart(responses: DataFrame) -> DataFrame:

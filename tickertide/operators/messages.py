@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertide import schemas
-from tickertide.functions.json import json_document, json_number, json_string
+from tickertide.functions.json import json_document, json_number, json_string, with_decoded
 from tickertide.functions.numbers import decimal_or_null, finite_or_null
 from tickertide.functions.times import parse_iso_utc
 
@@ -46,9 +46,8 @@ def decode_tweets(messages: DataFrame) -> DataFrame:
     Position, broker time and the raw text are kept for later steps.
     """
     tweet_id = F.coalesce(json_string(F.col("j.tweet_id")), json_number(F.col("j.tweet_id")))
-    return (messages
-            .select("partition", "offset", F.col("timestamp").alias("broker_time"), _utf8(F.col("value")).alias("raw"))
-            .withColumn("j", json_document(F.col("raw"), schemas.TWEET))
+    raw = messages.select("partition", "offset", F.col("timestamp").alias("broker_time"), _utf8(F.col("value")).alias("raw"))
+    return (with_decoded(raw, "j", json_document(F.col("raw"), schemas.TWEET))
             .select("partition", "offset", "broker_time", "raw", tweet_id.alias("tweet_id"),
                     json_string(F.col("j.time")).alias("time"),
                     json_string(F.col("j.tweet_text")).alias("tweet_text"),
@@ -88,19 +87,17 @@ def scoreable_tweets(messages: DataFrame) -> DataFrame:
 
 def parse_flat_changes(messages: DataFrame) -> DataFrame:
     """Flat changes: the ticker and the change read as a finite number where it is one."""
-    j = json_document(_utf8(F.col("value")), schemas.FLAT_CHANGE)
-    return (messages
-            .select("partition", "offset", F.col("timestamp").alias("broker_time"), j.alias("j"))
+    return (with_decoded(messages, "j", json_document(_utf8(F.col("value")), schemas.FLAT_CHANGE))
+            .withColumnRenamed("timestamp", "broker_time")
             .select("partition", "offset", "broker_time", json_string(F.col("j.id")).alias("id"),
                     decimal_or_null(F.col("j.change")).alias("change")))
 
 
 def parse_nested_changes(messages: DataFrame) -> DataFrame:
     """Nested changes: the slug, whether change is an object, its token and horizons."""
-    j = json_document(_utf8(F.col("value")), schemas.NESTED_CHANGE)
     horizons = [finite_or_null(F.col(f"j.change.{h}")).alias(h) for h in schemas.HORIZONS]
-    return (messages
-            .select("partition", "offset", F.col("timestamp").alias("broker_time"), j.alias("j"))
+    return (with_decoded(messages, "j", json_document(_utf8(F.col("value")), schemas.NESTED_CHANGE))
+            .withColumnRenamed("timestamp", "broker_time")
             .select("partition", "offset", "broker_time", json_string(F.col("j.id")).alias("id"),
                     F.col("j.change").isNotNull().alias("change_present"),
                     json_string(F.col("j.change.token")).alias("token"), *horizons))
@@ -116,35 +113,40 @@ def valid_nested_changes(nested: DataFrame) -> DataFrame:
     return nested.where(F.col("id").isNotNull() & F.col("change_present"))
 
 
-def _both_shapes(messages: DataFrame) -> DataFrame:
-    """Each change message read as both shapes: ``f`` and ``n``, with the string ``id``."""
-    raw = _utf8(F.col("value"))
-    return (messages
-            .select("partition", "offset", F.col("timestamp").alias("broker_time"),
-                    json_document(raw, schemas.FLAT_CHANGE).alias("f"),
-                    json_document(raw, schemas.NESTED_CHANGE).alias("n"))
-            .withColumn("id", json_string(F.col("f.id"))))
+def _either_shape(messages: DataFrame) -> DataFrame:
+    """Each change message decoded once for both shapes: ``is_object``, ``id``, ``flat``, ``nested`` and ``has_change``.
+
+    ``flat`` and ``nested`` tell whether ``parse_flat_changes`` and ``parse_nested_changes`` find a change.
+    """
+    change = F.col("j.change")
+    # An object that names a field twice has no VARIANT, but is an object; only then, and without a change, is it read again.
+    repeated = json_document(_utf8(F.col("value")), schemas.NESTED_CHANGE)["change"].isNotNull()
+    nested = F.when(change.isNull(), repeated).otherwise(F.schema_of_variant(change).startswith("OBJECT"))
+    flat = decimal_or_null(F.coalesce(json_string(change), json_number(change))).isNotNull()
+    return (with_decoded(messages, "j", json_document(_utf8(F.col("value")), schemas.ANY_CHANGE))
+            .select("partition", "offset", F.col("timestamp").alias("broker_time"), F.col("j").isNotNull().alias("is_object"),
+                    json_string(F.col("j.id")).alias("id"), flat.alias("flat"), nested.alias("nested"),
+                    change.cast("string").isNotNull().alias("has_change")))
 
 
 def classify_changes(messages: DataFrame) -> DataFrame:
-    """Each change message as 'flat', 'nested' or null (rejected), decoded once per shape."""
-    return _both_shapes(messages).select(
+    """Each change message as 'flat', 'nested' or null (rejected)."""
+    return _either_shape(messages).select(
         "partition", "offset", "id",
-        F.when(F.col("id").isNull(), F.lit(None))
-        .when(decimal_or_null(F.col("f.change")).isNotNull(), F.lit("flat"))
-        .when(F.col("n.change").isNotNull(), F.lit("nested")).alias("shape"))
+        F.when(F.col("id").isNull(), F.lit(None)).when(F.col("flat"), F.lit("flat"))
+        .when(F.col("nested"), F.lit("nested")).alias("shape"))
 
 
 def change_reasons(messages: DataFrame) -> DataFrame:
     """Why each change message is usable or not: one of bad_json, no_id, flat, nested,
     no_change (missing or null) and not_numeric (any other scalar, NaN included)."""
-    reason = (F.when(F.col("f").isNull(), F.lit("bad_json"))
+    reason = (F.when(~F.col("is_object"), F.lit("bad_json"))
               .when(F.col("id").isNull(), F.lit("no_id"))
-              .when(decimal_or_null(F.col("f.change")).isNotNull(), F.lit("flat"))
-              .when(F.col("n.change").isNotNull(), F.lit("nested"))
-              .when(F.col("f.change").isNull(), F.lit("no_change"))
+              .when(F.col("flat"), F.lit("flat"))
+              .when(F.col("nested"), F.lit("nested"))
+              .when(~F.col("has_change"), F.lit("no_change"))
               .otherwise(F.lit("not_numeric")))
-    return _both_shapes(messages).select("partition", "offset", "broker_time", "id", reason.alias("reason"))
+    return _either_shape(messages).select("partition", "offset", "broker_time", "id", reason.alias("reason"))
 
 
 def fill_missing(df: DataFrame, columns: list[str] | tuple[str, ...], value: float = 0.0) -> DataFrame:

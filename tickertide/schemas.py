@@ -42,6 +42,12 @@ NESTED_CHANGE = T.StructType([
     T.StructField("change", NESTED_CHANGE_BODY),
 ])
 
+# Either change payload, to tell them apart.
+ANY_CHANGE = T.StructType([
+    T.StructField("id", T.VariantType()),
+    T.StructField("change", T.VariantType()),
+])
+
 # Candle response body: an array of positional arrays, every element as text.
 KLINES = T.ArrayType(T.ArrayType(T.StringType()))
 
