@@ -5,7 +5,8 @@ import random
 import pytest
 
 from tickertide.operators.ordered import producer_runs
-from tickertide.operators.retention import expire, expired_flag
+from tickertide.operators.retention import day_of, expire, expired_flag
+from tickertide.sources.parts import PartTable
 from tickertide.sources import csv_files
 
 
@@ -24,9 +25,17 @@ def test_expiry_boundaries(spark, tmp_path):
                                "tweet_id string, time string, text string, prediction double")
     flags = [r[0] for r in df.select(expired_flag("2024-01-01 00:02:00", "1 minute")).collect()]
     assert flags == [True, False, False, False, False]
-    kept, report = expire(df, "2024-01-01 00:02:00", "1 minute", str(tmp_path / "snap"))
-    assert report == {"expired": 1, "input": 5}
-    assert kept.count() == 4
+    store = PartTable(spark, str(tmp_path / "store"), df.schema)
+    store.replace(df.union(df.selectExpr("tweet_id", "replace(time, '01-01T', '01-02T')", "text", "prediction"))
+                  .union(df.limit(1).selectExpr("tweet_id", "'2023-12-30T10:00:00'", "text", "prediction")), day_of(), 0)
+    days = store.state()[1]
+    assert expire(store, "2024-01-01 00:02:00", "1 minute") == {"expired": 2} and store.read().count() == 9
+    # Only the day of the cutoff is written again; the one before is gone, the others are where they were.
+    now = store.state()[1]
+    assert set(days) - set(now) == {"2023-12-30"}
+    assert [day for day in now if now[day] != days[day]] == ["2024-01-01"]
+    assert expire(store, "2024-01-02 12:00:00", "2 hours") == {"expired": 3}
+    assert expire(store, None, "1 minute") == {"expired": 0} and store.read().where("time like '%-%'").isEmpty()
 
 
 def _brute_runs(rows):

@@ -6,6 +6,7 @@ import time
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tests import small
 from tests.conftest import tables
 from tests.frames import diff, spark_rows
 from tickertide.models import sentiment
@@ -52,9 +53,9 @@ def test_flat_upsert_survives_restart(spark, tmp_path):
     run([changes.start_flat_upsert(message_stream(spark, live, max_files_per_trigger=1), table, ck)])
     add_rest()
     run([changes.start_flat_upsert(message_stream(spark, live, max_files_per_trigger=1), table, ck)])
-    versions = changes.VersionedTable(spark, table, changes.FLAT_TABLE).versions()
+    versions = changes.PartTable(spark, table, changes.FLAT_TABLE).state()
     run([changes.start_flat_upsert(message_stream(spark, live, max_files_per_trigger=1), table, ck)])
-    assert changes.VersionedTable(spark, table, changes.FLAT_TABLE).versions() == versions
+    assert changes.PartTable(spark, table, changes.FLAT_TABLE).state() == versions
     got = changes.read_table(spark, table, changes.FLAT_TABLE).select("id", "change", "offset", "partition")
     batch = latest_by_key(messages.valid_flat_changes(messages.parse_flat_changes(spark.read.parquet(src))),
                           "id", ARRIVAL_ORDER, ["change"]).select("id", "change", "offset", "partition")
@@ -123,8 +124,34 @@ def test_live_leaderboard_counts_every_row(spark, tmp_path):
     batch = leaderboard.rank_windows(
         leaderboard.window_counts(spark.read.parquet(src), coins, "60 seconds", "20 seconds"))
     assert diff(spark_rows(got)[1], spark_rows(batch)[1]) == []
-    emitted = leaderboard.emitted_windows(spark, board)
-    assert emitted.count() == emitted.select("window_start", "rank").distinct().count()
+    emitted = leaderboard.current_windows(spark, board)
+    assert 0 < emitted.count() == emitted.select("window_start", "rank").distinct().count()
+    assert emitted.exceptAll(got).isEmpty()
+
+
+def test_late_tweets_correct_emitted_windows_once(spark, tmp_path):
+    # Made-up scored tweets: (time, text). The second and fourth file reach back to windows that were final.
+    files = [[("12:00:05", "#btc"), ("12:05:00", "#btc")], [("12:00:06", "#eth")], [("12:10:00", "#btc")],
+             [("12:00:07", "nothing"), ("12:03:00", "#btc")]]
+    live = tmp_path / "live"
+    live.mkdir()
+    paths = [str(tmp_path / name) for name in ("counts", "board", "ck")]
+    seen = []
+    for n, rows in enumerate(files):
+        part = spark.createDataFrame([(str(i), f"2026-05-04T{t}", text, 1.0) for i, (t, text) in enumerate(rows)],
+                                     "tweet_id string, time string, text string, prediction double").toArrow()
+        pq.write_table(part, str(live / f"part-{n}.parquet"))
+        run([leaderboard.start_live_leaderboard(table_stream(spark, str(live), "scored_tweets", 1), small.coins_df(spark), *paths)])
+        if n == 1:
+            _forget_last_commit(paths[2])
+        windows = leaderboard.emitted_windows(spark, paths[1]).groupBy("window_start").agg(F.countDistinct("batch").alias("n"))
+        seen.append({f"{r.window_start:%H:%M:%S}": r.n for r in windows.collect()})
+    first = {"11:59:20": 1, "11:59:40": 1, "12:00:00": 1}
+    corrected = dict.fromkeys(first, 2)
+    last = {"12:04:20": 1, "12:04:40": 1, "12:05:00": 1}
+    assert seen == [first, corrected, corrected | last, corrected | last | {"12:02:20": 1, "12:02:40": 1, "12:03:00": 1}]
+    top = leaderboard.current_windows(spark, paths[1]).where("window_start = '2026-05-04 12:00:00'").orderBy("rank")
+    assert [r.coin for r in top.collect()] == ["Bitcoin", "Ethereum"]
 
 
 def _forget_last_commit(checkpoint: str) -> int:
@@ -144,10 +171,10 @@ def test_replayed_upsert_batch_changes_nothing(spark, tmp_path):
     table, ck = str(tmp_path / "latest"), str(tmp_path / "ck")
     run([changes.start_flat_upsert(message_stream(spark, live, max_files_per_trigger=1), table, ck)])
     before = spark_rows(changes.read_table(spark, table, changes.FLAT_TABLE))[1]
-    versions = changes.VersionedTable(spark, table, changes.FLAT_TABLE).versions()
+    versions = changes.PartTable(spark, table, changes.FLAT_TABLE).state()
     _forget_last_commit(ck)
     run([changes.start_flat_upsert(message_stream(spark, live, max_files_per_trigger=1), table, ck)])
-    assert changes.VersionedTable(spark, table, changes.FLAT_TABLE).versions() == versions
+    assert changes.PartTable(spark, table, changes.FLAT_TABLE).state() == versions
     assert spark_rows(changes.read_table(spark, table, changes.FLAT_TABLE))[1] == before
 
 

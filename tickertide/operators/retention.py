@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import json
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, Observation
 from pyspark.sql import functions as F
 
 from tickertide.functions.times import parse_iso_utc
+from tickertide.sources.parts import PartTable
 
 log = logging.getLogger("tickertide")
 
@@ -24,14 +24,31 @@ def expired_flag(as_of, ttl: str = "1 minute", time_col: str = "time") -> Column
     return F.coalesce(parse_iso_utc(F.col(time_col)) < cutoff, F.lit(False))
 
 
-def expire(scored: DataFrame, as_of, ttl: str, snapshot_path: str) -> tuple[DataFrame, dict]:
-    """Write the kept rows as a new snapshot and count the expired ones in the same pass."""
-    obs = Observation("expire")
-    flagged = scored.withColumn("_expired", expired_flag(as_of, ttl))
-    observed = flagged.observe(obs, F.count_if("_expired").alias("expired"), F.count("*").alias("input"))
-    observed.where(~F.col("_expired")).drop("_expired").write.mode("errorifexists").parquet(snapshot_path)
-    report = {k: int(v) for k, v in obs.get.items()}
-    log.info("expired %d of %d scored tweets", report["expired"], report["input"])
-    scored.sparkSession.createDataFrame([(json.dumps(report),)], "report string") \
-        .coalesce(1).write.mode("errorifexists").text(snapshot_path.rstrip("/") + "_report")
-    return scored.sparkSession.read.parquet(snapshot_path), report
+def day_of(time_col: str = "time") -> Column:
+    """The UTC day a row belongs to; null when its time is unreadable."""
+    return F.to_date(parse_iso_utc(F.col(time_col)))
+
+
+def expire(store: PartTable, as_of, ttl: str) -> dict:
+    """Remove the expired rows of a store kept by day (see ``day_of``), and count them.
+
+    Days before the cutoff's leave as a whole, counted from the files' footers; only the cutoff's own
+    day is read and written again, and later days are not touched. Rows without a readable time stay.
+    """
+    spark = store.spark
+    cutoff_day = spark.range(1).select(F.to_date(F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {ttl}")).cast("string")).first()[0]
+    if cutoff_day is None:  # no time to measure from
+        return {"expired": 0}
+    version, parts = store.state()
+    past = [day for day in parts if day[:1].isdigit() and day < cutoff_day]
+    report = {"expired": store.read(past).count() if past else 0}
+    if cutoff_day in parts:
+        obs = Observation("expire")
+        flagged = store.read([cutoff_day]).withColumn("_expired", expired_flag(as_of, ttl)) \
+            .observe(obs, F.count_if("_expired").alias("expired"))
+        store.replace(flagged.where(~F.col("_expired")), F.lit(cutoff_day), version + 1, (*past, cutoff_day))
+        report["expired"] += int(obs.get["expired"])
+    elif past:
+        store.drop(past, version + 1)
+    log.info("expired %d scored tweets", report["expired"])
+    return report

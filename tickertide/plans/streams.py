@@ -7,6 +7,7 @@ the job then returns the table the stream maintained.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,11 +16,12 @@ from pyspark.sql import functions as F
 from tickertide import schemas
 from tickertide.functions.times import parse_iso_utc
 from tickertide.operators import universe
-from tickertide.operators.retention import expire
+from tickertide.operators.retention import day_of, expire
 from tickertide.plans.common import load
 from tickertide.plans.training import trained_model
 from tickertide.session import run_dir, use_utc
 from tickertide.sources import publish
+from tickertide.sources.parts import PartTable
 from tickertide.sources.tables import table_path
 from tickertide.streaming import changes, leaderboard, tweets
 from tickertide.streaming.runner import message_stream, run, table_stream
@@ -150,14 +152,16 @@ def live_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def expire_scored_tweets(spark: SparkSession, tables_dir: str, as_of=None, ttl: str = "1 minute") -> DataFrame:
-    """Write the scored tweets that survive the retention cutoff as a new snapshot.
+    """The scored tweets that survive the retention cutoff, from a store kept by day.
 
-    Without ``as_of`` the cutoff is measured from the newest readable time in
-    the store. The number of expired rows is observed during the write and
-    written beside the snapshot.
+    The landed store is first put into days. Without ``as_of`` the cutoff is measured from the
+    newest readable time in it. The number of expired rows is written beside the store.
     """
     scored = load(spark, tables_dir, "scored_tweets")
+    base = run_dir(spark, "expire_scored_tweets")
+    store = PartTable(spark, os.path.join(base, "store"), schemas.SCORED_TWEET)
+    store.replace(scored, day_of(), 0)
     end = as_of if as_of is not None else scored.agg(F.max(parse_iso_utc(F.col("time")))).scalar()
-    out = os.path.join(run_dir(spark, "expire_scored_tweets"), "snapshot")
-    kept, report = expire(scored, end, ttl, out)
-    return kept
+    report = expire(store, end, ttl)
+    spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1).write.text(os.path.join(base, "report"))
+    return store.read()

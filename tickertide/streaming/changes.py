@@ -16,8 +16,9 @@ from tickertide.operators import candles, charts, messages
 from tickertide.operators.latest import ARRIVAL_ORDER, latest_by_key
 from tickertide.operators.tiles import market_tiles
 from tickertide.sources import publish
+from tickertide.sources.parts import PartTable
 from tickertide.sources.snapshots import VersionedTable
-from tickertide.streaming.runner import start
+from tickertide.streaming.runner import start, upsert_rows
 
 FLAT_TABLE = T.StructType([
     T.StructField("id", T.StringType()),
@@ -42,27 +43,21 @@ HORIZON_TABLE = T.StructType(
     + [T.StructField("fetched_at", T.TimestampType())])
 
 
-def _upsert_by_order(table: VersionedTable, key: str, order: list[str], values: list[str],
-                     on_change=None):
-    """foreachBatch callback: merge the batch's newest rows per key into a new version."""
+def _upsert_by_order(table: PartTable, key: str, order: list[str], values: list[str], on_change=None):
+    """foreachBatch callback: merge the batch's newest rows per key into the table."""
+    cols = table.schema.names
+
+    def merge(previous: DataFrame, rows: DataFrame) -> DataFrame:
+        return latest_by_key(previous.unionByName(rows), key, order, values).select(*cols)
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        """Write batch ``batch_id``'s merged snapshot, unless it exists already."""
-        if table.has(batch_id):
-            return
-        cols = [f.name for f in table.schema.fields]
+        """Merge batch ``batch_id``, unless the table has it already."""
+        def changed(previous: DataFrame, merged: DataFrame) -> None:
+            on_change(merged.join(previous.select(key, *order), [key, *order], "left_anti"), batch_id)
+
         # One row per key is kept in memory, not the batch.
-        rows = latest_by_key(batch.select(*cols), key, order, values).select(*cols).persist()
-        if rows.isEmpty():
-            rows.unpersist()
-            return
-        previous = table.latest(before=batch_id)
-        merged = latest_by_key(previous.unionByName(rows), key, order, values).select(*cols).persist()
-        if on_change is not None:
-            changed = merged.join(previous.select(key, *order), [key, *order], "left_anti")
-            on_change(changed, batch_id)
-        table.write(merged, batch_id)
-        merged.unpersist()
-        rows.unpersist()
+        upsert_rows(table, latest_by_key(batch.select(*cols), key, order, values).select(*cols), key, batch_id,
+                    merge, changed if on_change else None)
     return upsert
 
 
@@ -71,7 +66,7 @@ def start_flat_upsert(messages_df: DataFrame, table_path: str, checkpoint: str,
     """Latest valid flat change per ticker, in arrival order."""
     valid = messages.valid_flat_changes(messages.parse_flat_changes(messages_df)).select(
         *[f.name for f in FLAT_TABLE.fields])
-    table = VersionedTable(messages_df.sparkSession, table_path, FLAT_TABLE)
+    table = PartTable(messages_df.sparkSession, table_path, FLAT_TABLE)
     writer = valid.writeStream.outputMode("append").foreachBatch(
         _upsert_by_order(table, "id", ARRIVAL_ORDER, ["change"]))
     return start(writer, checkpoint, available_now, None if available_now else trigger)
@@ -82,7 +77,7 @@ def start_nested_upsert(messages_df: DataFrame, table_path: str, checkpoint: str
     """Latest valid nested change per coin slug, in arrival order."""
     valid = messages.valid_nested_changes(messages.parse_nested_changes(messages_df)).select(
         *[f.name for f in NESTED_TABLE.fields])
-    table = VersionedTable(messages_df.sparkSession, table_path, NESTED_TABLE)
+    table = PartTable(messages_df.sparkSession, table_path, NESTED_TABLE)
     writer = valid.writeStream.outputMode("append").foreachBatch(
         _upsert_by_order(table, "id", ARRIVAL_ORDER, ["token", *schemas.HORIZONS]))
     return start(writer, checkpoint, available_now, None if available_now else trigger)
@@ -114,7 +109,7 @@ def start_live_candle_changes(responses: DataFrame, universe: DataFrame, table_p
     dec = candles.decode_klines(responses.select("pair", "fetched_at", "body"))
     rows = (dec.where(F.col("klines").isNotNull()).join(pairs, "pair", "inner")
             .select("id", candles.response_change(F.col("klines")).alias("change"), "fetched_at"))
-    table = VersionedTable(responses.sparkSession, table_path, CANDLE_TABLE)
+    table = PartTable(responses.sparkSession, table_path, CANDLE_TABLE)
     body = _publisher(messages_path, lambda: F.struct("id", "change"))
 
     def publish_non_null(changed: DataFrame, batch_id: int) -> None:
@@ -134,7 +129,7 @@ def start_live_horizon_changes(responses: DataFrame, watch: DataFrame, table_pat
     p = charts.numeric_prices(F.col("prices"))
     rows = (dec.where(F.col("prices").isNotNull()).join(ids, "id", "inner")
             .select("id", F.col("id").alias("token"), *charts.horizon_changes(p), "fetched_at"))
-    table = VersionedTable(responses.sparkSession, table_path, HORIZON_TABLE)
+    table = PartTable(responses.sparkSession, table_path, HORIZON_TABLE)
     body = _publisher(messages_path, lambda: F.struct("id", F.struct("token", *schemas.HORIZONS).alias("change")))
     writer = rows.writeStream.outputMode("append").foreachBatch(
         _upsert_by_order(table, "id", ["fetched_at"], ["token", *schemas.HORIZONS], body))
@@ -142,12 +137,12 @@ def start_live_horizon_changes(responses: DataFrame, watch: DataFrame, table_pat
 
 
 def read_table(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
-    """The newest complete snapshot of a latest-change table."""
-    return VersionedTable(spark, table_path, schema).latest()
+    """The newest state of a latest-change table."""
+    return PartTable(spark, table_path, schema).read()
 
 
 def current_tiles(spark: SparkSession, table_path: str, nested: bool = False) -> DataFrame:
-    """Market tiles from the newest complete snapshot of a latest-change table.
+    """Market tiles from the newest state of a latest-change table.
 
     Recomputed from the keyed table on every call, so coins added since the
     last refresh appear too.

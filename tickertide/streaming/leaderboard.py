@@ -3,9 +3,8 @@
 Each micro-batch adds its per-(window, coin) counts as a new version of a
 counts table; windows become final when the event-time watermark (newest
 event time seen minus the allowed delay) passes their end, and are then
-ranked and emitted once. Counts are kept for every row, so a late tweet
-still reaches the table of counts, and the final ranking over all counts
-includes it.
+ranked and emitted. Counts are kept for every row: a late tweet still
+reaches them, and a window whose result it changes is emitted again.
 """
 
 from __future__ import annotations
@@ -38,6 +37,7 @@ BOARD = T.StructType([
     T.StructField("coin", T.StringType()),
     T.StructField("positive", T.LongType()),
     T.StructField("negative", T.LongType()),
+    T.StructField("batch", T.LongType()),
 ])
 
 
@@ -112,34 +112,42 @@ def start_live_leaderboard(scored: DataFrame, coins: DataFrame, counts_path: str
 
     Each micro-batch adds its per-(window, coin) counts; windows whose end
     the event-time watermark (newest event time minus ``delay_s``) has just
-    passed are ranked over all counts so far and emitted once. A batch reads the
-    counts of those windows only. ``trigger`` is how often batches start on a
-    running stream.
+    passed are ranked over all counts so far and emitted. Rows that come later
+    still count: the windows they fall in are ranked again, and those with
+    another result are emitted once more. A batch reads the counts of these windows
+    only. ``trigger`` is how often batches start on a running stream.
     """
     spark = scored.sparkSession
     counts_table = WindowCounts(spark, counts_path, compact_every)
     board_table = VersionedTable(spark, board_path, BOARD)
     newest_table = VersionedTable(spark, f"{counts_path}/newest", NEWEST)
 
+    late = timedelta(seconds=delay_s)
+
     def step(batch: DataFrame, batch_id: int) -> None:
-        """Count the batch, then rank and emit the windows that have just become final."""
+        """Count the batch, then emit the windows that have become final and those that it corrects."""
         if not counts_table.deltas.has(batch_id):
             counts_table.add(window_counts(batch, coins, size, slide), batch_id)
         if board_table.has(batch_id):
             return
         # One row per batch: the newest event time seen up to it.
         seen = newest_table.latest(before=batch_id)
-        own = counts_table.deltas.complete_between(batch_id - 1, batch_id).values()
-        batch_times = spark.read.schema(COUNTS).parquet(*own).select(F.col("max_event_time").alias("event_time"))
+        own = spark.read.schema(COUNTS).parquet(*counts_table.deltas.complete_between(batch_id - 1, batch_id).values())
+        batch_times = own.select(F.col("max_event_time").alias("event_time"))
         newest_table.write(seen.union(batch_times).agg(F.max("event_time").alias("event_time")).coalesce(1), batch_id)
-        late = timedelta(seconds=delay_s)
         before, now = (t.first() for t in (seen, newest_table.latest(before=batch_id + 1)))
-        final = F.lit(False)
-        if now and now.event_time:
-            final = F.col("window_end") <= F.lit(now.event_time - late)
-            if before and before.event_time:
-                final = final & (F.col("window_end") > F.lit(before.event_time - late))
-        board_table.write(rank_windows(counts_table.upto(batch_id).where(final), k), batch_id)
+        closed_before = F.col("window_end") <= F.lit(before.event_time - late if before else None)
+        closed = F.col("window_end") <= F.lit(now.event_time - late if now and now.event_time else None)
+        counts = counts_table.upto(batch_id).where(closed)
+        emitted = rank_windows(counts.where(~F.coalesce(closed_before, F.lit(False))), k)
+        touched = own.where(closed_before).select("window_start").distinct()
+        if not touched.isEmpty():
+            after, previous = (rank_windows(c.where(closed_before).join(touched, "window_start", "semi"), k)
+                               for c in (counts, counts_table.upto(batch_id - 1)))
+            # Counts only grow, so a window whose result changed has a row that it did not have before.
+            changed = after.exceptAll(previous).select("window_start").distinct()
+            emitted = emitted.union(after.join(changed, "window_start", "semi").select(*emitted.columns))
+        board_table.write(emitted.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
 
     writer = scored.writeStream.outputMode("append").foreachBatch(step)
     return start(writer, checkpoint, available_now, trigger)
@@ -153,5 +161,12 @@ def final_leaderboard(spark: SparkSession, counts_path: str, k: int = 5) -> Data
 
 
 def emitted_windows(spark: SparkSession, board_path: str) -> DataFrame:
-    """Windows as they were emitted when they became final."""
+    """All windows as they were emitted, corrected ones once more, with the ``batch`` that did it."""
     return VersionedTable(spark, board_path, BOARD).all_versions()
+
+
+def current_windows(spark: SparkSession, board_path: str) -> DataFrame:
+    """The windows emitted so far, each with its newest result."""
+    emitted = emitted_windows(spark, board_path)
+    newest = emitted.groupBy("window_start").agg(F.max("batch").alias("batch"))
+    return emitted.join(newest, ["window_start", "batch"]).select("window_start", "window_end", "rank", "coin", "positive", "negative")

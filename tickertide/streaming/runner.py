@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickertide.sources.tables import read_table_stream
 from tickertide.sources.messages_source import read_messages
+from tickertide.sources.parts import PartTable
+from tickertide.sources.tables import read_table_stream
+
+# Buckets of a table that a stream keeps current.
+BUCKETS = 16
 
 
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
@@ -28,6 +35,29 @@ def run(queries: list[StreamingQuery]) -> None:
             raise RuntimeError(str(q.exception()))
 
 
+def upsert_rows(table: PartTable, rows: DataFrame, key: str, version: int,
+                merge: Callable[[DataFrame, DataFrame], DataFrame],
+                before_write: Callable[[DataFrame, DataFrame], None] | None = None) -> None:
+    """Merge a batch's ``rows`` into a keyed table as ``version``; one that the table has already changes nothing.
+
+    The table lies in ``BUCKETS`` buckets by a hash of ``key``. ``merge`` makes the new content of the
+    buckets that the batch touches from their previous content and the rows; the others stay as they are.
+    """
+    if table.state()[0] >= version:
+        return
+    bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS))
+    rows = rows.persist()
+    touched = [str(r[0]) for r in rows.select(bucket).distinct().collect()]  # BUCKETS numbers at most
+    if touched:
+        previous = table.read(touched)
+        merged = merge(previous, rows).persist()
+        if before_write:
+            before_write(previous, merged)
+        table.replace(merged.repartition(BUCKETS, bucket), bucket, version)
+        merged.unpersist()
+    rows.unpersist()
+
+
 def distinct_stream_messages(messages: DataFrame) -> DataFrame:
     """Drop redelivered copies of a message, however late they or the first delivery arrive.
 

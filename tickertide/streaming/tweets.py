@@ -13,8 +13,8 @@ from tickertide.models import sentiment
 from tickertide.operators import mentions
 from tickertide.operators.messages import decode_tweets, quarantine_reason
 from tickertide.sources import csv_files
-from tickertide.sources.snapshots import VersionedTable
-from tickertide.streaming.runner import distinct_stream_messages, start
+from tickertide.sources.parts import PartTable
+from tickertide.streaming.runner import distinct_stream_messages, start, upsert_rows
 
 SCORED_COLUMNS = ["partition", "offset", "tweet_id", "time", "text", "prediction"]
 ARCHIVE_SCHEMA = schemas.ARCHIVED_TWEET
@@ -76,25 +76,17 @@ def start_running_counts(messages: DataFrame, coins: DataFrame, table_path: str,
     decoded = decode_tweets(distinct_stream_messages(messages))
     texts = decoded.where(F.col("tweet_text").isNotNull()).select(F.col("tweet_text").alias("text"))
     counts = mentions.coin_mentions(texts, coins).groupBy("coin").agg(F.count("*").alias("tweets"))
-    table = VersionedTable(spark, table_path, COUNTS_SCHEMA)
+    table = PartTable(spark, table_path, COUNTS_SCHEMA)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        """Replace the counts of the coins this batch changed, in a new snapshot."""
-        if table.has(batch_id):
-            return
-        changed = batch.select("coin", "tweets").persist()
-        if changed.isEmpty():
-            changed.unpersist()
-            return
-        previous = table.latest(before=batch_id)
-        merged = previous.join(changed.select("coin"), "coin", "left_anti").unionByName(changed)
-        table.write(merged, batch_id)
-        changed.unpersist()
+        """Replace the counts of the coins this batch changed."""
+        upsert_rows(table, batch.select("coin", "tweets"), "coin", batch_id,
+                    lambda previous, changed: previous.join(changed.select("coin"), "coin", "left_anti").unionByName(changed))
 
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert)
     return start(writer, checkpoint_dir, available_now)
 
 
 def read_running_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest complete snapshot of the running mention counts."""
-    return VersionedTable(spark, table_path, COUNTS_SCHEMA).latest()
+    """The newest state of the running mention counts."""
+    return PartTable(spark, table_path, COUNTS_SCHEMA).read()
