@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickertide.sources.messages_source import read_messages
@@ -14,6 +17,9 @@ from tickertide.sources.tables import read_table_stream
 
 # Buckets of a table that a stream keeps current.
 BUCKETS = 16
+# Offsets that share one entry of the deduplication's state, a power of two.
+BLOCK = 1024
+POSITION = ["topic", "partition", "offset"]
 
 
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
@@ -61,11 +67,27 @@ def upsert_rows(table: PartTable, rows: DataFrame, key: str, version: int,
 def distinct_stream_messages(messages: DataFrame) -> DataFrame:
     """Drop redelivered copies of a message, however late they or the first delivery arrive.
 
-    Every position seen is remembered: there is no time limit, so a lagging partition or a
-    backfill loses nothing. The positions (about 50 bytes each) are spread over the cluster
-    and kept on disk by the RocksDB state store that ``build_session`` sets.
+    There is no time limit, so a lagging partition or a backfill loses nothing. For each
+    ``BLOCK`` offsets of a partition, the state holds the ranges of offsets seen: one range once the
+    block is complete, so a topic without gaps costs a few bytes per thousand messages. Keeps
+    the columns of ``POSITION`` and the message's time and value.
     """
-    return messages.dropDuplicates(["topic", "partition", "offset"])
+    def unseen(_key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(BLOCK, bool)
+        for start, end in zip(*state.get) if state.exists else ():
+            seen[start:end] = True
+        for rows in batches:
+            place = rows["offset"] % BLOCK
+            yield rows.loc[~(seen[place] | place.duplicated()), columns]
+            seen[place] = True
+        edges = np.flatnonzero(np.diff(seen, prepend=False, append=False))
+        state.update((edges[::2].tolist(), edges[1::2].tolist()))
+
+    columns = [*POSITION, "timestamp", "value"]
+    kept = messages.select(*columns)
+    return kept.withColumn("block", F.shiftright("offset", BLOCK.bit_length() - 1)) \
+        .groupBy("topic", "partition", "block") \
+        .applyInPandasWithState(unseen, kept.schema, "starts array<int>, ends array<int>", "append", GroupStateTimeout.NoTimeout)
 
 
 def table_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
