@@ -89,9 +89,9 @@ def test_coin_csv_without_pos(spark, tmp_path):
 def test_replay_from_csv(spark, tmp_path):
     import json
     from tickertide.sources.publish import replay_csv
-    from tickertide.streaming.tweets import ARCHIVE_SCHEMA
+    from tickertide.schemas import ARCHIVED_TWEET
     rows = [(0, 1, "7", "2024-01-01T00:00:00", "gm\nall"), (0, 2, None, None, None), (0, 3, "8", None, None)]
-    csv_files.write_csv(spark.createDataFrame(rows, ARCHIVE_SCHEMA), str(tmp_path / "archive"))
+    csv_files.write_csv(spark.createDataFrame(rows, ARCHIVED_TWEET), str(tmp_path / "archive"))
     sent = replay_csv(spark, str(tmp_path / "archive"), str(tmp_path / "topic"))
     got = {bytes(r.key).decode(): json.loads(r.value) for r in spark.read.parquet(str(tmp_path / "topic")).collect()}
     assert got == {"7": {"tweet_id": "7", "tweet_text": "gm\nall"}, "8": {"tweet_id": "8", "tweet_text": None}}

@@ -12,7 +12,7 @@ from tests.frames import diff, spark_rows
 from tickertide.models import sentiment
 from tickertide.operators import mentions, messages
 from tickertide.operators.latest import ARRIVAL_ORDER, latest_by_key
-from tickertide.streaming import changes, leaderboard, tweets
+from tickertide.streaming import archive, changes, leaderboard, tweets
 from tickertide.streaming.runner import message_stream, run, table_stream
 
 SCALE = "sf0.001"
@@ -97,17 +97,35 @@ def test_scoring_stream_exactly_once(spark, tmp_path):
     assert out.where(F.col("prediction").isNull()).count() == 0
 
 
-def test_archive_round_trip(spark, tmp_path):
-    src = os.path.join(tables(SCALE), "tweet_stream.parquet")
-    live, add_rest = _staged(src, tmp_path, 2, 1)
-    archive, ck = str(tmp_path / "archive"), str(tmp_path / "ck")
-    run([tweets.start_archive(message_stream(spark, live, max_files_per_trigger=1), archive, ck)])
+def test_archive_reads_the_same_before_and_after_merging(spark, tmp_path):
+    src = os.path.join(tables("sf0.01"), "tweet_stream.parquet")
+    live, add_rest = _staged(src, tmp_path, 4, 3)
+    path, ck = str(tmp_path / "archive"), str(tmp_path / "ck")
+
+    def archived():
+        """Run the stream over what there is; the archive has to hold exactly those messages."""
+        run([archive.start_archive(message_stream(spark, live, max_files_per_trigger=1), path, ck)])
+        same()
+
+    def same():
+        want = messages.distinct_messages(messages.decode_tweets(spark.read.parquet(live))).select(*archive.COLUMNS)
+        assert diff(spark_rows(archive.read_archive(spark, path))[1], spark_rows(want)[1]) == []
+
+    archived()
+    first = archive.merge_closed_days(spark, path).orderBy("day").collect()
+    assert len(first) > 1 and [r.closed for r in first] == [True] * (len(first) - 1) + [False]
+    assert all(r.files_after == (1 if r.closed else r.files_before) for r in first) and first[0].files_before > 1
+    same()
+    again = archive.merge_closed_days(spark, path).orderBy("day").collect()
+    assert [(r.day, r.messages, r.files_before, r.files_after) for r in again] == \
+        [(r.day, r.messages, r.files_after, r.files_after) for r in first]
     add_rest()
-    run([tweets.start_archive(message_stream(spark, live, max_files_per_trigger=1), archive, ck)])
-    got = tweets.read_archive(spark, archive)
-    want = messages.distinct_messages(messages.decode_tweets(spark.read.parquet(src))).select(
-        "partition", "offset", "tweet_id", "time", "tweet_text")
-    assert diff(spark_rows(got)[1], spark_rows(want)[1]) == []
+    archived()  # the stream goes on, also with late messages of merged days
+    _forget_last_commit(ck)
+    archived()
+    last = archive.merge_closed_days(spark, path, file_bytes=50_000).collect()
+    assert sum(r.messages for r in last) == archive.read_archive(spark, path).count()
+    same()
 
 
 def test_live_leaderboard_counts_every_row(spark, tmp_path):
@@ -225,8 +243,8 @@ def test_messages_out_of_time_order_are_neither_lost_nor_repeated(spark, tmp_pat
         pq.write_table(part, str(live / f"part-{n}.parquet"))
         os.utime(live / f"part-{n}.parquet", (time.time() + n, time.time() + n))
     stream = lambda: message_stream(spark, str(live), max_files_per_trigger=1)
-    run([tweets.start_archive(stream(), str(tmp_path / "archive"), str(tmp_path / "ck1"))])
-    offsets = [r.offset for r in tweets.read_archive(spark, str(tmp_path / "archive")).collect()]
+    run([archive.start_archive(stream(), str(tmp_path / "archive"), str(tmp_path / "ck1"))])
+    offsets = [r.offset for r in archive.read_archive(spark, str(tmp_path / "archive")).collect()]
     assert sorted(offsets) == list(range(13))
     coins = spark.createDataFrame([(0, "bitcoin", "btc", "Bitcoin", 1)], "pos int, id string, symbol string, name string, market_cap_rank int")
     run([tweets.start_running_counts(stream(), coins, str(tmp_path / "counts"), str(tmp_path / "ck2"))])

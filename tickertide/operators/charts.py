@@ -7,7 +7,7 @@ three samples back and the one-hour base the first sample.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertide import schemas
@@ -94,6 +94,36 @@ def hourly_price_change(samples: DataFrame) -> DataFrame:
                     pct_change_last_first(F.col("last"), F.col("first")).alias("price_change")))
 
 
+def market_values(responses: DataFrame) -> DataFrame:
+    """One market value above 0 per (id, ts): that of the newest response, in it the last."""
+    pairs = F.transform(json_document(F.col("body"), schemas.MARKET_CAPS)["market_caps"], lambda p: F.transform(p, json_number))
+    value = decimal_or_null(F.get(F.col("p"), 1))
+    return (with_decoded(responses.select("id", "fetched_at", "body"), "pairs", pairs)
+            .select("id", "fetched_at", F.posexplode("pairs").alias("seq", "p"))
+            .select("id", "fetched_at", "seq", value.alias("value"),
+                    time_of_millis(F.get(F.col("p"), 0).try_cast("double").try_cast("bigint")).alias("ts"))
+            .where((F.col("value") > 0) & F.col("ts").isNotNull())
+            .groupBy("id", "ts").agg(F.max_by("value", F.struct("fetched_at", "seq")).alias("value")))
+
+
+def dominance(values: DataFrame) -> DataFrame:
+    """Per hour with any value, each coin's latest market value until then and its share of their sum.
+
+    A coin keeps its value through hours without one of its own. Each of its hours is written out up to
+    the next one it has, so no window spans all coins but those within an hour.
+    """
+    hourly = values.groupBy("id", F.date_trunc("hour", "ts").alias("hour")).agg(F.max_by("value", "ts").alias("market_cap"))
+    hours = hourly.select("hour").distinct()
+    until = F.coalesce(F.lead("hour").over(Window.partitionBy("id").orderBy("hour")), hours.agg(F.max("hour")).scalar() + F.expr("INTERVAL 1 HOUR"))
+    held = hourly.withColumn("until", until) \
+        .select("id", "market_cap", F.explode(F.sequence("hour", F.col("until") - F.expr("INTERVAL 1 HOUR"),
+                                                         F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    hour = Window.partitionBy("hour")
+    return held.join(hours, "hour", "semi").select(
+        "hour", "id", "market_cap", (F.col("market_cap") / F.sum("market_cap").over(hour)).alias("share"),
+        F.row_number().over(hour.orderBy(F.desc("market_cap"), "id")).alias("rank"))
+
+
 def coverage(watch: DataFrame, responses: DataFrame, as_of) -> DataFrame:
     """Per watched coin, its newest usable chart up to ``as_of`` and that chart's age in seconds.
 

@@ -74,6 +74,11 @@ def price_history(spark: SparkSession, tables_dir: str, as_of=None, duration: st
     return charts.price_history(samples, end, duration, ids)
 
 
+def market_dominance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each coin's market value per hour and its share of all coins' value."""
+    return charts.dominance(charts.market_values(load(spark, tables_dir, "chart_responses")))
+
+
 def lookback_candles(spark: SparkSession, tables_dir: str, as_of=None, interval_s: int = 60,
                      n: int = 20, pairs: list[str] | None = None) -> DataFrame:
     """Candles from n intervals before ``as_of`` (default: newest candle fetch) up to it."""

@@ -23,7 +23,7 @@ from tickertide.session import run_dir, use_utc
 from tickertide.sources import publish
 from tickertide.sources.parts import PartTable
 from tickertide.sources.tables import table_path
-from tickertide.streaming import changes, leaderboard, tweets
+from tickertide.streaming import archive, changes, leaderboard, tweets
 from tickertide.streaming.runner import message_stream, run, table_stream
 
 
@@ -51,15 +51,20 @@ def archive_tweets(spark: SparkSession, tables_dir: str) -> str:
     """Run the CSV archive stream over the tweet topic; returns the archive folder."""
     use_utc(spark)
     base = run_dir(spark, "tweet_archive_stream")
-    archive = os.path.join(base, "archive")
-    run([tweets.start_archive(message_stream(spark, _src(tables_dir, "tweet_stream")), archive,
+    folder = os.path.join(base, "archive")
+    run([archive.start_archive(message_stream(spark, _src(tables_dir, "tweet_stream")), folder,
                               os.path.join(base, "checkpoint"))])
-    return archive
+    return folder
+
+
+def compact_tweet_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the archive's small files, day by day, and report how many there were and are."""
+    return archive.merge_closed_days(spark, archive_tweets(spark, tables_dir))
 
 
 def tweet_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every parsed tweet message as CSV and return the archive read back."""
-    return tweets.read_archive(spark, archive_tweets(spark, tables_dir))
+    return archive.read_archive(spark, archive_tweets(spark, tables_dir))
 
 
 def latest_archived_tweets(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -80,9 +85,8 @@ def latest_archived_tweets(spark: SparkSession, tables_dir: str, n: int = 10) ->
 
 def replay_tweets_to_topic(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
     """Backfill a topic folder (default: a fresh one) from the archive: one JSON message per tweet, keyed by id."""
-    archive = archive_tweets(spark, tables_dir)
     dest = destination or os.path.join(run_dir(spark, "replay_tweets_to_topic"), "topic")
-    publish.replay_csv(spark, archive, dest)
+    publish.replay_archived(tweet_archive_stream(spark, tables_dir), dest)
     return spark.read.parquet(dest)
 
 

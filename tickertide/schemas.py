@@ -56,6 +56,11 @@ PRICE_CHART = T.StructType([
     T.StructField("prices", T.ArrayType(T.ArrayType(T.VariantType()))),
 ])
 
+# The same body, read for the market values.
+MARKET_CAPS = T.StructType([
+    T.StructField("market_caps", T.ArrayType(T.ArrayType(T.VariantType()))),
+])
+
 # Exchange listing response body.
 EXCHANGE_INFO = T.StructType([
     T.StructField("symbols", T.ArrayType(T.StructType([

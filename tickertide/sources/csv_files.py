@@ -57,7 +57,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     escape_null_text(df).write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | None = None) -> DataFrame:
     """Read CSV written by ``write_csv``; types are inferred only when no schema is given."""
     reader = spark.read.options(**READ_OPTIONS)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")

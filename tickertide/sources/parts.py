@@ -52,13 +52,17 @@ class PartTable:
         A part that is named in ``dropped`` and gets rows keeps those rows alone.
         """
         written = uuid.uuid4().hex
-        rows.select(*self.schema.names, part.cast("string").alias(PART)).write.partitionBy(PART).parquet(f"{self.path}/{written}")
+        self.write_rows(rows.select(*self.schema.names, part.cast("string").alias(PART)), f"{self.path}/{written}")
         folder, files = self._file(written)
         entries = files.util().listStatus(folder)
         names = [entry.getPath().getName() for entry in entries if entry.isDirectory()]
         parts = {name: kept for name, kept in self.state()[1].items() if name not in dropped}
         self._point(version, parts | {name.split("=", 1)[1]: f"{written}/{name}" for name in names})
 
+    def write_rows(self, rows: DataFrame, folder: str) -> None:
+        """Write rows with their part's name into a new folder."""
+        rows.write.partitionBy(PART).parquet(folder)
+
     def drop(self, dropped: list[str], version: int) -> None:
         """Take parts away without reading them."""
         self._point(version, {name: kept for name, kept in self.state()[1].items() if name not in dropped})

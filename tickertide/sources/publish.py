@@ -46,13 +46,19 @@ def tweet_messages(archived: DataFrame) -> DataFrame:
                     F.col("tweet_id").cast("binary").alias("key"), body.alias("value")))
 
 
-def replay_csv(spark, csv_path: str, destination: str, fmt: str = "parquet",
-               options: dict[str, str] | None = None) -> DataFrame:
-    """Backfill a topic (or a folder) from a tweet archive written as CSV; returns the messages sent."""
-    msgs = tweet_messages(csv_files.read_csv(spark, csv_path, schemas.ARCHIVED_TWEET))
+def replay_archived(archived: DataFrame, destination: str, fmt: str = "parquet",
+                    options: dict[str, str] | None = None) -> DataFrame:
+    """Backfill a topic (or a folder) from archived tweets; returns the messages sent."""
+    msgs = tweet_messages(archived)
     if fmt == "kafka":
         (msgs.select("key", "value").write.format("kafka").options(**(options or {}))
          .option("topic", destination).save())
     else:
         msgs.write.mode("errorifexists").format(fmt).options(**(options or {})).save(destination)
     return msgs
+
+
+def replay_csv(spark, csv_path: str, destination: str, fmt: str = "parquet",
+               options: dict[str, str] | None = None) -> DataFrame:
+    """``replay_archived`` for tweets in a folder of CSV files."""
+    return replay_archived(csv_files.read_csv(spark, csv_path, schemas.ARCHIVED_TWEET), destination, fmt, options)

@@ -41,6 +41,11 @@ def run(queries: list[StreamingQuery]) -> None:
             raise RuntimeError(str(q.exception()))
 
 
+def read_through(batch: DataFrame) -> None:
+    """Compute a batch without using it: a stream with state commits that state only when its rows are read."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 def upsert_rows(table: PartTable, rows: DataFrame, key: str, version: int,
                 merge: Callable[[DataFrame, DataFrame], DataFrame],
                 before_write: Callable[[DataFrame, DataFrame], None] | None = None) -> None:
@@ -50,6 +55,7 @@ def upsert_rows(table: PartTable, rows: DataFrame, key: str, version: int,
     buckets that the batch touches from their previous content and the rows; the others stay as they are.
     """
     if table.state()[0] >= version:
+        read_through(rows)
         return
     bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS))
     rows = rows.persist()

@@ -1,4 +1,4 @@
-"""Tweet streams: scoring into the store, CSV archive, running mention counts."""
+"""Tweet streams: scoring into the store and running mention counts."""
 
 from __future__ import annotations
 
@@ -8,16 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickertide import schemas
 from tickertide.models import sentiment
 from tickertide.operators import mentions
 from tickertide.operators.messages import decode_tweets, quarantine_reason
-from tickertide.sources import csv_files
 from tickertide.sources.parts import PartTable
 from tickertide.streaming.runner import distinct_stream_messages, start, upsert_rows
 
 SCORED_COLUMNS = ["partition", "offset", "tweet_id", "time", "text", "prediction"]
-ARCHIVE_SCHEMA = schemas.ARCHIVED_TWEET
 COUNTS_SCHEMA = T.StructType([
     T.StructField("coin", T.StringType()),
     T.StructField("tweets", T.LongType()),
@@ -54,21 +51,6 @@ def start_scoring(messages: DataFrame, model_path: str, scored_path: str, reject
     return [q1, q2]
 
 
-def start_archive(messages: DataFrame, archive_path: str, checkpoint_dir: str,
-                  available_now: bool = True, trigger: str = "20 seconds"):
-    """Append every parsed tweet message (bad JSON included) to CSV files with a header."""
-    rows = csv_files.escape_null_text(decode_tweets(distinct_stream_messages(messages)).select(
-        "partition", "offset", "tweet_id", "time", "tweet_text"))
-    writer = (rows.writeStream.format("csv").options(**csv_files.WRITE_OPTIONS)
-              .option("path", archive_path).outputMode("append"))
-    return start(writer, checkpoint_dir, available_now, None if available_now else trigger)
-
-
-def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
-    """The archived tweets, read back with the archive's CSV options."""
-    return csv_files.read_csv(spark, archive_path, ARCHIVE_SCHEMA)
-
-
 def start_running_counts(messages: DataFrame, coins: DataFrame, table_path: str, checkpoint_dir: str,
                          available_now: bool = True):
     """Running number of distinct messages mentioning each coin, upserted each micro-batch."""
