@@ -124,6 +124,29 @@ def dominance(values: DataFrame) -> DataFrame:
         F.row_number().over(hour.orderBy(F.desc("market_cap"), "id")).alias("rank"))
 
 
+def redundant_coins(samples: DataFrame, coins: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per coin with a price: how far it strays from one dollar, and which earlier coin's price it follows.
+
+    Coins are compared by their last price of each hour, pairs by the hours that both have, two at least.
+    ``kind`` is 'stable' within ``tolerance`` of one dollar, else 'follower' within it of the ``nearest``
+    earlier coin, else 'own'. Pairs are made of hourly prices only, so their number depends on coins and hours.
+    """
+    merged = (samples.where(F.col("price").isNotNull() & F.col("ts").isNotNull())
+              .groupBy("id", "ts").agg(F.max_by("price", F.struct("fetched_at", "seq")).alias("price")))
+    hourly = (merged.where(F.col("price") > 0).groupBy("id", F.date_trunc("hour", "ts").alias("hour"))
+              .agg(F.max_by("price", "ts").alias("price")).join(coins.select("pos", "id"), "id"))
+    own = hourly.groupBy("pos", "id").agg(F.count("*").alias("hours"), F.max(F.abs(F.col("price") - 1)).alias("from_one"))
+    earlier = hourly.select("hour", F.col("pos").alias("other"), F.col("id").alias("other_id"), F.col("price").alias("q"))
+    gaps = (hourly.join(earlier, "hour").where(F.col("other") < F.col("pos"))
+            .groupBy("pos", "other", "other_id")
+            .agg(F.count("*").alias("shared"), F.max(F.abs(F.col("price") - F.col("q")) / F.col("q")).alias("gap"))
+            .where(F.col("shared") >= 2))
+    nearest = gaps.groupBy("pos").agg(F.min(F.struct("gap", "other", "other_id")).alias("n"))
+    kind = (F.when(F.col("from_one") <= tolerance, "stable").when(F.col("n.gap") <= tolerance, "follower").otherwise("own"))
+    return own.join(nearest, "pos", "left").select("pos", "id", "hours", "from_one", F.col("n.other_id").alias("nearest"),
+                                                   "n.gap", kind.alias("kind"))
+
+
 def coverage(watch: DataFrame, responses: DataFrame, as_of) -> DataFrame:
     """Per watched coin, its newest usable chart up to ``as_of`` and that chart's age in seconds.
 

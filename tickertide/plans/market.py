@@ -79,6 +79,12 @@ def market_dominance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return charts.dominance(charts.market_values(load(spark, tables_dir, "chart_responses")))
 
 
+def redundant_coins(spark: SparkSession, tables_dir: str, tolerance: float = 0.01) -> DataFrame:
+    """Coins that are always worth one dollar or follow another coin's price: candidates to leave out of the watchlist."""
+    return charts.redundant_coins(charts.explode_price_chart(load(spark, tables_dir, "chart_responses")),
+                                  load(spark, tables_dir, "coins"), tolerance)
+
+
 def lookback_candles(spark: SparkSession, tables_dir: str, as_of=None, interval_s: int = 60,
                      n: int = 20, pairs: list[str] | None = None) -> DataFrame:
     """Candles from n intervals before ``as_of`` (default: newest candle fetch) up to it."""
