@@ -8,6 +8,13 @@ from tickertide.models import sentiment
 from tickertide.operators import corpus
 
 
+def trained(train, folder):
+    """A fitted model as the jobs use it: saved and loaded back."""
+    path = str(folder / "model")
+    sentiment.save_model(sentiment.fit_sentiment(train), path)
+    return sentiment.load_model(path)
+
+
 def test_tokens_keep_inner_empties(spark):
     df = spark.createDataFrame([(1, " A  b\n"), (2, "")], "line_no long, text string")
     got = {r.line_no: r.tokens for r in corpus.tokenize(df).collect()}
@@ -35,21 +42,19 @@ def test_majority_positive_labels_decode(spark, tmp_path):
     train = spark.createDataFrame(rows, "line_no long, text string, sentiment int")
     index = {r.sentiment: r.label_index for r in corpus.label_index(train).collect()}
     assert index == {1: 0.0, 0: 1.0}
-    model = sentiment.fit_sentiment(train)
-    path = str(tmp_path / "model")
-    sentiment.save_model(model, path)
-    loaded = sentiment.load_model(path)
+    model = trained(train, tmp_path)
+    again = trained(train, tmp_path / "again")
     test = spark.createDataFrame([(1, "great pump"), (2, "awful crash"), (3, ""), (4, "unseen words")],
                                  "line_no long, text string")
     a = {r.line_no: r.prediction for r in sentiment.score(model, test).collect()}
-    b = {r.line_no: r.prediction for r in sentiment.score(loaded, test).collect()}
+    b = {r.line_no: r.prediction for r in sentiment.score(again, test).collect()}
     assert a == b
     assert a[1] == 1.0 and a[2] == 0.0 and set(a.values()) <= {0.0, 1.0}
 
 
-def test_null_text_is_not_scored(spark):
+def test_null_text_is_not_scored(spark, tmp_path):
     rows = [(i, "good" if i % 2 else "bad", i % 2) for i in range(20)]
-    model = sentiment.fit_sentiment(spark.createDataFrame(rows, "line_no long, text string, sentiment int"))
+    model = trained(spark.createDataFrame(rows, "line_no long, text string, sentiment int"), tmp_path)
     df = spark.createDataFrame([(1, None), (2, "good")], "line_no long, text string")
     assert [r.line_no for r in sentiment.score(model, df).collect()] == [2]
 
@@ -72,8 +77,8 @@ def test_saving_never_replaces_unless_asked(spark, tmp_path):
     assert sentiment.load_model(path) is not None
 
 
-def test_one_text(spark):
+def test_one_text(spark, tmp_path):
     rows = [(i, "moon pump" if i % 2 else "dump crash", i % 2) for i in range(20)]
-    model = sentiment.fit_sentiment(spark.createDataFrame(rows, "line_no long, text string, sentiment int"))
+    model = trained(spark.createDataFrame(rows, "line_no long, text string, sentiment int"), tmp_path)
     assert sentiment.score_text(model, "moon") == 1.0
     assert sentiment.score_text(model, "crash") == 0.0
