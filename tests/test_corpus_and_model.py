@@ -82,3 +82,12 @@ def test_one_text(spark, tmp_path):
     model = trained(spark.createDataFrame(rows, "line_no long, text string, sentiment int"), tmp_path)
     assert sentiment.score_text(model, "moon") == 1.0
     assert sentiment.score_text(model, "crash") == 0.0
+
+
+def test_words_that_a_model_does_not_know(spark, tmp_path):
+    rows = [(i, "moon pump" if i % 2 else "dump crash", i % 2) for i in range(20)]
+    model = trained(spark.createDataFrame(rows, "line_no long, text string, sentiment int"), tmp_path)
+    held_out = spark.createDataFrame([("the moon moon rises", 1), ("crash", 1)], "text string, sentiment int")
+    # Without the stop word: moon, moon, rises, crash.
+    assert sentiment.text_fit(model, held_out).first() == (2, 0.5, 0.5, 0.25)
+    assert sentiment.text_fit(model, held_out.limit(0)).first() == (0, None, None, None)

@@ -197,3 +197,20 @@ def test_chart_coverage(spark):
     got = charts.coverage(watch, spark.createDataFrame(rows, "id string, fetched_at timestamp, body string"),
                           datetime(2026, 5, 4, 3)).orderBy("pos").collect()
     assert [(r.id, r.newest_chart, r.age_s) for r in got] == [("a", datetime(2026, 5, 4, 1), 7200.0), ("b", None, None)]
+
+
+def test_price_sources_meet_within_five_minutes(spark):
+    # Made-up prices: the candle that opens at 0 s has ended at 60 s and counts until 360 s.
+    from datetime import datetime
+
+    from tickertide.operators import charts
+    at = datetime(2026, 5, 4)
+    samples = spark.createDataFrame([("a", at, 0, s, 11.0) for s in (59, 60, 360, 361)] + [("b", at, 0, 60, None), ("c", at, 0, 60, 1.0)],
+                                    "id string, fetched_at timestamp, seq int, s long, price double") \
+        .withColumn("ts", F.timestamp_seconds("s"))
+    candles = spark.createDataFrame([("AUSDT", at, 0, 0, 9.0), ("AUSDT", at, 1, 0, 10.0), ("AUSDT", at, 2, 60, 0.0)],
+                                    "pair string, fetched_at timestamp, seq int, s long, close double") \
+        .withColumn("open_time", F.timestamp_seconds("s"))
+    coins = spark.createDataFrame([(0, "a", "a"), (1, "b", "b"), (2, "c", "c")], "pos int, id string, symbol string")
+    got = charts.source_agreement(samples, candles, coins).orderBy("pos").collect()
+    assert [tuple(r) for r in got] == [(0, "a", "AUSDT", 4, 2, 10.0, 10.0), (2, "c", "CUSDT", 1, 0, None, None)]

@@ -77,3 +77,18 @@ def test_terms_split_at_unicode_white_space(spark):
     texts = spark.createDataFrame([("btc eth　Solana\x1fdai",)], "text string")
     got = {(r.term, r.id) for r in universe.resolve_terms(texts, coins_df(spark)).collect()}
     assert got == {("btc", "bitcoin"), ("eth", "ethereum"), ("Solana", "solana"), ("dai", "dai")}
+
+
+def test_keywords_of_a_coin(spark):
+    # Made-up tweets: "halving" comes with Bitcoin only, "up" as often without it.
+    from tickertide.operators.keywords import coin_keywords, term_messages
+    texts = ["Bitcoin halving up", "#btc Halving halving", "bitcoin! HALVING", "up", "eth up", "down", "", "Ethereum merge"]
+    tweets = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = coin_keywords(term_messages(tweets, coins_df(spark)), coins_df(spark)).collect()
+    assert [(r.rank, r.term, r.messages) for r in got if r.coin == "Bitcoin"] == [(1, "halving", 3)]
+    # Expected in each group of the eight messages: 9/8, 15/8, 15/8 and 25/8; observed: 3, 0, 0 and 5.
+    import math
+    score = next(r.score for r in got if r.coin == "Bitcoin")
+    assert math.isclose(score, 2 * (3 * math.log(3 / (9 / 8)) + 5 * math.log(5 / (25 / 8))))
+    assert [r.term for r in got if r.coin == "Ethereum"] == ["merge"]
+    assert coin_keywords(term_messages(tweets.limit(0), coins_df(spark)), coins_df(spark)).count() == 0

@@ -50,3 +50,16 @@ def test_replayed_messages_parse_back(spark):
         assert set(body) == {"tweet_id", "tweet_text"}
         assert body["tweet_id"] == src.tweet_id and body["tweet_text"] == src.tweet_text
         assert bytes(m.key).decode("utf-8") == src.tweet_id
+
+
+def test_text_comparison_measures_every_combination_on_the_same_rows(spark):
+    got = {(r.trained_on, r.scored_on): r for r in training.training_text_comparison(spark, FOLDER).collect()}
+    assert set(got) == {(a, b) for a in ("raw", "clean") for b in ("raw", "clean")}
+    complete = spark.read.parquet(f"{FOLDER}/labelled_posts.parquet").dropna(subset=["text", "clean_text", "sentiment"])
+    test_rows = complete.join(training.train_test_split(spark, FOLDER).where("part = 'test'"), "line_no", "semi").count()
+    for r in got.values():
+        assert r.test_rows == test_rows
+        assert all(0 <= share <= 1 for share in (r.accuracy, r.positive_share, r.unknown_share))
+    # Each model knows more of the kind of text that it learned from.
+    assert got["raw", "raw"].unknown_share <= got["clean", "raw"].unknown_share
+    assert got["clean", "clean"].unknown_share <= got["raw", "clean"].unknown_share

@@ -59,6 +59,23 @@ def accuracy(model: PipelineModel, rows: DataFrame) -> float | None:
     return scored.agg(F.avg((F.col("prediction") == F.col("_label")).cast("double"))).first()[0]
 
 
+def text_fit(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """One row on how the model copes with ``rows`` (text, sentiment): accuracy and the words it does not know.
+
+    ``unknown_share`` counts repeated words and leaves stop words out. Shares of nothing are null.
+    """
+    scored = score(model, rows.select("text", F.col(LABEL_COL).alias("_label")))
+    right = scored.agg(F.count("*").alias("test_rows"),
+                       F.avg((F.col("prediction") == F.col("_label")).cast("double")).alias("accuracy"),
+                       F.avg((F.col("prediction") == 1.0).cast("double")).alias("positive_share"))
+    tokenizer, stop_words, counter = model.stages[:3]
+    # The vocabulary has a bounded size: the counting stage keeps 262,144 terms at most.
+    known = rows.sparkSession.createDataFrame([(term, True) for term in counter.vocabulary], "term string, known boolean")
+    words = stop_words.transform(tokenizer.transform(rows.select("text"))).select(F.explode("filtered_words").alias("term"))
+    unknown = words.join(F.broadcast(known), "term", "left").agg(F.avg(F.col("known").isNull().cast("double")))
+    return right.withColumn("unknown_share", unknown.scalar())
+
+
 def cross_validate(train: DataFrame, strengths: list[float], folder: str, folds: int = 3, seed: int = 42,
                    key: str = "line_no") -> list[float]:
     """Mean accuracy over the folds for each regularisation strength.

@@ -147,6 +147,34 @@ def redundant_coins(samples: DataFrame, coins: DataFrame, tolerance: float = 0.0
                                                    "n.gap", kind.alias("kind"))
 
 
+def source_agreement(samples: DataFrame, candles: DataFrame, coins: DataFrame, max_age_s: int = 300) -> DataFrame:
+    """Per coin with a sample, how far its chart prices are from the closes of its USDT pair, in percent.
+
+    A sample is compared with the latest candle that had ended by then, if that was at most
+    ``max_age_s`` seconds before. Both sides meet in stretches of that length, so the work for a
+    pair is spread over time and a sample meets the candles of two stretches only.
+    """
+    merged = (samples.where(F.col("price").isNotNull() & F.col("ts").isNotNull())
+              .groupBy("id", "ts").agg(F.max_by("price", F.struct("fetched_at", "seq")).alias("price")))
+    closes = (candles.where(F.col("open_time").isNotNull())
+              .groupBy("pair", "open_time").agg(F.max_by("close", F.struct("fetched_at", "seq")).alias("close"))
+              .where(F.col("close") > 0)
+              .select("pair", "close", (F.unix_micros("open_time") + 60_000_000).alias("ended")))
+    length = max_age_s * 1_000_000
+    stretch = F.floor(F.col("ended") / F.lit(length))
+    closes = closes.withColumn("stretch", F.explode(F.array(stretch, stretch + 1)))
+    priced = (merged.join(coins.select("pos", "id", F.concat(F.upper("symbol"), F.lit("USDT")).alias("pair")), "id")
+              .withColumn("at", F.unix_micros("ts")).withColumn("stretch", F.floor(F.col("at") / F.lit(length))))
+    age = priced["at"] - closes["ended"]
+    near = (priced.join(closes, (priced["pair"] == closes["pair"]) & (priced["stretch"] == closes["stretch"])
+                        & age.between(0, length), "left")
+            .groupBy("pos", "id", priced["pair"], "at")
+            .agg(F.any_value("price").alias("price"), F.max_by("close", "ended").alias("close")))
+    gap = F.abs(F.col("price") - F.col("close")) / F.col("close") * 100
+    return near.groupBy("pos", "id", "pair").agg(F.count("*").alias("samples"), F.count("close").alias("compared"),
+                                                 F.avg(gap).alias("mean_gap"), F.max(gap).alias("max_gap"))
+
+
 def coverage(watch: DataFrame, responses: DataFrame, as_of) -> DataFrame:
     """Per watched coin, its newest usable chart up to ``as_of`` and that chart's age in seconds.
 

@@ -85,6 +85,12 @@ def redundant_coins(spark: SparkSession, tables_dir: str, tolerance: float = 0.0
                                   load(spark, tables_dir, "coins"), tolerance)
 
 
+def price_source_agreement(spark: SparkSession, tables_dir: str, max_age_s: int = 300) -> DataFrame:
+    """Per coin, how far chart prices and candle closes are apart, as changes from both end up in one table."""
+    return charts.source_agreement(charts.explode_price_chart(load(spark, tables_dir, "chart_responses")),
+                                   _all_candles(spark, tables_dir), load(spark, tables_dir, "coins"), max_age_s)
+
+
 def lookback_candles(spark: SparkSession, tables_dir: str, as_of=None, interval_s: int = 60,
                      n: int = 20, pairs: list[str] | None = None) -> DataFrame:
     """Candles from n intervals before ``as_of`` (default: newest candle fetch) up to it."""

@@ -11,7 +11,7 @@ from tickertide.functions.text import hashtags, lower_all
 from tickertide.functions.times import parse_iso_utc
 from tickertide.models import price_direction
 from tickertide.models.sentiment import load_model, save_model
-from tickertide.operators import charts, mentions, universe
+from tickertide.operators import charts, keywords, mentions, universe
 from tickertide.operators.tiles import to_payload
 from tickertide.plans.common import computed, distinct_tweet_texts, load, tweet_texts
 from tickertide.session import run_dir
@@ -116,6 +116,13 @@ def mention_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mentions.coin_pairs(found.select(*MSG, "coin"), MSG)
 
 
+def coin_keywords(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The words that most set the tweets about a coin apart from all others, to show why people talk about it."""
+    coins = load(spark, tables_dir, "coins")
+    counts = computed(keywords.term_messages(distinct_tweet_texts(spark, tables_dir), coins), "coin_keywords")
+    return keywords.coin_keywords(counts, coins, n)
+
+
 def _message_tags(spark: SparkSession, tables_dir: str, dedup: bool = True) -> DataFrame:
     """(partition, offset, tag): each lower-case tag once per message."""
     texts = tweet_texts(spark, tables_dir).select(*MSG, "broker_time", "text")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import threading
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -142,6 +143,29 @@ def tune_sentiment_model(spark: SparkSession, tables_dir: str, path: str | None
         "regularisation double, mean_accuracy double, chosen boolean, holdout_accuracy double")
 
 
+def training_text_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to learn from raw or cleaned posts: a model of each, measured on both texts of the held-out rows.
+
+    Only rows with both texts take part, so all four measurements are over the same rows.
+    ``unknown_share`` is the share of a text's words that the model has never seen.
+    """
+    texts = {"raw": "text", "clean": "clean_text"}
+    posts = corpus.train_test_split(_posts(spark, tables_dir).dropna(subset=[*texts.values(), "sentiment"]))
+    rows = computed(posts.select(*texts.values(), "sentiment", "part"), "training_text_comparison")
+    train, test = rows.where("part = 'train'"), rows.where("part = 'test'")
+    folder = run_dir(spark, "training_text_comparison")
+    measured = []
+    for learned, column in texts.items():
+        path = os.path.join(folder, learned)
+        sentiment.save_model(sentiment.fit_sentiment(train.select(F.col(column).alias("text"), "sentiment")), path)
+        model = sentiment.load_model(path)
+        for scored, other in texts.items():
+            held_out = test.select(F.col(other).alias("text"), "sentiment")
+            measured.append(sentiment.text_fit(model, held_out).select(
+                F.lit(learned).alias("trained_on"), F.lit(scored).alias("scored_on"), "*"))
+    return reduce(DataFrame.unionByName, measured)
+
+
 def holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out rows with their true label and the saved model's decoded prediction."""
     return _holdout(spark, tables_dir, trained_model(spark, tables_dir)[0])
